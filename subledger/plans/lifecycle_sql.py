@@ -39,14 +39,19 @@ SELECT count(*) FILTER (WHERE t <> 'cancel') AS active_users,
        CAST(sum(a) FILTER (WHERE t <> 'cancel') AS DECIMAL(20,2)) AS current_mrr,
        count(*) FILTER (WHERE t = 'cancel') AS cancelled_users FROM l"""
 
-USER_CURRENT_STATE = _FACTS + """,
+# Current state per user, as the CTE ``st`` (user_id, status, plan_name, current_mrr, ...).
+STATE_CTES = _FACTS + """,
 l AS (SELECT user_key, arg_max(event_type, (date_key, sub_key)) AS t, arg_max(mrr_amount, (date_key, sub_key)) AS a,
              arg_max(plan_key, (date_key, sub_key)) AS pk, min(d) AS first_d, max(d) AS last_d, count(*) AS n
-      FROM f GROUP BY user_key)
-SELECT u.user_id, CASE WHEN t = 'cancel' THEN 'cancelled' ELSE 'active' END AS status, p.plan_name,
-       CAST(a AS DECIMAL(10,2)) AS current_mrr, first_d AS first_event_date, last_d AS last_event_date,
-       n AS event_count
-FROM l JOIN account_dim u USING (user_key) LEFT JOIN plan_catalog p ON p.plan_key = l.pk"""
+      FROM f GROUP BY user_key),
+st AS (
+  SELECT u.user_id, CASE WHEN t = 'cancel' THEN 'cancelled' ELSE 'active' END AS status, p.plan_name,
+         CAST(a AS DECIMAL(10,2)) AS current_mrr, first_d AS first_event_date, last_d AS last_event_date,
+         n AS event_count
+  FROM l JOIN account_dim u USING (user_key) LEFT JOIN plan_catalog p ON p.plan_key = l.pk)"""
+
+USER_CURRENT_STATE = STATE_CTES + """
+SELECT * FROM st"""
 
 MRR_BRIDGE = _FACTS + """,
 seq AS (
