@@ -44,8 +44,9 @@ def landed_sub_events(df: DataFrame) -> DataFrame:
     return df.select(*payload, F.col("src_file"), F.col("line_no").cast("bigint"))
 
 
-def landed_usage(df: DataFrame) -> DataFrame:
-    """Landed usage rows with ``event_ts`` parsed to wall-clock UTC and ``ts_ok``."""
+def landed_usage(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Landed usage rows with ``event_ts`` parsed to wall-clock UTC and ``ts_ok``
+    (plus the columns named in ``keep``)."""
     ts = parse_event_ts(F.col("event_ts"))
     return df.select(
         "event_id",
@@ -56,6 +57,7 @@ def landed_usage(df: DataFrame) -> DataFrame:
         ts.isNotNull().alias("ts_ok"),
         "src_file",
         F.col("line_no").cast("bigint"),
+        *keep,
     )
 
 
