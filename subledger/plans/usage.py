@@ -86,3 +86,17 @@ def usage_before_cancel(spark: SparkSession, tables_dir: str, config: RunConfig
         & F.col("event_date").between(F.lit(config.cancel_window_start), F.lit(config.cancel_window_end))
     )
     return u.usage_before_cancel(landed_usage(spark, tables_dir), cancels)
+
+
+def churn_risk_model(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT) -> DataFrame:
+    """Churn scores of paying customers from plan history and early usage."""
+    from subledger.operators import churn_model
+
+    w = tables.read_warehouse(spark, tables_dir)
+    state = lifecycle.user_current_state(w.users, w.facts, w.plans, config.snapshot_as_of)
+    facts = lifecycle.facts_as_of(w.facts, config.snapshot_as_of)
+    events = cleaning.clean_subscriptions(tables.read_sub_events(spark, tables_dir))
+    cancels = events.where(F.col("event_type") == "cancel")
+    features = churn_model.build_features(state, facts, w.users, landed_usage(spark, tables_dir), cancels,
+                                          config.snapshot_as_of)
+    return churn_model.train_and_score(features).scores
