@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from subledger.functions import percent
 
-SESSION_GAP = "30 minutes"
 
 
 def land_usage(usage: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -103,13 +102,35 @@ def feature_adoption(usage: DataFrame) -> DataFrame:
     ).orderBy(F.desc("users"), "feature_name")
 
 
-def usage_sessions(usage: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
-    """Sessions: a new one starts after more than ``gap`` without events."""
-    g = usage.groupBy("user_id", F.session_window("event_ts", gap).alias("w")).agg(
-        F.min("event_ts").alias("session_start"),
-        F.max("event_ts").alias("session_end"),
+def usage_sessions(usage: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions: a new one starts after more than ``gap_minutes`` without events.
+
+    Skew-safe in two steps.  First, sessions are found within each (user, day),
+    so a heavy user's history is spread over many tasks.  Then day-local
+    sessions are stitched per user: a local session continues the previous one
+    when it starts within the gap of its end.  A user has at most one session
+    start per gap of elapsed time, so the per-user step is bounded by the
+    calendar, not by the number of events."""
+    gap = f"{gap_minutes} minutes"
+    local = usage.groupBy("user_id", "event_date", F.session_window("event_ts", gap).alias("w")).agg(
+        F.min("event_ts").alias("s_start"),
+        F.max("event_ts").alias("s_end"),
         F.count(F.lit(1)).alias("events"),
-        F.collect_set("feature_name").alias("_features"),
+        F.collect_set("feature_name").alias("features"),
+    )
+    by_user = Window.partitionBy("user_id").orderBy("s_start")
+    prev_end = F.lag("s_end").over(by_user)
+    starts = F.when(
+        prev_end.isNull() | (F.col("s_start") > prev_end + F.expr(f"INTERVAL {gap_minutes} MINUTES")), 1
+    ).otherwise(0)
+    numbered = local.withColumn("_new", starts).withColumn(
+        "_sid", F.sum("_new").over(by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    g = numbered.groupBy("user_id", "_sid").agg(
+        F.min("s_start").alias("session_start"),
+        F.max("s_end").alias("session_end"),
+        F.sum("events").alias("events"),
+        F.array_distinct(F.flatten(F.collect_list("features"))).alias("_features"),
     )
     return g.select(
         "user_id", "session_start", "session_end", F.col("events").cast("bigint"),
