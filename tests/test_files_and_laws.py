@@ -112,3 +112,38 @@ def test_upsert_overwrites_attributes_but_keeps_key_and_signup(spark, data_dir,
     assert j.where(~F.col("a.signup_date").eqNullSafe(F.col("b.signup_date"))).count() == 0
     assert dim.count() >= before.count()
     assert dim.select("user_id").distinct().count() == dim.count()
+
+
+def test_report_export_writes_one_csv_folder_per_metric(spark, data_dir, scratch):
+    import glob
+
+    from subledger.plans import reports
+
+    d = f"{data_dir}/sf0.001"
+    out = reports.metrics_report_export(spark, d, RunConfig(), out_dir=scratch)
+    counts = {r.metric: r.rows_written for r in out.collect()}
+    assert set(counts) == set(reports.REPORT_METRICS)
+    root = os.path.join(scratch, "report_2025-12-01")
+    for name, n in counts.items():
+        parts = glob.glob(os.path.join(root, name, "part-*.csv"))
+        lines = [ln for p in parts for ln in open(p, encoding="utf-8").read().splitlines()]
+        header = open(parts[0], encoding="utf-8").readline().strip()
+        assert header.split(",")[0] == reports.REPORT_METRICS[name](spark, d).columns[0]
+        assert len(lines) - len(parts) == n
+    total = [
+        ln for p in glob.glob(os.path.join(root, "total_mrr", "part-*.csv"))
+        for ln in open(p, encoding="utf-8").read().splitlines()[1:]
+    ]
+    import re
+
+    assert len(total) == 1 and re.fullmatch(r"[0-9]+\.[0-9]{2}", total[0])
+
+
+def test_jdbc_round_trip_returns_the_dimension_unchanged(spark, data_dir):
+    from subledger.plans import reports
+    from tests.oracle import rows_of_df
+
+    d = f"{data_dir}/odd"
+    back = reports.warehouse_jdbc_roundtrip(spark, d)
+    original = spark.read.parquet(f"{d}/account_dim.parquet").select(*back.columns)
+    assert sorted(rows_of_df(back), key=str) == sorted(rows_of_df(original), key=str)
