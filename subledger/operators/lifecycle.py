@@ -101,7 +101,7 @@ def user_current_state(users: DataFrame, facts: DataFrame, plans: DataFrame, as_
         date_of_key(F.col("last.date_key")).alias("last_event_date"),
         F.col("event_count").cast("bigint"),
     )
-    s = s.join(F.broadcast(plans.select("plan_key", "plan_name", "plan_id")), "plan_key", "left")
+    s = s.join(plans.select("plan_key", "plan_name", "plan_id"), "plan_key", "left")
     s = s.join(users.select("user_key", "user_id"), "user_key")
     return s.select(
         "user_id", "status", "plan_name", "current_mrr", "first_event_date", "last_event_date", "event_count",
@@ -314,7 +314,7 @@ def reactivations(facts: DataFrame) -> DataFrame:
 def plan_transition_matrix(facts: DataFrame, plans: DataFrame) -> DataFrame:
     """Moves between plan states ('none' first, 'cancelled', or a plan id)."""
     f = with_previous_fact(dedup_facts(facts))
-    ids = F.broadcast(plans.select("plan_key", "plan_id"))
+    ids = plans.select("plan_key", "plan_id")
     prev_ids = ids.select(F.col("plan_key").alias("_pk"), F.col("plan_id").alias("_prev_plan"))
     f = f.join(ids, "plan_key", "left").join(prev_ids, F.col("prev.plan_key") == F.col("_pk"), "left")
     to_state = F.when(F.col("event_type") == "cancel", "cancelled").otherwise(F.col("plan_id"))

@@ -59,7 +59,7 @@ def _by_plan(facts: DataFrame, plans: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
     )
     # The aggregate has one row per plan key, so joining the plan names after it is cheap.
-    return per_key.join(F.broadcast(plans.select("plan_key", "plan_name")), "plan_key")
+    return per_key.join(plans.select("plan_key", "plan_name"), "plan_key")
 
 
 def _with_share(df: DataFrame, count_col: str, name: str) -> DataFrame:
@@ -148,7 +148,7 @@ def churn_by_plan(facts: DataFrame, plans: DataFrame) -> DataFrame:
     per_key = facts.where(F.col("event_type") == "cancel").groupBy("plan_key").agg(
         F.count(F.lit(1)).alias("churned_count"), F.sum("mrr_amount").alias("lost_mrr")
     )
-    j = per_key.join(F.broadcast(plans.select("plan_key", "plan_name")), "plan_key")
+    j = per_key.join(plans.select("plan_key", "plan_name"), "plan_key")
     return j.select(
         "plan_name", F.col("churned_count").cast("bigint"), F.col("lost_mrr").cast(MONEY_SUM)
     ).orderBy(F.desc_nulls_first("lost_mrr"), "plan_name")
@@ -264,8 +264,9 @@ def user_journey(users: DataFrame, facts: DataFrame, plans: DataFrame, limit: in
     built, so only their histories are gathered."""
     with_facts = users.join(facts.select("user_key").distinct(), "user_key", "left_semi")
     top = with_facts.orderBy(F.desc_nulls_first("signup_date"), F.asc("user_id")).limit(limit)
+    # ``top`` has at most ``limit`` rows, so broadcasting it is bounded.
     f = facts.join(F.broadcast(top.select("user_key")), "user_key", "left_semi").join(
-        F.broadcast(plans.select("plan_key", "plan_name")), "plan_key", "left"
+        plans.select("plan_key", "plan_name"), "plan_key", "left"
     )
     item = F.concat(F.col("event_type"), F.lit(":"), F.col("plan_name"))
     per_user = f.groupBy("user_key").agg(

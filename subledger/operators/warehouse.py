@@ -125,7 +125,7 @@ def resolve_keys(events: DataFrame, dim: DataFrame, plans: DataFrame) -> Resolve
     """Swap user_id and plan_id for surrogate keys; events missing either are
     dropped after the misses are counted."""
     u = dim.select("user_id", "user_key").withColumn("_u", F.lit(True))
-    p = F.broadcast(plans.select("plan_id", "plan_key").withColumn("_p", F.lit(True)))
+    p = plans.select("plan_id", "plan_key").withColumn("_p", F.lit(True))
     j = events.join(u, "user_id", "left").join(p, "plan_id", "left")
     misses = j.agg(
         F.count_if(F.col("_u").isNull()).cast("bigint").alias("missing_user"),

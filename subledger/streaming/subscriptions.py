@@ -44,7 +44,7 @@ def initial_state(state: DataFrame) -> DataFrame:
 def _totals(state: DataFrame, plans: DataFrame) -> DataFrame:
     current = state.groupBy("user_id").agg(F.max("best").alias("best"))
     active = current.where(F.col("best.event_type") != "cancel").select(F.col("best.plan_id").alias("plan_id"))
-    prices = F.broadcast(plans.select("plan_id", "monthly_price"))
+    prices = plans.select("plan_id", "monthly_price")
     return active.join(prices, "plan_id", "left").groupBy("plan_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("active_users"),
         F.sum("monthly_price").cast("decimal(20,2)").alias("mrr"),
