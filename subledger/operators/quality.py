@@ -157,7 +157,7 @@ def _one_row_pair(a: DataFrame, b: DataFrame) -> DataFrame:
 
 
 def constraint_violations(users: DataFrame, plans: DataFrame, facts: DataFrame, calendar_start, calendar_end) -> DataFrame:
-    """Key, reference, date and length constraints of the warehouse tables."""
+    """Key, foreign-key, date and length constraints of the warehouse tables."""
 
     def pk(df: DataFrame, key: str) -> DataFrame:
         groups = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))

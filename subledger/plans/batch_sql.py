@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the batch jobs, over the landed tables
+"""Expected-result SQL (DuckDB dialect) for the batch jobs, over the landed tables
 registered as views under their table names.  Tests compare each job with
 its SQL."""
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the lifecycle jobs, written the direct
+"""Expected-result SQL (DuckDB dialect) for the lifecycle jobs, written the direct
 way: per-user windows and a full user x month grid.  As of 2025-06-30."""
 
 from subledger.plans.metrics_sql import pct

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the warehouse metrics and views, over
+"""Expected-result SQL (DuckDB dialect) for the warehouse metrics and views, over
 ``account_dim``, ``sub_facts`` and ``plan_catalog``.  Ratios round exactly
 half away from zero in integer arithmetic on scaled values."""
 

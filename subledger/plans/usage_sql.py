@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the usage jobs over ``usage_log``."""
+"""Expected-result SQL (DuckDB dialect) for the usage jobs over ``usage_log``."""
 
 from subledger.plans.lifecycle_sql import STATE_CTES
 from subledger.plans.metrics_sql import money_ratio, pct

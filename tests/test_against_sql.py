@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, on the small scales and on the odd tables
+"""Each job against its expected-result SQL, on the small scales and on the odd tables
 (nulls, repeated rows and repeated keys)."""
 
 import pytest
@@ -7,7 +7,7 @@ from subledger.plans import batch, batch_sql, metrics, metrics_sql
 from tests.oracle import assert_same, duck
 
 CASES = [
-    # name, job, reference SQL, ordered
+    # name, job, expected-result SQL, ordered
     ("read_accounts_csv", batch.read_accounts_csv, batch_sql.READ_ACCOUNTS_CSV, False),
     ("read_sub_events_json", batch.read_sub_events_json, batch_sql.READ_SUB_EVENTS_JSON, False),
     ("read_usage_log_json", batch.read_usage_log_json, batch_sql.READ_USAGE_LOG_JSON, False),

@@ -44,6 +44,7 @@ def test_csv_reader_fails_naming_missing_columns(spark, scratch):
 
 
 def test_json_reader_keeps_values_and_nulls_absent_keys(spark, scratch):
+    # Made-up event rows for the test: padded plan, capitalised type, missing keys.
     path = os.path.join(scratch, "subscriptions_20250101_0000.json")
     with open(path, "w", encoding="utf-8") as fh:
         fh.write(json.dumps({"subscription_id": "S1", "user_id": "u1", "plan_id": " pro", "event_type": "Signup",
@@ -73,7 +74,6 @@ def test_bridge_closes_at_current_mrr(spark, data_dir):
 def test_incremental_load_twice_appends_nothing_and_keeps_keys(spark, data_dir, scratch):
     d = f"{data_dir}/sf0.001"
     store = os.path.join(scratch, "wh")
-    # Clean calendar and lengths are not the point here: allow publishing by widening nothing.
     first = warehouse.warehouse_incremental_load(spark, d, warehouse_dir=store)
     n_first = first.count()
     assert n_first > 0

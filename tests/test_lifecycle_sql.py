@@ -1,4 +1,4 @@
-"""Lifecycle jobs against direct reference SQL."""
+"""Lifecycle jobs against direct expected-result SQL."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Usage jobs against reference SQL; approximate ones within their stated error."""
+"""Usage jobs against expected-result SQL; approximate ones within their stated error."""
 
 import pytest
 
