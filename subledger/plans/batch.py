@@ -38,14 +38,17 @@ def dedup_keep_first(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dimension-ready users of the landed export: first row per user id, strict signup date, normalised text."""
     return cleaning.clean_users(tables.read_accounts(spark, tables_dir)).drop("_rid")
 
 
 def clean_subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed events: first row per subscription id, strict event date, known event types and plans only."""
     return cleaning.clean_subscriptions(tables.read_sub_events(spark, tables_dir)).drop("_rid")
 
 
 def price_events(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT) -> DataFrame:
+    """Cleaned events with their monthly recurring revenue: the plan's full price, 0.00 for a cancel."""
     events = cleaning.clean_subscriptions(tables.read_sub_events(spark, tables_dir))
     priced = cleaning.price_events(events, _plans(spark, tables_dir, config))
     return priced.select("subscription_id", "user_id", "plan_id", "event_type", "event_date", "mrr_amount")
@@ -65,6 +68,7 @@ def add_date_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned events whose user is among this batch's cleaned users, with the number dropped."""
     events = cleaning.clean_subscriptions(tables.read_sub_events(spark, tables_dir)).drop("_rid")
     users = cleaning.clean_users(tables.read_accounts(spark, tables_dir))
     kept = cleaning.drop_orphans(events, users)
@@ -93,12 +97,14 @@ def transform_batch(spark: SparkSession, tables_dir: str, config: RunConfig = DE
 
 
 def mrr_breakdown_by_plan(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT) -> DataFrame:
+    """Before loading: non-cancel events with a user and their MRR per plan."""
     from subledger.operators.metrics import mrr_breakdown_by_plan as breakdown
 
     return breakdown(batch(spark, tables_dir, config).events)
 
 
 def event_distribution(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT) -> DataFrame:
+    """Before loading: events per event type, most frequent first."""
     from subledger.operators.metrics import event_distribution as distribution
 
     return distribution(batch(spark, tables_dir, config).events)
@@ -156,12 +162,14 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which required columns each raw input carries."""
     accounts = read_accounts_csv(spark, tables_dir)
     sub_events = read_sub_events_json(spark, tables_dir)
     return quality.required_columns_report(spark, {"accounts": accounts, "sub_events": sub_events})
 
 
 def check_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null counts of every source column of the three raw inputs."""
     from subledger.schemas import ACCOUNT_FIELDS, SUB_EVENT_FIELDS
 
     usage = tables.read_table(spark, tables_dir, "usage_log")
@@ -175,6 +183,7 @@ def check_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_date_range(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT) -> DataFrame:
+    """Events dated before the calendar start or after the batch day."""
     counts = quality.date_range_counts(
         read_sub_events_json(spark, tables_dir), "event_date", config.calendar_start, config.batch_as_of
     )
@@ -184,6 +193,7 @@ def check_date_range(spark: SparkSession, tables_dir: str, config: RunConfig = D
 
 
 def check_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose identifier occurs more than once, per raw input."""
     parts = [
         ("accounts", "user_id", read_accounts_csv(spark, tables_dir)),
         ("sub_events", "subscription_id", read_sub_events_json(spark, tables_dir)),
@@ -199,6 +209,7 @@ def check_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_allowed_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events whose type or plan is outside the allowed values."""
     from subledger.schemas import EVENT_TYPES, PLAN_IDS
 
     counts = quality.allowed_value_counts(
@@ -208,12 +219,15 @@ def check_allowed_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The user export's rule set: null ids and emails, duplicated ids."""
     return quality.validate_users(read_accounts_csv(spark, tables_dir))
 
 
 def validate_subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event rule set: nulls, duplicated ids, unknown event types."""
     return quality.validate_subscriptions(read_sub_events_json(spark, tables_dir))
 
 
 def validate_batch(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT) -> DataFrame:
+    """Checks of the cleaned batch (reports only)."""
     return batch(spark, tables_dir, config).report

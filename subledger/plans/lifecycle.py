@@ -19,10 +19,12 @@ def dedup_facts(spark: SparkSession, tables_dir: str, out_dir: str | None = None
 
 
 def current_mrr(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT) -> DataFrame:
+    """True current MRR from each user's latest fact on the snapshot day."""
     return lc.current_mrr(read_warehouse(spark, tables_dir).facts, config.snapshot_as_of)
 
 
 def user_current_state(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT) -> DataFrame:
+    """Status, plan, MRR and activity span per customer on the snapshot day."""
     w = read_warehouse(spark, tables_dir)
     s = lc.user_current_state(w.users, w.facts, w.plans, config.snapshot_as_of)
     return s.select("user_id", "status", "plan_name", "current_mrr", "first_event_date", "last_event_date",
@@ -30,29 +32,36 @@ def user_current_state(spark: SparkSession, tables_dir: str, config: RunConfig =
 
 
 def mrr_bridge(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT) -> DataFrame:
+    """Monthly opening MRR, true deltas and closing MRR up to the snapshot day."""
     return lc.mrr_bridge(read_warehouse(spark, tables_dir).facts, config.snapshot_as_of)
 
 
 def monthly_churn(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT) -> DataFrame:
+    """Monthly churn among customers active at the month's start."""
     return lc.monthly_churn(read_warehouse(spark, tables_dir).facts, config.snapshot_as_of)
 
 
 def lifetime_value(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT) -> DataFrame:
+    """Mean MRR per active customer-month times mean active months."""
     return lc.lifetime_value(read_warehouse(spark, tables_dir).facts, config.snapshot_as_of)
 
 
 def cohort_retention_matrix(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT) -> DataFrame:
+    """Share of each first-signup cohort active at each later month's end."""
     return lc.cohort_retention_matrix(read_warehouse(spark, tables_dir).facts, config.snapshot_as_of)
 
 
 def tenure_survival_curve(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT) -> DataFrame:
+    """Kaplan-Meier survival from first signup to first cancel."""
     return lc.tenure_survival_curve(read_warehouse(spark, tables_dir).facts, config.snapshot_as_of)
 
 
 def reactivations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly signups that follow a cancel of the same user."""
     return lc.reactivations(read_warehouse(spark, tables_dir).facts)
 
 
 def plan_transition_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moves between plan states over all customer histories."""
     w = read_warehouse(spark, tables_dir)
     return lc.plan_transition_matrix(w.facts, w.plans)

@@ -28,38 +28,47 @@ def usage_landing(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 
 def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct users and events per day."""
     return u.daily_active_users(landed_usage(spark, tables_dir))
 
 
 def approx_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct users overall and per month."""
     return u.approx_active_users(landed_usage(spark, tables_dir))
 
 
 def approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct users per day."""
     return u.approx_daily_active_users(landed_usage(spark, tables_dir))
 
 
 def approx_feature_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct users per feature per month."""
     return u.approx_feature_reach(landed_usage(spark, tables_dir))
 
 
 def approx_usage_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate percentiles of events per user and the exact maximum."""
     return u.approx_usage_percentiles(landed_usage(spark, tables_dir))
 
 
 def feature_adoption(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users, events, first use and adoption share per feature."""
     return u.feature_adoption(landed_usage(spark, tables_dir))
 
 
 def usage_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usage split into sessions by 30 minutes of inactivity."""
     return u.usage_sessions(landed_usage(spark, tables_dir))
 
 
 def dau_mau_stickiness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average daily over monthly active users per month."""
     return u.dau_mau_stickiness(landed_usage(spark, tables_dir))
 
 
 def top_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten users with the most usage events."""
     return u.top_active_users(landed_usage(spark, tables_dir))
 
 
@@ -69,10 +78,12 @@ def _state(spark: SparkSession, tables_dir: str, config: RunConfig) -> DataFrame
 
 
 def usage_by_plan(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT) -> DataFrame:
+    """Usage per current plan group of the user."""
     return u.usage_by_plan(landed_usage(spark, tables_dir), _state(spark, tables_dir, config))
 
 
 def inactive_paying_users(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT) -> DataFrame:
+    """Paying customers without usage in the recent window."""
     return u.inactive_paying_users(
         landed_usage(spark, tables_dir), _state(spark, tables_dir, config),
         config.recent_usage_start, config.recent_usage_end,
@@ -80,6 +91,7 @@ def inactive_paying_users(spark: SparkSession, tables_dir: str, config: RunConfi
 
 
 def usage_before_cancel(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT) -> DataFrame:
+    """Usage in the 30 days before each cancel of the landed batch."""
     events = cleaning.clean_subscriptions(tables.read_sub_events(spark, tables_dir))
     cancels = events.where(
         (F.col("event_type") == "cancel")

@@ -67,15 +67,18 @@ def _publish(store: SnapshotStore, config: RunConfig, note: str, **new: DataFram
 
 
 def dim_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The plan dimension."""
     return wh.dim_plans(tables.read_table(spark, tables_dir, "plan_catalog"))
 
 
 def assign_surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Surrogate keys for the batch's users: existing keys kept, new ones appended in file order."""
     users = cleaning.clean_users(tables.read_accounts(spark, tables_dir))
     return wh.assign_surrogate_keys(users, tables.read_table(spark, tables_dir, "account_dim"))
 
 
 def account_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attribute changes the export makes to users already in the dimension."""
     users = cleaning.clean_users(tables.read_accounts(spark, tables_dir))
     return wh.account_change_log(users, tables.read_table(spark, tables_dir, "account_dim"))
 
@@ -94,6 +97,7 @@ def upsert_users(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAU
 
 
 def resolve_keys(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT) -> DataFrame:
+    """Batch events with user and plan surrogate keys; misses dropped."""
     w = tables.read_warehouse(spark, tables_dir)
     b = cleaning.transform_batch(
         tables.read_accounts(spark, tables_dir), tables.read_sub_events(spark, tables_dir), w.plans,
@@ -197,16 +201,19 @@ def clear_warehouse(spark: SparkSession, tables_dir: str, config: RunConfig = DE
 
 
 def table_counts(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT) -> DataFrame:
+    """Row counts of the warehouse tables."""
     w = tables.read_warehouse(spark, tables_dir)
     dates = wh.dim_dates(spark, config.calendar_start, config.calendar_end)
     return wh.table_counts(w.users, w.plans, dates, w.facts)
 
 
 def verify_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facts without a user, and active users and MRR."""
     w = tables.read_warehouse(spark, tables_dir)
     return quality.verify_warehouse(w.users, w.facts)
 
 
 def check_constraints(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT) -> DataFrame:
+    """Key, foreign-key, date and length constraint report of the warehouse."""
     w = tables.read_warehouse(spark, tables_dir)
     return quality.constraint_violations(w.users, w.plans, w.facts, config.calendar_start, config.calendar_end)
