@@ -185,6 +185,21 @@ def warehouse_full_refresh(spark: SparkSession, tables_dir: str, config: RunConf
     return read["fact_subscriptions"]
 
 
+def create_warehouse(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT,
+                     warehouse_dir: str | None = None) -> DataFrame:
+    """Create an empty warehouse: plans from the plan catalogue, the calendar,
+    and empty user and fact tables, published as the first snapshot; returns
+    the table counts."""
+    from subledger.schemas import DIM_USERS, FACTS
+
+    store = _store(spark, warehouse_dir)
+    plans = wh.dim_plans(tables.read_table(spark, tables_dir, "plan_catalog"))
+    read = _publish(store, config, "create", dim_users=spark.createDataFrame([], DIM_USERS), dim_plans=plans,
+                    dim_dates=wh.dim_dates(spark, config.calendar_start, config.calendar_end),
+                    fact_subscriptions=spark.createDataFrame([], FACTS))
+    return wh.table_counts(read["dim_users"], read["dim_plans"], read["dim_dates"], read["fact_subscriptions"])
+
+
 def clear_warehouse(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT,
                     warehouse_dir: str | None = None) -> DataFrame:
     """Publish empty user and fact tables together; plans and dates stay."""

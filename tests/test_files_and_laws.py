@@ -147,3 +147,12 @@ def test_jdbc_round_trip_returns_the_dimension_unchanged(spark, data_dir):
     back = reports.warehouse_jdbc_roundtrip(spark, d)
     original = spark.read.parquet(f"{d}/account_dim.parquet").select(*back.columns)
     assert sorted(rows_of_df(back), key=str) == sorted(rows_of_df(original), key=str)
+
+
+def test_create_then_clear_keeps_plans_and_dates(spark, data_dir, scratch):
+    d = f"{data_dir}/sf0.001"
+    store = os.path.join(scratch, "wh")
+    created = {r.table_name: r.row_count for r in warehouse.create_warehouse(spark, d, warehouse_dir=store).collect()}
+    assert created == {"dim_users": 0, "dim_plans": 3, "dim_dates": 1461, "fact_subscriptions": 0}
+    cleared = {r.table_name: r.row_count for r in warehouse.clear_warehouse(spark, d, warehouse_dir=store).collect()}
+    assert cleared == created
