@@ -32,7 +32,8 @@ def parse_event_ts(c) -> Column:
     ts = F.try_make_timestamp_ntz(
         part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2).cast("decimal(8,6)")
     )
-    return F.when(ok, ts)
+    # A seconds field of 60 would roll over into the next minute; it is not a valid time here.
+    return F.when(ok & (part(18, 2) < 60), ts)
 
 
 def date_key(c) -> Column:
