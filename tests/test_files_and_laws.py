@@ -156,3 +156,64 @@ def test_create_then_clear_keeps_plans_and_dates(spark, data_dir, scratch):
     assert created == {"dim_users": 0, "dim_plans": 3, "dim_dates": 1461, "fact_subscriptions": 0}
     cleared = {r.table_name: r.row_count for r in warehouse.clear_warehouse(spark, d, warehouse_dir=store).collect()}
     assert cleared == created
+
+
+def _small_tables(spark, folder):
+    """Write a tiny, constraint-clean set of tables (made up for the test)."""
+    import datetime as dt
+    from decimal import Decimal
+
+    ts = dt.datetime(2025, 7, 2, 22, 30)
+    spark.createDataFrame(
+        [("U1", "A@x.test", "2025-07-01", "small", "Retail", "users_export_20250702_0000.csv", 1, ts),
+         ("U2", "b@x.test", "2025-07-02", None, "N/A", "users_export_20250702_0000.csv", 2, ts),
+         ("U2", "dup@x.test", "2025-07-02", "large", "Retail", "users_export_20250702_0000.csv", 3, ts),
+         ("U9", "old@x.test", "2024-01-01", "medium", "Legal", "users_export_20250702_0000.csv", 4, ts)],
+        "user_id string, email string, signup_date string, company_size string, industry string, "
+        "src_file string, line_no long, ingested_at timestamp",
+    ).write.parquet(f"{folder}/accounts.parquet")
+    spark.createDataFrame(
+        [("S10", "U1", "pro", "signup", "2025-07-01", "subscriptions_20250702_0000.json", 1, ts),
+         ("S11", "U2", "free", "signup", "2025-07-02", "subscriptions_20250702_0000.json", 2, ts),
+         ("S12", "U8", "pro", "upgrade", "2025-07-02", "subscriptions_20250702_0000.json", 3, ts),
+         ("S1", "U9", "pro", "signup", "2024-01-01", "subscriptions_20250702_0000.json", 4, ts),
+         ("S13", "U3", "pro", "signup", "2025-07-02", "subscriptions_20250702_0000.json", 5, ts)],
+        "subscription_id string, user_id string, plan_id string, event_type string, event_date string, "
+        "src_file string, line_no long, ingested_at timestamp",
+    ).write.parquet(f"{folder}/sub_events.parquet")
+    spark.createDataFrame(
+        [(1, "U9", "old@x.test", dt.date(2024, 1, 1), "medium", "Legal", None),
+         (2, "U8", "u8@x.test", dt.date(2024, 2, 1), "small", "Retail", None)],
+        "user_key long, user_id string, email string, signup_date date, company_size string, industry string, "
+        "updated_at timestamp",
+    ).write.parquet(f"{folder}/account_dim.parquet")
+    spark.createDataFrame(
+        [(1, "S1", 1, 2, 20240101, "signup", Decimal("29.00")), (2, None, 2, 1, 20240201, "signup", Decimal("0.00"))],
+        "sub_key long, subscription_id string, user_key long, plan_key long, date_key int, event_type string, "
+        "mrr_amount decimal(10,2)",
+    ).write.parquet(f"{folder}/sub_facts.parquet")
+    spark.createDataFrame(
+        [(1, "free", "Free", Decimal("0.00")), (2, "pro", "Pro", Decimal("29.00")),
+         (3, "enterprise", "Enterprise", Decimal("99.00"))],
+        "plan_key long, plan_id string, plan_name string, monthly_price decimal(10,2)",
+    ).write.parquet(f"{folder}/plan_catalog.parquet")
+
+
+def test_incremental_rerun_appends_nothing_and_changes_no_user(spark, scratch):
+    from subledger.store import SnapshotStore
+
+    tables_dir = os.path.join(scratch, "tables")
+    _small_tables(spark, tables_dir)
+    store_dir = os.path.join(scratch, "wh")
+    first = sorted((r.sub_key, r.subscription_id, r.user_key) for r in
+                   warehouse.warehouse_incremental_load(spark, tables_dir, warehouse_dir=store_dir).collect())
+    # S10 (new user U1), S11 (new user U2) and S12 (U8, known only to the warehouse) load; S1 is already
+    # loaded and S13's user is known nowhere.
+    assert [(k, s) for k, s, _ in first] == [(3, "S10"), (4, "S11"), (5, "S12")]
+    assert dict((s, u) for _, s, u in first) == {"S10": 3, "S11": 4, "S12": 2}
+    store = SnapshotStore(spark, store_dir)
+    users_before = sorted(tuple(r) for r in store.read("dim_users").drop("updated_at").collect())
+    second = warehouse.warehouse_incremental_load(spark, tables_dir, warehouse_dir=store_dir)
+    assert second.count() == 0
+    assert sorted(tuple(r) for r in store.read("dim_users").drop("updated_at").collect()) == users_before
+    assert store.read("fact_subscriptions").count() == 5
