@@ -71,7 +71,7 @@ def test_bridge_closes_at_current_mrr(spark, data_dir):
     assert last.closing_mrr == lifecycle.current_mrr(spark, d).first().current_mrr
 
 
-def test_incremental_load_twice_appends_nothing_and_keeps_keys(spark, data_dir, scratch):
+def test_incremental_load_numbers_new_facts_after_existing_ones(spark, data_dir, scratch):
     d = f"{data_dir}/sf0.001"
     store = os.path.join(scratch, "wh")
     first = warehouse.warehouse_incremental_load(spark, d, warehouse_dir=store)
