@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 from subledger import schemas
 from subledger.functions import strict_date
 from subledger.operators.common import null_safe_in
-from subledger.streaming.common import FILES_PER_BATCH, file_stream, read_batches, run_available, write_batch
+from subledger.streaming.common import (
+    FILES_PER_BATCH,
+    file_stream,
+    maybe_compact,
+    read_batches,
+    read_state,
+    run_available,
+    write_batch,
+)
 
 STATE = ("user_id string, best struct<event_date: date, from_stream: int, ingested_at: timestamp, "
          "src_file: string, line_no: bigint, event_type: string, plan_id: string>")
@@ -60,7 +68,7 @@ def current_mrr_stream(spark: SparkSession, landing_dir: str, work_dir: str, war
         initial_state(warehouse_state).write.mode("overwrite").parquet(init_path)
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
-        seen = read_batches(spark, f"{work_dir}/seen", "subscription_id string", before=batch_id).drop("batch_id")
+        seen = read_state(spark, f"{work_dir}/seen", "subscription_id string", batch_id)
         first = (
             df.groupBy("subscription_id")
             .agg(F.min(F.struct(*ORDER, "user_id", "plan_id", "event_type", "event_date")).alias("f"))
@@ -80,15 +88,19 @@ def current_mrr_stream(spark: SparkSession, landing_dir: str, work_dir: str, war
         )
         write_batch(first.select("subscription_id"), f"{work_dir}/seen", batch_id)
         write_batch(best, f"{work_dir}/state", batch_id)
-        state = spark.read.parquet(init_path).unionByName(
-            read_batches(spark, f"{work_dir}/state", STATE, before=batch_id + 1).drop("batch_id")
-        )
+        state = spark.read.parquet(init_path).unionByName(read_state(spark, f"{work_dir}/state", STATE, batch_id + 1))
         write_batch(_totals(state, plans), f"{work_dir}/totals", batch_id)
+        maybe_compact(spark, f"{work_dir}/seen", "subscription_id string", batch_id)
+        maybe_compact(spark, f"{work_dir}/state", STATE, batch_id, _best_per_user)
 
     stream = file_stream(spark, landing_dir, schemas.SUB_EVENTS, files_per_batch=files_per_batch)
     run_available(stream.writeStream.foreachBatch(per_batch), f"{work_dir}/_checkpoint")
 
 
+def _best_per_user(state: DataFrame) -> DataFrame:
+    return state.groupBy("user_id").agg(F.max("best").alias("best"))
+
+
 def current_mrr_by_plan(spark: SparkSession, work_dir: str) -> DataFrame:
     """The per-plan totals after the latest processed batch."""
     totals = read_batches(spark, f"{work_dir}/totals", "plan_id string, active_users long, mrr decimal(20,2)")
