@@ -22,18 +22,20 @@ def land_usage(usage: DataFrame) -> tuple[DataFrame, DataFrame]:
     tagged = usage.withColumn("reason", reason)
     rejected = tagged.where(F.col("reason").isNotNull())
     # One row per event: the first delivery in file order (copies normally share
-    # their payload; the first one decides when they do not).
-    first = F.min(F.struct("src_file", "line_no", "user_id", "event_type", "feature_name", "event_ts")).alias("_f")
+    # their payload; the first one decides when they do not).  A rank filter of 1
+    # is planned with a partial group limit before the shuffle, so an event id
+    # with many copies is reduced map-side.
+    first = Window.partitionBy("event_id").orderBy("src_file", "line_no")
     kept = (
         tagged.where(F.col("reason").isNull())
-        .groupBy("event_id")
-        .agg(first)
+        .withColumn("_rn", F.row_number().over(first))
+        .where(F.col("_rn") == 1)
         .select(
             "event_id",
-            F.col("_f.user_id").alias("user_id"),
-            F.lower(F.trim("_f.event_type")).alias("event_type"),
-            F.lower(F.trim("_f.feature_name")).alias("feature_name"),
-            F.col("_f.event_ts").alias("event_ts"),
+            "user_id",
+            F.lower(F.trim("event_type")).alias("event_type"),
+            F.lower(F.trim("feature_name")).alias("feature_name"),
+            "event_ts",
         )
         .withColumn("event_date", F.to_date("event_ts"))
     )
