@@ -30,13 +30,17 @@ def normalised(text: str | Column) -> Column:
     return out
 
 
+def _row_keys() -> list[Column]:
+    doc_id = F.col("doc_id").cast("bigint")
+    row_hash = F.xxhash64(doc_id, F.coalesce("text", F.lit("")))
+    return [row_hash.alias("row_hash"), F.coalesce(doc_id, F.lit(-1)).alias("row_id")]
+
+
 def _with_rows(docs: DataFrame) -> DataFrame:
-    """Each text normalised, with what identifies its row; rows that repeat both
+    """Each text normalised, with what identifies its row: rows that repeat both
     id and text share it."""
     texts = whole_texts(docs).withColumn("norm", normalised("text"))
-    return texts.select(
-        F.xxhash64("doc_id", "norm").alias("row_hash"), F.coalesce("doc_id", F.lit(-1)).alias("row_id"), "doc_id", "text", "norm"
-    )
+    return texts.select(*_row_keys(), "doc_id", "text", "norm")
 
 
 def _named(rows: DataFrame, by: list[str]) -> DataFrame:
@@ -73,6 +77,47 @@ def name_texts(texts: DataFrame) -> DataFrame:
     return done.select(*_ROW, "size", "name")
 
 
+def _groups(docs: DataFrame) -> DataFrame:
+    """Every row of ``docs`` with the row that stays of its group: doc_id, sha and,
+    unless the row is alone, keep_id, keep_hash and group_size."""
+    size = F.char_length("norm")
+    probe = F.concat(
+        F.left("norm", F.lit(_PROBE)),
+        F.substring("norm", (size / 2).cast("int") + 1, F.lit(_PROBE)),
+        F.right("norm", F.lit(_PROBE)),
+    )
+    rows = _with_rows(docs)
+    profile = saved(
+        rows.select(
+            *_ROW,
+            "doc_id",
+            F.char_length("text").alias("points"),
+            size.alias("size"),
+            F.xxhash64(probe).alias("probe"),
+            F.unhex(F.sha2("norm", 256)).alias("sha"),
+        ),
+        "text_profile",
+    )
+    shared = saved(profile.groupBy("size", "probe").count().where("count > 1").select("size", "probe"), "shared_probes")
+    suspects = profile.join(shared, ["size", "probe"], "left_semi")
+    wanted = saved(suspects.where("size > 0").select(*_ROW).distinct(), "suspects")
+    names = name_texts(rows.select(*_ROW, "norm").join(wanted, _ROW, "left_semi").dropDuplicates(_ROW))
+    empty = suspects.where("size = 0").select(*_ROW, "size", F.lit(0).cast("bigint").alias("name")).distinct()
+    names = saved(names.unionByName(empty), "text_names")
+
+    order = F.struct((-F.col("points")).alias("points"), F.col("doc_id").isNull().alias("unknown"), "doc_id", "row_hash")
+    named = suspects.select(*_ROW, "doc_id", "points").join(names, _ROW)
+    groups = named.groupBy("size", "name").agg(F.min(order).alias("best"), F.count("*").alias("group_size"))
+    groups = groups.select("size", "name", "best.doc_id", "best.row_hash", "group_size").toDF("size", "name", "keep_id", "keep_hash", "group_size")
+    members = names.join(saved(groups, "text_groups"), ["size", "name"]).select(*_ROW, "keep_id", "keep_hash", "group_size")
+    return profile.join(saved(members, "text_members"), _ROW, "left")
+
+
+def _stays() -> Column:
+    same = (F.col("row_hash") == F.col("keep_hash")) & F.col("doc_id").eqNullSafe(F.col("keep_id"))
+    return F.col("group_size").isNull() | same
+
+
 def equal_texts(docs: DataFrame) -> DataFrame:
     """Group equal texts and choose the row that stays.
 
@@ -80,28 +125,20 @@ def equal_texts(docs: DataFrame) -> DataFrame:
     0x0D; null counts as empty.  The row with the most code points in its original
     text stays, among those the smallest doc_id.  Returns a row per row of
     ``docs``: doc_id, keep_id, group_size, kept, text_sha256 (of the normalised
-    text).  A row that repeats both id and text counts in group_size; all its
-    repetitions say ``kept``, and ``distinct_copies`` drops them.
+    text).  Rows that repeat both id and text all count, and all say the same.
     """
-    size = F.char_length("norm")
-    probe = F.concat(F.left("norm", F.lit(_PROBE)), F.substring("norm", (size / 2).cast("int") + 1, F.lit(_PROBE)), F.right("norm", F.lit(_PROBE)))
-    rows = _with_rows(docs)
-    profile = saved(
-        rows.select(*_ROW, "doc_id", F.char_length("text").alias("points"), size.alias("size"), F.xxhash64(probe).alias("probe"), F.unhex(F.sha2("norm", 256)).alias("sha")),
-        "text_profile",
-    )
-    shared = profile.groupBy("size", "probe").count().where("count > 1 and size > 0").select("size", "probe")
-    suspects = saved(profile.join(saved(shared, "shared_probes"), ["size", "probe"], "left_semi").select(*_ROW).distinct(), "suspects")
-    names = name_texts(rows.select(*_ROW, "norm").join(suspects, _ROW, "left_semi").dropDuplicates(_ROW))
-    empty = profile.where("size = 0").select(*_ROW, "size", F.lit(0).cast("bigint").alias("name")).distinct()
-    named = saved(profile.select(*_ROW, "doc_id", "points").join(names.unionByName(empty), _ROW), "text_names")
-    best = F.min(F.struct((-F.col("points")).alias("points"), F.col("doc_id").isNull().alias("unknown"), F.col("doc_id")))
-    groups = saved(named.groupBy("size", "name").agg(best.getField("doc_id").alias("keep_id"), F.count("*").alias("group_size")), "text_groups")
-    members = named.select(*_ROW, "size", "name").distinct().join(groups, ["size", "name"]).select(*_ROW, "keep_id", "group_size")
-    return profile.join(members, _ROW, "left").select(
+    return _groups(docs).select(
         "doc_id",
         F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("bigint").alias("group_size"),
-        F.when(F.col("group_size").isNull(), True).otherwise(F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"),
+        _stays().alias("kept"),
         F.lower(F.hex("sha")).alias("text_sha256"),
     )
+
+
+def distinct_texts(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that stay, with all their columns.  Of rows that repeat
+    both id and text, any one does."""
+    dropped = saved(_groups(docs).where(~_stays()).select(*_ROW).distinct(), "dropped_rows")
+    whole = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), *_row_keys())
+    return whole.join(dropped, _ROW, "left_anti").dropDuplicates(_ROW).select("doc.*")

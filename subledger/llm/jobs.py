@@ -14,13 +14,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subledger.llm import exact, language, near, packing, quality, token_store, toxicity
+from subledger.llm import exact, language, mixing, near, neighbours, packing, quality, token_store, toxicity
 from subledger.llm.common import held_out
 from subledger.llm.tokens import read_spec
 from subledger.sources.tables import read_table
 
 STORE_TOKENIZER, STORE_END_ID = "word_bpe_49k.json", 2
 PACK_TOKENIZER, PACK_END_ID, SEQUENCE_LENGTH = "byte_bpe_50k.json", 0, 1024
+# share of the tokens that each language gets in a mix
+TARGET_SHARES = {"en": 0.55, "de": 0.18, "fr": 0.16, "es": 0.11}
 TOXIC_AT = 0.3  # score from which a document counts as toxic
 
 
@@ -35,10 +37,14 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_store.read_token_store(manifest, docs)
 
 
+def pack_tokenizer() -> str:
+    return _tokenizer(PACK_TOKENIZER)
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences."""
     docs = read_table(spark, tables_dir, "documents")
-    return packed_digest(packing.pack(docs, _tokenizer(PACK_TOKENIZER), PACK_END_ID, SEQUENCE_LENGTH))
+    return packed_digest(packing.pack(docs, pack_tokenizer(), PACK_END_ID, SEQUENCE_LENGTH))
 
 
 def packed_digest(packed: DataFrame) -> DataFrame:
@@ -79,7 +85,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str, reject_at: float = T
     """Probability that each document is toxic."""
     docs = read_table(spark, tables_dir, "documents")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    tagged = toxicity.tag_documents(docs, toxicity.train(docs, labels))
+    tagged = toxicity.tag_rows(docs.select("doc_id", "text"), toxicity.train(docs, labels)).select("doc.doc_id", "score")
     return tagged.select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= reject_at).cast("int").alias("predicted")
     )
@@ -88,3 +94,16 @@ def document_toxicity(spark: SparkSession, tables_dir: str, reject_at: float = T
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their three-word shingles."""
     return near.near_duplicates(read_table(spark, tables_dir, "documents"), words=3, least_percent=85)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors for every fiftieth row of ``embeddings``."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each document goes into a mix with the target shares of languages."""
+    docs = read_table(spark, tables_dir, "documents")
+    mix = mixing.fit(docs, mixing.train(docs), TARGET_SHARES)
+    return mixing.mixed(docs, mix).select("doc.doc_id", "domain", "tokens", "rate", "copies")

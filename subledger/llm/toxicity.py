@@ -14,10 +14,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from subledger.llm.bytetext import LETTER, Texts, by_slice, texts_of
-from subledger.llm.common import fit_sample, whole_texts
+from subledger.llm.common import fit_sample
 
+_TAGS = "score double, spans array<struct<start: bigint, end: bigint, score: double>>"
 _STOP = np.zeros(256, bool)
 _STOP[list(b".!?\n")] = True
 STEMS = (5, 6, 7)  # bytes
@@ -185,10 +188,14 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = 5000, max_chars: int =
     return fit(fit_sample(docs, labels, rows, max_chars))
 
 
-def tag_documents(docs: DataFrame, model: ToxicityModel, span_at: float = 0.5) -> DataFrame:
-    """Score whole texts.  Returns a row per document: doc_id, score (0 to 1) and
-    spans, its words with a marginal of ``span_at`` or more as (start, end,
-    score) in characters.  A text without words has the score of no evidence."""
+def tag_rows(docs: DataFrame, model: ToxicityModel, span_at: float = 0.5) -> DataFrame:
+    """Score the whole text of every row of ``docs``.
+
+    Returns the row as ``doc``, with score (0 to 1) and spans: its words with a
+    marginal of ``span_at`` or more, as (start, end, score) in characters.  A text
+    without words, or null, has the score of no evidence.
+    """
+    schema = T.StructType([T.StructField("doc", docs.schema), *T.StructType.fromDDL(_TAGS).fields])
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())]))
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -197,11 +204,13 @@ def tag_documents(docs: DataFrame, model: ToxicityModel, span_at: float = 0.5) -
         spans: list[list] = [[] for _ in range(len(texts))]
         hit = np.flatnonzero(marginal >= span_at)
         if len(hit):
+            owner = chains.text[hit]
             chars = np.concatenate([[0], np.cumsum((texts.data & 0xC0) != 0x80)])  # characters before each byte
-            first = chars[texts.bounds[chains.text[hit]]]
-            for text, a, b, p in zip(chains.text[hit].tolist(), (chars[chains.start[hit]] - first).tolist(), (chars[chains.end[hit]] - first).tolist(), marginal[hit].tolist()):
+            start, end = (chars[x[hit]] - chars[texts.bounds[owner]] for x in (chains.start, chains.end))
+            for text, a, b, p in zip(owner.tolist(), start.tolist(), end.tolist(), marginal[hit].tolist()):
                 spans[text].append({"start": a, "end": b, "score": p})
         score = model.score(model.mass(texts, chains, marginal))
-        return pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(score), pa.array(spans, span)], ["doc_id", "score", "spans"])
+        return pa.RecordBatch.from_arrays([batch["doc"], pa.array(score), pa.array(spans, span)], ["doc", "score", "spans"])
 
-    return whole_texts(docs).mapInArrow(by_slice(work), "doc_id bigint, score double, spans array<struct<start:bigint,end:bigint,score:double>>")
+    whole = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
+    return whole.mapInArrow(by_slice(work), schema)
