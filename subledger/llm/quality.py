@@ -10,7 +10,7 @@ from subledger.llm.bytetext import by_slice, texts_of
 from subledger.llm.common import fit_sample, whole_texts
 
 
-def train(docs: DataFrame, labels: DataFrame, rows: int = 4000, max_chars: int = 4000) -> subword.SubwordModel:
+def train(docs: DataFrame, labels: DataFrame, rows: int = 3000, max_chars: int = 2000) -> subword.SubwordModel:
     """Learn from about ``rows`` labelled documents, up to ``max_chars`` characters
     of each.  ``labels``: doc_id and label (1: good)."""
     return subword.fit(fit_sample(docs, labels, rows, max_chars))

@@ -66,7 +66,7 @@ def fit(sample: list[tuple[str, str]], *, bits: int = 17, width: int = 8, epochs
         found = np.concatenate([r for _, r in _features(Texts(raw, np.array([0, len(raw)])), bits)])
         if len(found):
             row, times = np.unique(found, return_counts=True)
-            rows.append((classes.index(label), row, (times / times.sum()).astype(np.float32)))
+            rows.append((classes.index(label), row.astype(np.int32), (times / times.sum()).astype(np.float32)))
     steps, step = epochs * len(rows), 0
     for _ in range(epochs):
         for i in rng.permutation(len(rows)).tolist():

@@ -53,6 +53,16 @@ def chains_of(texts: Texts) -> Chains:
     return Chains(start, end, owner, features, begin, np.diff([*begin, len(start)]))
 
 
+def chains_of_all(texts: list[str], block: int = 256) -> Chains:
+    """The chains of many texts, a block at a time to save memory."""
+    parts, words = [], 0
+    for at in range(0, len(texts), block):
+        part = chains_of(texts_of(pa.array(texts[at : at + block], pa.string())))
+        parts.append((part.start, part.end, part.text + at, part.features, part.begin + words, part.length))
+        words += len(part.start)
+    return Chains(*(np.concatenate(x, axis=-1) for x in zip(*parts)))
+
+
 def forward_backward(evidence: np.ndarray, begin: np.ndarray, length: np.ndarray, move: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Marginal probability of "toxic" per word, and the expected number of each
     move between neighbours.
@@ -84,8 +94,8 @@ def forward_backward(evidence: np.ndarray, begin: np.ndarray, length: np.ndarray
     inner[begin] = False
     to = np.flatnonzero(inner)
     after = behind[to] * np.stack([np.ones(len(to)), odds[to]], axis=1)
-    pairs = ahead[to - 1][:, :, None] * move * after[:, None, :]
-    return both[:, 1] / both.sum(axis=1), (pairs / pairs.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
+    weight = ((ahead[to - 1] @ move) * after).sum(axis=1)
+    return both[:, 1] / both.sum(axis=1), move * (ahead[to - 1].T @ (after / weight[:, None]))
 
 
 def label_words(chains: Chains, toxic: np.ndarray) -> np.ndarray:
@@ -120,36 +130,40 @@ class ToxicityModel:
     scale: tuple[float, float]  # from summed marginals to a document's log odds
     bits: int
 
-    def tag(self, texts: Texts) -> tuple[Chains, np.ndarray]:
-        chains = chains_of(texts)
+    def tag(self, chains: Chains) -> np.ndarray:
+        """Marginal probability of each word."""
         evidence = np.full(len(chains.start), self.bias)
         for feature in chains.features:
             evidence += self.weights[(feature >> np.uint64(64 - self.bits)).astype(np.int64)]
-        return chains, forward_backward(evidence, chains.begin, chains.length, self.move)[0]
+        return forward_backward(evidence, chains.begin, chains.length, self.move)[0]
 
-    def mass(self, texts: Texts, chains: Chains, marginal: np.ndarray) -> np.ndarray:
+    def mass(self, texts: int, chains: Chains, marginal: np.ndarray) -> np.ndarray:
         """Toxic evidence of each text; squares keep many faint doubts from adding up."""
-        return np.minimum(np.bincount(chains.text, marginal**2, len(texts)), 5.0)
+        return np.minimum(np.bincount(chains.text, marginal**2, texts), 5.0)
 
     def score(self, mass: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-(self.scale[0] * mass + self.scale[1])))
 
 
-def fit(sample: list[tuple[str, str]], *, bits: int = 18, epochs: int = 25, rate: float = 0.5) -> ToxicityModel:
+def fit(sample: list[tuple[str, str]], *, bits: int = 18, epochs: int = 12, rate: float = 0.5) -> ToxicityModel:
     """Train on (label, text) pairs, label "1" meaning toxic.
 
     Words are labelled by ``label_words`` within toxic documents.  Weights follow
     the gradient of the chains' log-likelihood (Adagrad), then the document score
     is calibrated on the same sample.
     """
-    texts = texts_of(pa.array([text for _, text in sample], pa.string()))
     target = np.array([label == "1" for label, _ in sample], bool)
-    chains = chains_of(texts)
+    if not len(target):
+        raise ValueError("no labelled texts to learn from")
+    chains = chains_of_all([text for _, text in sample])
     gold = label_words(chains, target).astype(float)
     table = np.zeros(1 << bits)
     model = ToxicityModel(table, -4.0, np.ones((2, 2)), (1.0, 0.0), bits)
-    rows, seen = np.unique((chains.features >> np.uint64(64 - bits)).astype(np.int64), return_inverse=True)
-    seen = seen.reshape(chains.features.shape)
+    seen = (chains.features >> np.uint64(64 - bits)).astype(np.int32)
+    rows = np.flatnonzero(np.bincount(seen.ravel(), minlength=1 << bits))
+    number = np.zeros(1 << bits, np.int32)
+    number[rows] = np.arange(len(rows))
+    seen = number[seen]
     weight, pace = np.zeros(len(rows)), np.full(len(rows), 1e-8)
     move, move_pace = np.zeros((2, 2)), np.full((2, 2), 1e-8)
     inner = np.ones(len(gold), bool)
@@ -158,7 +172,7 @@ def fit(sample: list[tuple[str, str]], *, bits: int = 18, epochs: int = 25, rate
     tags = gold.astype(int)
     moves = np.bincount(2 * tags[to - 1] + tags[to], minlength=4).reshape(2, 2)
     for _ in range(epochs if gold.any() else 0):
-        p, expected = forward_backward(weight[seen].sum(axis=0) + model.bias, chains.begin, chains.length, np.exp(move))
+        p, expected = forward_backward(sum(weight[s] for s in seen) + model.bias, chains.begin, chains.length, np.exp(move))
         step = sum(np.bincount(s, gold - p, len(rows)) for s in seen) - 0.01 * weight
         pace += step**2
         weight += rate * step / np.sqrt(pace)
@@ -167,8 +181,7 @@ def fit(sample: list[tuple[str, str]], *, bits: int = 18, epochs: int = 25, rate
         move += 0.1 * step / np.sqrt(move_pace)
     table[rows] = weight
     model.weights, model.move = table.astype(np.float32), np.exp(move)
-    _, marginal = model.tag(texts)
-    model.scale = _calibrate(model.mass(texts, chains, marginal), target)
+    model.scale = _calibrate(model.mass(len(target), chains, model.tag(chains)), target)
     return model
 
 
@@ -182,7 +195,7 @@ def _calibrate(mass: np.ndarray, target: np.ndarray) -> tuple[float, float]:
     return float(max(w[0], 0.0)), float(w[1])
 
 
-def train(docs: DataFrame, labels: DataFrame, rows: int = 5000, max_chars: int = 3000) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, rows: int = 3000, max_chars: int = 2000) -> ToxicityModel:
     """Learn from about ``rows`` labelled documents, up to ``max_chars`` characters
     of each.  ``labels``: doc_id and label (1: toxic)."""
     return fit(fit_sample(docs, labels, rows, max_chars))
@@ -200,7 +213,8 @@ def tag_rows(docs: DataFrame, model: ToxicityModel, span_at: float = 0.5) -> Dat
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = texts_of(batch["text"])
-        chains, marginal = model.tag(texts)
+        chains = chains_of(texts)
+        marginal = model.tag(chains)
         spans: list[list] = [[] for _ in range(len(texts))]
         hit = np.flatnonzero(marginal >= span_at)
         if len(hit):
@@ -209,7 +223,7 @@ def tag_rows(docs: DataFrame, model: ToxicityModel, span_at: float = 0.5) -> Dat
             start, end = (chars[x[hit]] - chars[texts.bounds[owner]] for x in (chains.start, chains.end))
             for text, a, b, p in zip(owner.tolist(), start.tolist(), end.tolist(), marginal[hit].tolist()):
                 spans[text].append({"start": a, "end": b, "score": p})
-        score = model.score(model.mass(texts, chains, marginal))
+        score = model.score(model.mass(len(texts), chains, marginal))
         return pa.RecordBatch.from_arrays([batch["doc"], pa.array(score), pa.array(spans, span)], ["doc", "score", "spans"])
 
     whole = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
