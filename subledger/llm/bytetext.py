@@ -33,7 +33,7 @@ def _powers_to(n: int) -> np.ndarray:
     """Powers of the base and of its inverse, from 0 to ``n``."""
     global _powers
     if _powers.shape[1] <= n:
-        size = max(n + 1, 1 << 21)
+        size = max(n + 1, 1 << 20)
         _powers = np.ones((2, size), np.uint64)
         _powers[0, 1:], _powers[1, 1:] = _BASE, pow(_BASE, -1, 1 << 64)
         np.cumprod(_powers, axis=1, out=_powers)
@@ -102,7 +102,7 @@ def texts_of(column: pa.Array) -> Texts:
     return Texts(raw[bounds[0] : bounds[-1]], bounds - bounds[0])
 
 
-def slices(batch: pa.RecordBatch, text: str = "text", max_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, text: str = "text", max_bytes: int = 500_000) -> Iterator[pa.RecordBatch]:
     """Cut a batch into parts of at most ``max_bytes`` of text, or one longer text."""
     ends = texts_of(batch[text]).bounds
     at = 0

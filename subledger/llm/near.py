@@ -107,28 +107,21 @@ def _profiles(docs: DataFrame, words: int, rows: int) -> DataFrame:
 
 def _full_sets(docs: DataFrame, words: int) -> DataFrame:
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sets = [s.tobytes() for s in shingle_sets(texts_of(batch["text"]), words)]
-        return pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.binary())], ["doc", "shingles"])
+        sets = shingle_sets(texts_of(batch["text"]), words)
+        bounds = pa.array(np.concatenate([[0], np.cumsum([len(s) for s in sets])]), pa.int32())
+        lists = pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(sets).view(np.int64)))
+        return pa.RecordBatch.from_arrays([batch["doc_id"], lists], ["doc", "shingles"])
 
-    return docs.mapInArrow(by_slice(work), "doc bigint, shingles binary")
+    return docs.mapInArrow(by_slice(work), "doc bigint, shingles array<bigint>")
 
 
 def _compare(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
     """Pairs (a, b) with ``linked``, decided on the full sets."""
-
-    def work(batches):
-        for batch in batches:
-            linked = []
-            for x, y in zip(batch["x"], batch["y"]):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                merged = np.sort(np.concatenate([x, y]))
-                union = len(merged) - int((merged[1:] == merged[:-1]).sum())
-                linked.append(100 * (len(x) + len(y) - union) >= least_percent * union)
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(linked, pa.bool_())], ["a", "b", "linked"])
-
     left = sets.select(F.col("doc").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("doc").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(work, "a bigint, b bigint, linked boolean")
+    common = F.size(F.array_intersect("x", "y")).cast("bigint")
+    both = pairs.join(left, "a").join(right, "b").select("a", "b", common.alias("common"), (F.size("x") + F.size("y")).alias("total"))
+    return both.select("a", "b", (100 * F.col("common") >= least_percent * (F.col("total") - F.col("common"))).alias("linked"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, least_percent: int = 80) -> DataFrame:

@@ -26,7 +26,7 @@ class PieceEncoder(dict):
     """Maps a word (or other piece of text) to its ids as little-endian bytes,
     filling itself."""
 
-    def __init__(self, spec: str, max_words: int = 600_000, batch_chars: int = 4_000_000):
+    def __init__(self, spec: str, max_words: int = 450_000, batch_chars: int = 3_000_000):
         """``spec`` is the content of a tokenizers JSON file.  When more than
         ``max_words`` words are remembered, the memory is emptied; texts are
         cut and joined again ``batch_chars`` at a time."""
@@ -37,6 +37,7 @@ class PieceEncoder(dict):
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.max_words, self.batch_chars = max_words, batch_chars
+        self.folds = self._ids(" A") == self._ids("a")  # neither case nor a leading space matters
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
@@ -64,6 +65,8 @@ class PieceEncoder(dict):
     def _pieces(self, pieces: set[str]) -> dict[str, bytes]:
         """Ids of distinct pieces, most of them a word with marks behind it."""
         cut = {p: m.groups() for p in pieces if (m := _WORD.fullmatch(p)) and m[2].lstrip(" ").isalpha()}
+        if self.folds:
+            cut = {p: (a, b.lstrip(" ").lower() if b.isascii() else b, c) for p, (a, b, c) in cut.items()}
         self._learn_words(sorted({word for _, word, _ in cut.values()} - self.keys()))
         found = {p: self[line_end] + self[word] + self[marks] for p, (line_end, word, marks) in cut.items()}
         found.update((p, self[p]) for p in pieces - found.keys())
