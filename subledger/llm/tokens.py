@@ -26,7 +26,7 @@ class PieceEncoder(dict):
     """Maps a word (or other piece of text) to its ids as little-endian bytes,
     filling itself."""
 
-    def __init__(self, spec: str, max_words: int = 450_000, batch_chars: int = 3_000_000):
+    def __init__(self, spec: str, max_words: int = 300_000, batch_chars: int = 1_500_000):
         """``spec`` is the content of a tokenizers JSON file.  When more than
         ``max_words`` words are remembered, the memory is emptied; texts are
         cut and joined again ``batch_chars`` at a time."""
