@@ -37,8 +37,6 @@ class RunConfig:
     cancel_window_end: date = date(2025, 11, 30)
     # name of the dated report folder
     report_date: date = date(2025, 12, 1)
-    # largest dimension that is broadcast to joins; larger ones are shuffled
-    broadcast_max_rows: int = 1_000_000
     extra: dict = field(default_factory=dict)
 
 

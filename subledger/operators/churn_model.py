@@ -4,7 +4,9 @@ paying customers cancel, and score current paying customers.
 Population: customers active and paying on the snapshot day.  Features come
 from the warehouse history up to that day (price, tenure, plan moves) and from
 product usage in the first ``feature_days`` after it; the label is a cancel
-dated after that feature window, within the landed batch.  Users are split
+dated after that feature window, within the landed batch.  Customers who cancel
+inside the window teach nothing about later cancels and are left out.  The model
+then scores customers on a later window.  Users are split
 into training and held-out sets by a hash of their id, so the split is stable
 and needs no shuffle.
 """
@@ -25,6 +27,7 @@ FEATURES = [
     "current_mrr_d", "tenure_days", "event_count", "upgrades", "downgrades", "usage_events", "usage_days",
     "usage_features",
 ]
+FEATURE_DAYS = 30
 
 
 @dataclass
@@ -34,7 +37,7 @@ class ChurnModel:
 
 
 def build_features(state: DataFrame, facts: DataFrame, users: DataFrame, usage: DataFrame, cancels: DataFrame,
-                   as_of, feature_days: int = 30) -> DataFrame:
+                   as_of, feature_days: int = FEATURE_DAYS) -> DataFrame:
     paying = state.where((F.col("status") == "active") & (F.col("current_mrr") > 0))
     moves = facts.groupBy("user_key").agg(
         F.count_if(F.col("event_type") == "upgrade").alias("upgrades"),
@@ -50,8 +53,10 @@ def build_features(state: DataFrame, facts: DataFrame, users: DataFrame, usage:
     labels = cancels.where(F.col("event_date") > F.lit(window_end)).select("user_id").distinct().withColumn(
         "cancelled", F.lit(1.0)
     )
+    gone = cancels.where((F.col("event_date") > F.lit(as_of)) & (F.col("event_date") <= F.lit(window_end)))
     f = (
-        paying.join(moves, "user_key", "left")
+        paying.join(gone.select("user_id").distinct(), "user_id", "left_anti")
+        .join(moves, "user_key", "left")
         .join(per_user, "user_id", "left")
         .join(labels, "user_id", "left")
         .na.fill(0, ["upgrades", "downgrades", "usage_events", "usage_days", "usage_features"])
@@ -68,7 +73,8 @@ def build_features(state: DataFrame, facts: DataFrame, users: DataFrame, usage:
     )
 
 
-def train_and_score(features: DataFrame) -> ChurnModel:
+def train_and_score(features: DataFrame, current: DataFrame | None = None) -> ChurnModel:
+    """Learn from ``features`` and score ``current`` (by default the same customers)."""
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
@@ -82,6 +88,8 @@ def train_and_score(features: DataFrame) -> ChurnModel:
     labels = held.agg(F.countDistinct("cancelled")).first()[0]
     if labels == 2:
         auc = BinaryClassificationEvaluator(labelCol="cancelled", rawPredictionCol="rawPrediction").evaluate(held)
+    if current is not None:
+        scored = model.transform(current).withColumn("churn_score", F.element_at(_probability_array("probability"), 2))
     out = scored.select("user_id", "plan_name", "current_mrr", "churn_score", "cancelled", "holdout")
     return ChurnModel(scores=out, holdout_auc=auc)
 

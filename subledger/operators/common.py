@@ -26,13 +26,6 @@ def row_count(df: DataFrame) -> Column:
     return df.select(F.count(F.lit(1))).scalar()
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` to joins when it has at most ``max_rows`` rows; otherwise
-    leave the join strategy to the planner."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def null_safe_in(c: Column, values) -> Column:
     """``c`` is exactly one of ``values``; null is not."""
     return F.coalesce(c.isin(*values), F.lit(False))

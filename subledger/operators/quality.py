@@ -27,6 +27,14 @@ def required_columns_report(spark, tables: dict[str, DataFrame], required=None)
     return spark.createDataFrame(rows, "table_name string, column_name string, present boolean")
 
 
+def require_all_columns(tables: dict[str, DataFrame], required=None) -> None:
+    """Fail naming every missing column of every table."""
+    required = required or REQUIRED_COLUMNS
+    missing = [f"{t}.{c}" for t, cols in required.items() for c in cols if c not in tables[t].columns]
+    if missing:
+        raise MissingColumnsError(f"missing required columns: {', '.join(missing)}")
+
+
 def require_columns(df: DataFrame, columns, table_name: str) -> None:
     """Fail naming every column of ``columns`` that ``df`` lacks."""
     missing = [c for c in columns if c not in df.columns]

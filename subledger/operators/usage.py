@@ -14,6 +14,13 @@ from subledger.functions import percent
 
 
 
+def usable_events(usage: DataFrame) -> DataFrame:
+    """Landed usage with a user and a time, repeated deliveries included: enough for
+    counting distinct users, and it needs no shuffle."""
+    usable = usage.where(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
+    return usable.select("user_id", F.to_date("event_ts").alias("event_date"))
+
+
 def land_usage(usage: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Clean landed usage: rows without a user or a parseable time are rejected
     (second frame, with ``reason``); of the rest, one row per event_id with

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from subledger.config import DEFAULT, RunConfig, run_folder
 from subledger.operators import cleaning, quality
-from subledger.operators.common import bounded_broadcast, row_count
+from subledger.operators.common import row_count
 from subledger.sources import tables
 
 
-def _plans(spark: SparkSession, tables_dir: str, config: RunConfig) -> DataFrame:
-    return bounded_broadcast(tables.read_table(spark, tables_dir, "plan_catalog"), config.broadcast_max_rows)
+def _plans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.read_table(spark, tables_dir, "plan_catalog")
 
 
 def read_accounts_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def clean_subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_events(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT) -> DataFrame:
     """Cleaned events with their monthly recurring revenue: the plan's full price, 0.00 for a cancel."""
     events = cleaning.clean_subscriptions(tables.read_sub_events(spark, tables_dir))
-    priced = cleaning.price_events(events, _plans(spark, tables_dir, config))
+    priced = cleaning.price_events(events, _plans(spark, tables_dir))
     return priced.select("subscription_id", "user_id", "plan_id", "event_type", "event_date", "mrr_amount")
 
 
@@ -83,7 +83,7 @@ def batch(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT) ->
     return cleaning.transform_batch(
         tables.read_accounts(spark, tables_dir),
         tables.read_sub_events(spark, tables_dir),
-        _plans(spark, tables_dir, config),
+        _plans(spark, tables_dir),
         config.batch_as_of,
     )
 
@@ -124,7 +124,7 @@ def quarantine_bad_rows(spark: SparkSession, tables_dir: str, out_dir: str | Non
     )
     out_dir = out_dir or run_folder(spark, "quarantine")
     rejected.write.mode("errorifexists").partitionBy("reason").parquet(out_dir)
-    return spark.read.parquet(out_dir).select("src_file", "line_no", "subscription_id", "reason")
+    return spark.read.schema(rejected.schema).parquet(out_dir).select("src_file", "line_no", "subscription_id", "reason")
 
 
 def load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,10 +162,13 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which required columns each raw input carries."""
+    """Which required columns each raw input carries; fails if any is missing,
+    naming them all."""
     accounts = read_accounts_csv(spark, tables_dir)
     sub_events = read_sub_events_json(spark, tables_dir)
-    return quality.required_columns_report(spark, {"accounts": accounts, "sub_events": sub_events})
+    inputs = {"accounts": accounts, "sub_events": sub_events}
+    quality.require_all_columns(inputs)
+    return quality.required_columns_report(spark, inputs)
 
 
 def check_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:

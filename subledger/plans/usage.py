@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ def usage_landing(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     clustered = kept.repartitionByRange("event_date", "event_ts")
     clustered.write.mode("errorifexists").partitionBy("event_date").parquet(f"{out_dir}/events")
     rejected.write.mode("errorifexists").partitionBy("reason").parquet(f"{out_dir}/quarantine")
-    landed = spark.read.parquet(f"{out_dir}/events")
+    landed = spark.read.schema(kept.schema).parquet(f"{out_dir}/events")
     return landed.select("event_id", "user_id", "event_type", "feature_name", "event_ts", "event_date")
 
 
@@ -37,12 +39,12 @@ def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct users overall and per month."""
-    return u.approx_active_users(landed_usage(spark, tables_dir))
+    return u.approx_active_users(u.usable_events(tables.read_usage(spark, tables_dir)))
 
 
 def approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct users per day."""
-    return u.approx_daily_active_users(landed_usage(spark, tables_dir))
+    return u.approx_daily_active_users(u.usable_events(tables.read_usage(spark, tables_dir)))
 
 
 def approx_feature_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,7 +106,8 @@ def usage_before_cancel(spark: SparkSession, tables_dir: str, config: RunConfig
 
 
 def churn_risk_model(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT) -> DataFrame:
-    """Churn scores of paying customers from plan history and early usage."""
+    """Churn scores of the customers who still pay at the end of the batch, from
+    their plan history and latest 30 days of usage."""
     from subledger.operators import churn_model
 
     w = tables.read_warehouse(spark, tables_dir)
@@ -112,6 +115,9 @@ def churn_risk_model(spark: SparkSession, tables_dir: str, config: RunConfig = D
     facts = lifecycle.facts_as_of(w.facts, config.snapshot_as_of)
     events = cleaning.clean_subscriptions(tables.read_sub_events(spark, tables_dir))
     cancels = events.where(F.col("event_type") == "cancel")
-    features = churn_model.build_features(state, facts, w.users, landed_usage(spark, tables_dir), cancels,
-                                          config.snapshot_as_of)
-    return churn_model.train_and_score(features).scores
+    usage = landed_usage(spark, tables_dir)
+    past = churn_model.build_features(state, facts, w.users, usage, cancels, config.snapshot_as_of)
+    latest = config.batch_as_of - timedelta(days=churn_model.FEATURE_DAYS)
+    staying = state.join(cancels.select("user_id").distinct(), "user_id", "left_anti")
+    current = churn_model.build_features(staying, facts, w.users, usage, cancels, latest)
+    return churn_model.train_and_score(past, current).scores

@@ -43,18 +43,19 @@ def _store(spark: SparkSession, warehouse_dir: str | None) -> SnapshotStore:
     return SnapshotStore(spark, warehouse_dir or run_folder(spark, "warehouse"))
 
 
-def _publish(store: SnapshotStore, config: RunConfig, note: str, **new: DataFrame) -> dict[str, DataFrame]:
-    """Stage the new tables and check the constraints of what would be published.
+def _publish(store: SnapshotStore, config: RunConfig, note: str, **new: DataFrame | list[str]) -> dict[str, DataFrame]:
+    """Stage the new tables (or take the folders that make one up) and check the
+    constraints of what would be published.
 
     Only a clean snapshot is published; otherwise the current snapshot stays
     as it was, the violations are logged, and the staged tables are returned so
     that the caller can inspect or repair them."""
     spark = store.spark
-    staged = {name: store.stage(name, df) for name, df in new.items()}
+    staged = {name: df if isinstance(df, list) else store.stage(name, df) for name, df in new.items()}
     cur = store.current()
     paths = dict(cur["tables"]) if cur else {}
     paths.update(staged)
-    read = {name: spark.read.parquet(path) for name, path in paths.items()}
+    read = {name: spark.read.parquet(*([path] if isinstance(path, str) else path)) for name, path in paths.items()}
     lo, hi = read["dim_dates"].agg(F.min("date"), F.max("date")).first()
     report = quality.constraint_violations(read["dim_users"], read["dim_plans"], read["fact_subscriptions"], lo, hi)
     try:
@@ -66,6 +67,27 @@ def _publish(store: SnapshotStore, config: RunConfig, note: str, **new: DataFram
     return read
 
 
+def _kept(store: SnapshotStore, st: State, config: RunConfig, *replaced: str) -> dict[str, DataFrame]:
+    """Tables that a write leaves as they are: none need staging if the store has
+    them, and a new store gets them from ``st``, with a calendar for its facts."""
+    if store.current() is not None:
+        return {}
+    start, end = wh.calendar_bounds(st.facts, config.calendar_start, config.calendar_end)
+    tables_ = {
+        "dim_users": st.users,
+        "dim_plans": st.plans,
+        "dim_dates": wh.dim_dates(store.spark, start, end),
+        "fact_subscriptions": st.facts.select(*FACT_COLUMNS),
+    }
+    return {name: df for name, df in tables_.items() if name not in replaced}
+
+
+def dim_dates(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT) -> DataFrame:
+    """The date dimension: every day of the calendar, widened to reach all facts."""
+    facts = tables.read_table(spark, tables_dir, "sub_facts")
+    return wh.dim_dates(spark, *wh.calendar_bounds(facts, config.calendar_start, config.calendar_end))
+
+
 def dim_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The plan dimension."""
     return wh.dim_plans(tables.read_table(spark, tables_dir, "plan_catalog"))
@@ -90,9 +112,7 @@ def upsert_users(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAU
     st = _state(spark, tables_dir, store)
     users = cleaning.clean_users(tables.read_accounts(spark, tables_dir))
     merged = wh.upsert_users(users, st.users, config.load_ts)
-    dates = wh.dim_dates(spark, config.calendar_start, config.calendar_end)
-    read = _publish(store, config, "upsert_users", dim_users=merged, dim_plans=st.plans, dim_dates=dates,
-                    fact_subscriptions=st.facts.select(*FACT_COLUMNS))
+    read = _publish(store, config, "upsert_users", dim_users=merged, **_kept(store, st, config, "dim_users"))
     return read["dim_users"]
 
 
@@ -127,12 +147,13 @@ def _load(spark: SparkSession, tables_dir: str, config: RunConfig, warehouse_dir
     resolved = wh.resolve_keys(events, dim, st.plans).events
     new_rows = wh.new_fact_rows(resolved, st.facts)
     new_path = store.stage("new_facts", new_rows)
-    new_rows = spark.read.parquet(new_path)
+    new_rows = spark.read.schema(new_rows.schema).parquet(new_path)
+    before = store.folders("fact_subscriptions") or [store.stage("fact_subscriptions", st.facts.select(*FACT_COLUMNS))]
     facts = st.facts.select(*FACT_COLUMNS).unionByName(new_rows)
     start, end = wh.calendar_bounds(facts, config.calendar_start, config.calendar_end)
     read = _publish(store, config, "incremental_load" if incremental else "load",
                     dim_users=dim, dim_plans=st.plans, dim_dates=wh.dim_dates(spark, start, end),
-                    fact_subscriptions=facts)
+                    fact_subscriptions=[*before, new_path])
     return store, new_rows, read
 
 
@@ -163,7 +184,8 @@ def warehouse_full_refresh(spark: SparkSession, tables_dir: str, config: RunConf
                            warehouse_dir: str | None = None) -> DataFrame:
     """Replace users and facts with the landed batch, keys restarting at 1."""
     store = _store(spark, warehouse_dir)
-    plans = wh.dim_plans(tables.read_table(spark, tables_dir, "plan_catalog"))
+    st = _state(spark, tables_dir, store)
+    plans = st.plans
     b = cleaning.transform_batch(
         tables.read_accounts(spark, tables_dir), tables.read_sub_events(spark, tables_dir), plans,
         config.batch_as_of,
@@ -179,9 +201,14 @@ def warehouse_full_refresh(spark: SparkSession, tables_dir: str, config: RunConf
     dim = spark.read.parquet(dim_path)
     resolved = wh.resolve_keys(b.events, dim, plans).events
     facts = sequential_ids(resolved, ["src_file", "line_no", "subscription_id"], "sub_key", 0).select(*FACT_COLUMNS)
-    start, end = wh.calendar_bounds(facts, config.calendar_start, config.calendar_end)
-    read = _publish(store, config, "full_refresh", dim_users=dim, dim_plans=plans,
-                    dim_dates=wh.dim_dates(spark, start, end), fact_subscriptions=facts)
+    # The calendar stays too, and only grows if the new facts need it.
+    start, end = config.calendar_start, config.calendar_end
+    if store.current() is not None:
+        start, end = store.read("dim_dates").agg(F.min("date"), F.max("date")).first()
+    start, end = wh.calendar_bounds(facts, start, end)
+    kept = {} if store.current() is not None else {"dim_plans": plans}
+    read = _publish(store, config, "full_refresh", dim_users=dim, dim_dates=wh.dim_dates(spark, start, end),
+                    fact_subscriptions=facts, **kept)
     return read["fact_subscriptions"]
 
 
@@ -209,9 +236,8 @@ def clear_warehouse(spark: SparkSession, tables_dir: str, config: RunConfig = DE
     st = _state(spark, tables_dir, store)
     empty_users = spark.createDataFrame([], DIM_USERS)
     empty_facts = spark.createDataFrame([], FACTS)
-    dates = wh.dim_dates(spark, config.calendar_start, config.calendar_end)
-    read = _publish(store, config, "clear", dim_users=empty_users, dim_plans=st.plans, dim_dates=dates,
-                    fact_subscriptions=empty_facts)
+    kept = _kept(store, st, config, "dim_users", "fact_subscriptions")
+    read = _publish(store, config, "clear", dim_users=empty_users, fact_subscriptions=empty_facts, **kept)
     return wh.table_counts(read["dim_users"], read["dim_plans"], read["dim_dates"], read["fact_subscriptions"])
 
 
@@ -231,4 +257,6 @@ def verify_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_constraints(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT) -> DataFrame:
     """Key, foreign-key, date and length constraint report of the warehouse."""
     w = tables.read_warehouse(spark, tables_dir)
-    return quality.constraint_violations(w.users, w.plans, w.facts, config.calendar_start, config.calendar_end)
+    report = quality.constraint_violations(w.users, w.plans, w.facts, config.calendar_start, config.calendar_end)
+    named = {"dim_users": "account_dim", "dim_plans": "plan_catalog", "fact_subscriptions": "sub_facts"}
+    return report.replace(named, subset=["table_name"])

@@ -73,8 +73,9 @@ def current_mrr_stream(spark: SparkSession, landing_dir: str, work_dir: str, war
             df.groupBy("subscription_id")
             .agg(F.min(F.struct(*ORDER, "user_id", "plan_id", "event_type", "event_date")).alias("f"))
             .select("subscription_id", "f.*")
-            .join(seen, "subscription_id", "left_anti")
         )
+        # null ids form one group, in every batch
+        first = first.join(seen.toDF("seen_id"), F.col("subscription_id").eqNullSafe(F.col("seen_id")), "left_anti")
         d = strict_date("event_date")
         valid = first.where(
             d.isNotNull()

@@ -158,6 +158,38 @@ def test_create_then_clear_keeps_plans_and_dates(spark, data_dir, scratch):
     assert cleared == created
 
 
+def test_writes_keep_plans_calendar_and_older_fact_folders(spark, scratch):
+    from subledger.store import SnapshotStore
+
+    tables_dir = os.path.join(scratch, "kept_tables")
+    _small_tables(spark, tables_dir)
+    facts = spark.read.parquet(f"{tables_dir}/sub_facts.parquet")
+    early = facts.limit(1).selectExpr("sub_key + 90 as sub_key", "'S90' as subscription_id", "user_key", "plan_key",
+                                      "20220105 as date_key", "event_type", "mrr_amount")
+    early.write.mode("append").parquet(f"{tables_dir}/sub_facts.parquet")  # a fact before the usual calendar
+    store = SnapshotStore(spark, os.path.join(scratch, "kept_wh"))
+    warehouse.upsert_users(spark, tables_dir, warehouse_dir=store.root)
+    dates, folders = store.read("dim_dates").count(), store.folders("fact_subscriptions")
+    assert dates == warehouse.dim_dates(spark, tables_dir).count() > 1461
+    warehouse.upsert_users(spark, tables_dir, warehouse_dir=store.root)
+    assert store.folders("fact_subscriptions") == folders  # no fact is written again
+    warehouse.warehouse_incremental_load(spark, tables_dir, warehouse_dir=store.root)
+    assert store.folders("fact_subscriptions")[:-1] == folders
+    for job in (warehouse.warehouse_full_refresh, warehouse.clear_warehouse):
+        job(spark, tables_dir, warehouse_dir=store.root)
+        assert store.read("dim_dates").count() == dates and store.read("dim_plans").count() == 3
+    assert store.read("fact_subscriptions").count() == 0
+
+
+def test_missing_columns_are_all_named(spark):
+    from subledger.operators import quality
+
+    inputs = {"accounts": spark.range(1).toDF("user_id"), "sub_events": spark.range(1).toDF("user_id")}
+    with pytest.raises(quality.MissingColumnsError) as failure:
+        quality.require_all_columns(inputs)
+    assert all(c in str(failure.value) for c in ("accounts.email", "accounts.signup_date", "sub_events.plan_id"))
+
+
 def _small_tables(spark, folder):
     """Write a tiny, constraint-clean set of tables (made up for the test)."""
     import datetime as dt
