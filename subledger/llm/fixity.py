@@ -52,7 +52,7 @@ def write_archive(pages: DataFrame, captured: str = "2025-01-01T00:00:00Z") -> t
                 if out is None:
                     files, path = fs.FileSystem.from_uri(folder)
                     files.create_dir(path, recursive=True)
-                    out = files.open_output_stream(f"{path}/{name}")
+                    out = files.open_output_stream(f"{path}/{name}", compression=None)
                 record = warc_record(url, html.encode(), captured)
                 out.write(record)
                 rows.append((name, place, page, start, len(record)))
@@ -77,7 +77,7 @@ def record_hashes(index: DataFrame, folder: str) -> DataFrame:
         found = files.get_file_info(path).type == fs.FileType.File
         hashes = []
         if found:
-            with files.open_input_stream(path) as stream:
+            with files.open_input_stream(path, compression=None) as stream:
                 hashes = [hashlib.sha256(stream.read(size)).digest() for size in rows["size"].tolist()]
                 rest, more = hashlib.sha256(), 0
                 while chunk := stream.read(1 << 20):
