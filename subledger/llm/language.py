@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from subledger.llm.bytetext import by_slice, texts_of
+from subledger.llm.bytetext import by_slice
 from subledger.llm.common import fit_sample, whole_texts
 from subledger.llm.subword import softmax
 
