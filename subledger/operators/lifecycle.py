@@ -185,11 +185,11 @@ def mrr_bridge(facts: DataFrame, as_of) -> DataFrame:
 
 def month_states(facts: DataFrame) -> DataFrame:
     """One row per (user, month with facts): the state at the month's end
-    (``active``, ``mrr``), whether the month has a cancel, the month of the user's
+    (``active``, ``mrr``, ``plan_key``), whether the month has a cancel, the month of the user's
     next summary (``next_m``, null if none) and the previous summary's state."""
     m = _month_index(F.col("date_key"))
     s = facts.groupBy("user_key", m.alias("_m")).agg(
-        F.max(F.struct("date_key", "sub_key", "event_type", "mrr_amount")).alias("_last"),
+        F.max(F.struct("date_key", "sub_key", "event_type", "mrr_amount", "plan_key")).alias("_last"),
         F.max((F.col("event_type") == "cancel").cast("int")).alias("has_cancel"),
     )
     w = Window.partitionBy("user_key").orderBy("_m")
@@ -199,9 +199,11 @@ def month_states(facts: DataFrame) -> DataFrame:
         "_m",
         active.alias("active"),
         F.col("_last.mrr_amount").alias("mrr"),
+        F.col("_last.plan_key").alias("plan_key"),
         (F.col("has_cancel") == 1).alias("has_cancel"),
         F.lead("_m").over(w).alias("next_m"),
         F.lag(active).over(w).alias("prev_active"),
+        F.lag("_last.mrr_amount").over(w).alias("prev_mrr"),
     )
 
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subledger.functions import date_of_key, strict_date
+from subledger.functions import date_of_key, percent, strict_date
 from subledger.operators.common import null_safe_in
 from subledger.schemas import EVENT_TYPES, LENGTH_LIMITS, PLAN_IDS
 
@@ -225,3 +225,40 @@ def assert_constraints(report: DataFrame) -> None:
         detail = ", ".join(f"{r.table_name}.{r.constraint_name}={r.violations}" for r in bad)
         raise ConstraintViolation(f"warehouse constraints violated: {detail}")
 
+
+def landing_report(accounts: DataFrame, sub_events: DataFrame, known_users: DataFrame) -> DataFrame:
+    """Rows landed per UTC day and how many of them break each rule, zeros included.
+
+    The first row in file order of an id is no duplicate, and all others are, so a
+    day's duplicates are its rows less the ids that first landed on it.  Rows are
+    counted per id before any join or final grouping, which keeps a hot id small."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("ingested_at") / 86400).cast("int"))
+    accounts, sub_events = accounts.withColumn("landing_date", day), sub_events.withColumn("landing_date", day)
+
+    def report(rows: DataFrame, table: str, key: str, broken: dict[str, F.Column], *extra: DataFrame) -> DataFrame:
+        rules = ["duplicate_id", *broken, *(c for df in extra for c in df.columns if c != "landing_date")]
+        daily = rows.groupBy("landing_date").agg(
+            F.count(F.lit(1)).alias("rows_landed"), F.count(F.lit(1)).alias("duplicate_id"),
+            *[F.count_if(bad).alias(rule) for rule, bad in broken.items()],
+        )
+        first = rows.groupBy(key).agg(F.min(F.struct("src_file", "line_no", "landing_date")).alias("first"))
+        first = first.groupBy(F.col("first.landing_date").alias("landing_date")).agg((-F.count(F.lit(1))).alias("duplicate_id"))
+        for part in (first, *extra):
+            daily = daily.unionByName(part, allowMissingColumns=True)
+        daily = daily.groupBy("landing_date").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("rows_landed", *rules)])
+        return daily.unpivot(["landing_date", "rows_landed"], rules, "rule", "violations").select(
+            F.lit(table).alias("table_name"), "landing_date", "rule", "rows_landed", "violations",
+            percent("violations", "rows_landed").alias("violation_pct"),
+        )
+
+    known = accounts.select("user_id").unionByName(known_users.select("user_id")).where("user_id IS NOT NULL").distinct()
+    by_user = sub_events.groupBy("user_id", "landing_date").agg(F.count(F.lit(1)).alias("n"))
+    unknown = by_user.join(known, "user_id", "left_anti").groupBy("landing_date").agg(F.sum("n").alias("unknown_user"))
+    broken = {
+        "future_date": strict_date("event_date") > F.col("landing_date"),
+        "bad_plan": ~null_safe_in(F.col("plan_id"), PLAN_IDS),
+        "bad_event_type": ~null_safe_in(F.col("event_type"), EVENT_TYPES),
+    }
+    return report(accounts, "accounts", "user_id", {}).unionByName(
+        report(sub_events, "sub_events", "subscription_id", broken, unknown)
+    )

@@ -171,6 +171,13 @@ def check_required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.required_columns_report(spark, inputs)
 
 
+def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing day, how many delivered rows break each data-quality rule."""
+    return quality.landing_report(
+        *(tables.read_table(spark, tables_dir, name) for name in ("accounts", "sub_events", "account_dim"))
+    )
+
+
 def check_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Null counts of every source column of the three raw inputs."""
     from subledger.schemas import ACCOUNT_FIELDS, SUB_EVENT_FIELDS

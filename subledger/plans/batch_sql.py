@@ -204,3 +204,26 @@ UNION ALL SELECT 'null_subscription_id', count(*) FILTER (WHERE subscription_id
 UNION ALL SELECT 'orphan_user_ids', count(DISTINCT user_id) FROM cs
   WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM cu WHERE user_id IS NOT NULL)
 UNION ALL SELECT 'future_events', count(*) FILTER (WHERE event_date > DATE '2025-12-01') FROM cs"""
+
+DATA_QUALITY_REPORT = """
+WITH a AS (
+  SELECT CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) AS day,
+         row_number() OVER (PARTITION BY user_id ORDER BY src_file, line_no, ingested_at) AS rn FROM accounts),
+e AS (
+  SELECT *, CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) AS day,
+         row_number() OVER (PARTITION BY subscription_id ORDER BY src_file, line_no, ingested_at) AS rn
+  FROM sub_events),
+v AS (
+  SELECT 'accounts' AS table_name, day, 'duplicate_id' AS rule, rn > 1 AS bad FROM a
+  UNION ALL SELECT 'sub_events', day, 'duplicate_id', rn > 1 FROM e
+  UNION ALL SELECT 'sub_events', day, 'unknown_user', user_id IS NULL OR NOT EXISTS (
+    SELECT 1 FROM (SELECT user_id FROM accounts UNION SELECT user_id FROM account_dim) k WHERE k.user_id = e.user_id)
+    FROM e
+  UNION ALL SELECT 'sub_events', day, 'future_date', coalesce(
+    regexp_full_match(event_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(event_date AS DATE) > day, false) FROM e
+  UNION ALL SELECT 'sub_events', day, 'bad_plan', coalesce(plan_id NOT IN ('free', 'pro', 'enterprise'), true) FROM e
+  UNION ALL SELECT 'sub_events', day, 'bad_event_type',
+    coalesce(event_type NOT IN ('signup', 'upgrade', 'downgrade', 'cancel'), true) FROM e)
+SELECT table_name, day AS landing_date, rule, count(*) AS rows_landed, count(*) FILTER (WHERE bad) AS violations,
+       CAST(round(CAST(100 * count(*) FILTER (WHERE bad) AS DOUBLE) / count(*) + 1e-9, 2) AS DECIMAL(10,2)) AS violation_pct
+FROM v GROUP BY ALL"""

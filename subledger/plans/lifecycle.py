@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subledger.config import DEFAULT, RunConfig, run_folder
 from subledger.operators import lifecycle as lc
+from subledger.operators import month_end
+from subledger.plans.warehouse import warehouse_incremental_load
 from subledger.sources.tables import read_warehouse
 
 
@@ -65,3 +67,26 @@ def plan_transition_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Moves between plan states over all customer histories."""
     w = read_warehouse(spark, tables_dir)
     return lc.plan_transition_matrix(w.facts, w.plans)
+
+
+def plan_mrr_month_end(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT) -> DataFrame:
+    """Active customers and MRR per plan at every month's end: how the plan mix moves."""
+    w = read_warehouse(spark, tables_dir)
+    return month_end.plan_mix(w.facts, w.plans, config.snapshot_as_of)
+
+
+def net_revenue_retention(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT) -> DataFrame:
+    """What customers active at a month's start pay at its end, relative to their opening MRR."""
+    return month_end.net_revenue_retention(read_warehouse(spark, tables_dir).facts, config.snapshot_as_of)
+
+
+def free_to_paid_conversion(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT) -> DataFrame:
+    """Per signup month, customers who started free and moved to a paid plan, ever and within 90 days."""
+    w = read_warehouse(spark, tables_dir)
+    return month_end.free_to_paid_conversion(w.facts, w.plans, config.snapshot_as_of)
+
+
+def mrr_restatement(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT) -> DataFrame:
+    """How events that landed after a month was reported change its closing MRR."""
+    late = warehouse_incremental_load(spark, tables_dir, config)
+    return month_end.restatement(read_warehouse(spark, tables_dir).facts, late, config.snapshot_as_of)

@@ -26,7 +26,9 @@ st AS (
          (SELECT arg_max(x.event_type, (x.date_key, x.sub_key)) FROM f x
           WHERE x.user_key = u.user_key AND x.d <= m.month_end) AS last_type,
          (SELECT arg_max(x.mrr_amount, (x.date_key, x.sub_key)) FROM f x
-          WHERE x.user_key = u.user_key AND x.d <= m.month_end) AS last_mrr
+          WHERE x.user_key = u.user_key AND x.d <= m.month_end) AS last_mrr,
+         (SELECT arg_max(x.plan_key, (x.date_key, x.sub_key)) FROM f x
+          WHERE x.user_key = u.user_key AND x.d <= m.month_end) AS last_plan
   FROM (SELECT DISTINCT user_key FROM f) u CROSS JOIN months m)"""
 
 DEDUP_FACTS = _FACTS.replace("WHERE date_key <= 20250630", "") + """
@@ -141,3 +143,49 @@ SELECT days, at_risk, cancels,
   (SELECT product(1.0 - CAST(g2.cancels AS DOUBLE) / g2.at_risk) FROM g g2 WHERE g2.cancels > 0 AND g2.days <= g.days)
     AS survival
 FROM g WHERE cancels > 0 ORDER BY days"""
+
+PLAN_MRR_MONTH_END = _GRID + f""",
+g AS (
+  SELECT m.month_start, p.plan_name, count(st.user_key) AS n, coalesce(sum(st.last_mrr), 0) AS mrr
+  FROM months m CROSS JOIN plan_catalog p
+  LEFT JOIN st ON st.month_start = m.month_start AND st.last_plan = p.plan_key AND st.last_type <> 'cancel'
+  GROUP BY ALL)
+SELECT month_start, plan_name, n AS active_users, CAST(mrr AS DECIMAL(20,2)) AS mrr,
+       {pct("n", "(sum(n) OVER (PARTITION BY month_start))")} AS pct_of_users
+FROM g ORDER BY month_start, plan_name"""
+
+NET_REVENUE_RETENTION = _GRID + """,
+pair AS (
+  SELECT b.month_start, coalesce(a.last_mrr, 0) AS opening,
+         CASE WHEN b.last_type = 'cancel' THEN NULL ELSE b.last_mrr END AS closing
+  FROM st b JOIN st a ON a.user_key = b.user_key AND a.month_start = b.month_start - INTERVAL 1 MONTH
+  WHERE a.last_type <> 'cancel'),
+g AS (
+  SELECT m.month_start, coalesce(sum(opening), 0) AS o,
+         coalesce(sum(greatest(closing - opening, 0)) FILTER (WHERE closing IS NOT NULL), 0) AS e,
+         coalesce(sum(least(closing - opening, 0)) FILTER (WHERE closing IS NOT NULL), 0) AS c,
+         coalesce(-sum(opening) FILTER (WHERE closing IS NULL), 0) AS x
+  FROM months m LEFT JOIN pair USING (month_start) GROUP BY m.month_start)
+SELECT month_start, CAST(o AS DECIMAL(20,2)) AS opening_mrr, CAST(e AS DECIMAL(20,2)) AS expansion_mrr,
+       CAST(c AS DECIMAL(20,2)) AS contraction_mrr, CAST(x AS DECIMAL(20,2)) AS churned_mrr,
+       CAST(o + e + c + x AS DECIMAL(20,2)) AS retained_mrr,
+       CASE WHEN o > 0 THEN CAST(round(CAST(100 * (o + e + c + x) AS DOUBLE) / CAST(o AS DOUBLE) + 1e-9, 2) AS DECIMAL(20,2)) END AS nrr_pct
+FROM g ORDER BY month_start"""
+
+FREE_TO_PAID_CONVERSION = _FACTS + f""",
+s AS (
+  SELECT * FROM f WHERE event_type = 'signup'
+  QUALIFY row_number() OVER (PARTITION BY user_key ORDER BY date_key, sub_key) = 1),
+free AS (SELECT s.* FROM s JOIN plan_catalog p USING (plan_key) WHERE p.plan_id = 'free'),
+c AS (
+  SELECT free.user_key, date_trunc('month', free.d) AS cohort_month, free.d,
+         (SELECT min(x.d) FROM f x WHERE x.user_key = free.user_key AND x.mrr_amount > 0
+          AND (x.date_key > free.date_key OR (x.date_key = free.date_key AND x.sub_key > free.sub_key))) AS paid
+  FROM free),
+g AS (
+  SELECT CAST(cohort_month AS DATE) AS cohort_month, count(*) AS free_signups, count(paid) AS converted_users,
+         count(*) FILTER (WHERE paid <= d + 90) AS converted_90d
+  FROM c GROUP BY 1)
+SELECT *, CASE WHEN last_day(cohort_month) + 90 <= DATE '2025-06-30' THEN {pct("converted_90d", "free_signups")} END
+  AS conversion_90d_pct
+FROM g ORDER BY cohort_month"""

@@ -4,23 +4,27 @@ and incremental loads, clearing, counts and verification.
 A job reads the current warehouse from a snapshot store when it has one, and
 otherwise from the ``account_dim``, ``plan_catalog`` and ``sub_facts`` tables
 of ``tables_dir``.  Writes go to new folders and are published together after
-the constraint checks pass (see :mod:`subledger.store`).
+the constraint checks pass (see :mod:`subledger.store`).  Batch loads leave a report
+beside the tables, see :func:`load_report`.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subledger.config import DEFAULT, RunConfig, run_folder
+from subledger.functions import date_of_key
 from subledger.operators import cleaning, quality
 from subledger.operators import warehouse as wh
 from subledger.schemas import FACT_COLUMNS
-from subledger.sources import tables
-from subledger.store import SnapshotStore
+from subledger.sources import files, tables
+from subledger.store import TABLES, SnapshotStore
 
 log = logging.getLogger(__name__)
 
@@ -82,6 +86,43 @@ def _kept(store: SnapshotStore, st: State, config: RunConfig, *replaced: str) ->
     return {name: df for name, df in tables_.items() if name not in replaced}
 
 
+def _keep_report(store: SnapshotStore, before: dict | None, inputs: dict[str, DataFrame], batch: cleaning.CleanBatch,
+                 misses: DataFrame, read: dict[str, DataFrame]) -> None:
+    """Write down what a load read, found and left behind (see :func:`load_report`)."""
+    now = store.current()
+    published = now is not None and (before is None or now["seq"] > before["seq"])
+
+    def part(step: str, df: DataFrame, *names: str) -> DataFrame:
+        value = df.columns[-1]
+        return df.select(F.lit(step).alias("step"), F.concat_ws(".", *names).alias("item"), F.col(value).cast("decimal(20,2)").alias("value"))
+
+    def columns(step: str, one_row: DataFrame) -> DataFrame:
+        same = one_row.select(*[F.col(c).cast("decimal(20,2)").alias(c) for c in one_row.columns])
+        return part(step, same.unpivot([], same.columns, "item", "value"), "item")
+
+    parts = [
+        *(columns("rows_read", df.agg(F.count(F.lit(1)).alias(kind))) for kind, df in inputs.items()),
+        part("validate_users", quality.validate_users(inputs["users"]), "check_name", "column_name"),
+        part("validate_subscriptions", quality.validate_subscriptions(inputs["subscriptions"]), "check_name", "column_name"),
+        part("validate_batch", batch.report, "check_name"),
+        columns("resolve_keys", misses),
+        part("row_counts", wh.table_counts(*(read[t] for t in TABLES)), "table_name"),
+        columns("verify_warehouse", quality.verify_warehouse(read["dim_users"], read["fact_subscriptions"])),
+        columns("published", store.spark.range(1).select(F.lit(int(published)).alias("published"))),
+    ]
+    report = reduce(DataFrame.unionByName, parts)
+    report.coalesce(1).write.mode("errorifexists").parquet(f"{store.root}/load_report/load_id={uuid.uuid4().hex}")
+
+
+def load_report(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Reports of all batch loads into a warehouse: load_id, step, item, value.
+
+    Steps: rows_read per input, the three validation reports, events that
+    resolve_keys could not place, row_counts and verify_warehouse of the loaded
+    tables, and whether they were published (1) or refused (0)."""
+    return spark.read.parquet(f"{warehouse_dir.rstrip('/')}/load_report")
+
+
 def dim_dates(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT) -> DataFrame:
     """The date dimension: every day of the calendar, widened to reach all facts."""
     facts = tables.read_table(spark, tables_dir, "sub_facts")
@@ -135,8 +176,7 @@ def _load(spark: SparkSession, tables_dir: str, config: RunConfig, warehouse_dir
     st = _state(spark, tables_dir, store)
     accounts = tables.read_accounts(spark, tables_dir)
     sub_events = tables.read_sub_events(spark, tables_dir)
-    quality.validate_users(accounts)
-    quality.validate_subscriptions(sub_events)
+    before_load = store.current()
     extra = st.users.select("user_id") if incremental else None
     b = cleaning.transform_batch(accounts, sub_events, st.plans, config.batch_as_of, extra_user_ids=extra)
     dim = wh.upsert_users(b.users, st.users, config.load_ts)
@@ -144,8 +184,8 @@ def _load(spark: SparkSession, tables_dir: str, config: RunConfig, warehouse_dir
     if incremental:
         loaded = st.facts.select("subscription_id").where(F.col("subscription_id").isNotNull())
         events = events.join(loaded, "subscription_id", "left_anti")
-    resolved = wh.resolve_keys(events, dim, st.plans).events
-    new_rows = wh.new_fact_rows(resolved, st.facts)
+    resolved = wh.resolve_keys(events, dim, st.plans)
+    new_rows = wh.new_fact_rows(resolved.events, st.facts)
     new_path = store.stage("new_facts", new_rows)
     new_rows = spark.read.schema(new_rows.schema).parquet(new_path)
     before = store.folders("fact_subscriptions") or [store.stage("fact_subscriptions", st.facts.select(*FACT_COLUMNS))]
@@ -154,6 +194,8 @@ def _load(spark: SparkSession, tables_dir: str, config: RunConfig, warehouse_dir
     read = _publish(store, config, "incremental_load" if incremental else "load",
                     dim_users=dim, dim_plans=st.plans, dim_dates=wh.dim_dates(spark, start, end),
                     fact_subscriptions=[*before, new_path])
+    inputs = {"users": accounts, "subscriptions": sub_events, "usage": tables.read_usage(spark, tables_dir)}
+    _keep_report(store, before_load, inputs, b, resolved.misses, read)
     return store, new_rows, read
 
 
@@ -161,7 +203,6 @@ def warehouse_load(spark: SparkSession, tables_dir: str, config: RunConfig = DEF
                    warehouse_dir: str | None = None) -> DataFrame:
     """Whole batch load; returns the row counts of the published tables."""
     _, _, read = _load(spark, tables_dir, config, warehouse_dir, incremental=False)
-    quality.verify_warehouse(read["dim_users"], read["fact_subscriptions"])
     return wh.table_counts(read["dim_users"], read["dim_plans"], read["dim_dates"], read["fact_subscriptions"])
 
 
@@ -184,12 +225,18 @@ def warehouse_full_refresh(spark: SparkSession, tables_dir: str, config: RunConf
                            warehouse_dir: str | None = None) -> DataFrame:
     """Replace users and facts with the landed batch, keys restarting at 1."""
     store = _store(spark, warehouse_dir)
-    st = _state(spark, tables_dir, store)
-    plans = st.plans
+    plans = _state(spark, tables_dir, store).plans
     b = cleaning.transform_batch(
         tables.read_accounts(spark, tables_dir), tables.read_sub_events(spark, tables_dir), plans,
         config.batch_as_of,
     )
+    return _replace_all(store, b, plans, config, "full_refresh")[0]["fact_subscriptions"]
+
+
+def _replace_all(store: SnapshotStore, b: cleaning.CleanBatch, plans: DataFrame, config: RunConfig,
+                 note: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Publish the users and facts of a batch in place of all others; also the
+    counts of events without a user or plan."""
     from subledger.operators.keys import sequential_ids
     from subledger.schemas import DIM_USER_COLUMNS
 
@@ -197,19 +244,58 @@ def warehouse_full_refresh(spark: SparkSession, tables_dir: str, config: RunConf
     dim = sequential_ids(users, ["src_file", "line_no", "user_id"], "user_key", 0).withColumn(
         "updated_at", F.lit(None).cast("timestamp")
     ).select(*DIM_USER_COLUMNS)
-    dim_path = store.stage("staged_users", dim)
-    dim = spark.read.parquet(dim_path)
-    resolved = wh.resolve_keys(b.events, dim, plans).events
-    facts = sequential_ids(resolved, ["src_file", "line_no", "subscription_id"], "sub_key", 0).select(*FACT_COLUMNS)
+    dim_path = store.stage("dim_users", dim)
+    resolved = wh.resolve_keys(b.events, store.spark.read.parquet(dim_path), plans)
+    facts = sequential_ids(resolved.events, ["src_file", "line_no", "subscription_id"], "sub_key", 0).select(*FACT_COLUMNS)
     # The calendar stays too, and only grows if the new facts need it.
     start, end = config.calendar_start, config.calendar_end
     if store.current() is not None:
         start, end = store.read("dim_dates").agg(F.min("date"), F.max("date")).first()
     start, end = wh.calendar_bounds(facts, start, end)
     kept = {} if store.current() is not None else {"dim_plans": plans}
-    read = _publish(store, config, "full_refresh", dim_users=dim, dim_dates=wh.dim_dates(spark, start, end),
+    read = _publish(store, config, note, dim_users=[dim_path], dim_dates=wh.dim_dates(store.spark, start, end),
                     fact_subscriptions=facts, **kept)
-    return read["fact_subscriptions"]
+    return read, resolved.misses
+
+
+def load_export_files(spark: SparkSession, users_csv: str, events_json: str, usage_json: str, plans: DataFrame,
+                      config: RunConfig = DEFAULT, warehouse_dir: str | None = None) -> DataFrame:
+    """Load a new warehouse from export files: users as CSV with a header,
+    subscription and usage events as JSON arrays.
+
+    Creates the warehouse with its plans and calendar, cleans and numbers the rows as
+    a full refresh does, and publishes users and facts together or, if they break a
+    constraint, neither.  Rejected rows go to ``quarantine`` with a reason and the
+    load's figures to ``load_report`` under ``warehouse_dir``.  Returns the loaded
+    facts with the attributes of their users."""
+    store = _store(spark, warehouse_dir)
+    if store.current() is not None:
+        raise ValueError(f"{store.root} already holds a warehouse")
+    plans = wh.dim_plans(plans)
+    _create(store, plans, config)
+
+    def parsed(name: str, rows: DataFrame) -> DataFrame:
+        """The files are parsed once; all checks read the rows as parquet."""
+        return spark.read.schema(rows.schema).parquet(store.stage(f"landed_{name}", rows))
+
+    accounts = tables.with_row_tag(parsed("users", files.read_accounts_csv(spark, users_csv)))
+    events = tables.with_row_tag(parsed("subscriptions", files.read_sub_events_json(spark, events_json, multi_line=True)))
+    usage = parsed("usage", files.read_usage_json(spark, usage_json, multi_line=True))
+    b = cleaning.transform_batch(accounts, events, plans, config.batch_as_of)
+
+    bad_users = cleaning.user_outcomes(accounts).where("outcome != 'loaded'").withColumnRenamed("outcome", "reason")
+    bad_events = cleaning.event_rejections(events, b.users).where("reason IS NOT NULL")
+    for kind, rows in (("users", bad_users), ("subscriptions", bad_events)):
+        rows.drop("_rid").write.mode("errorifexists").parquet(f"{store.root}/quarantine/{kind}")
+
+    created = store.current()
+    read, misses = _replace_all(store, b, plans, config, "load_export_files")
+    _keep_report(store, created, {"users": accounts, "subscriptions": events, "usage": usage}, b, misses, read)
+    facts = read["fact_subscriptions"].join(read["dim_users"], "user_key").join(read["dim_plans"], "plan_key")
+    return facts.select(
+        "sub_key", "subscription_id", "user_id", "email", "signup_date", "company_size", "industry", "plan_id",
+        "event_type", date_of_key("date_key").alias("event_date"), "mrr_amount",
+    )
 
 
 def create_warehouse(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT,
@@ -217,14 +303,18 @@ def create_warehouse(spark: SparkSession, tables_dir: str, config: RunConfig = D
     """Create an empty warehouse: plans from the plan catalogue, the calendar,
     and empty user and fact tables, published as the first snapshot; returns
     the table counts."""
+    plans = wh.dim_plans(tables.read_table(spark, tables_dir, "plan_catalog"))
+    read = _create(_store(spark, warehouse_dir), plans, config)
+    return wh.table_counts(read["dim_users"], read["dim_plans"], read["dim_dates"], read["fact_subscriptions"])
+
+
+def _create(store: SnapshotStore, plans: DataFrame, config: RunConfig) -> dict[str, DataFrame]:
     from subledger.schemas import DIM_USERS, FACTS
 
-    store = _store(spark, warehouse_dir)
-    plans = wh.dim_plans(tables.read_table(spark, tables_dir, "plan_catalog"))
-    read = _publish(store, config, "create", dim_users=spark.createDataFrame([], DIM_USERS), dim_plans=plans,
+    spark = store.spark
+    return _publish(store, config, "create", dim_users=spark.createDataFrame([], DIM_USERS), dim_plans=plans,
                     dim_dates=wh.dim_dates(spark, config.calendar_start, config.calendar_end),
                     fact_subscriptions=spark.createDataFrame([], FACTS))
-    return wh.table_counts(read["dim_users"], read["dim_plans"], read["dim_dates"], read["fact_subscriptions"])
 
 
 def clear_warehouse(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT,

@@ -22,6 +22,7 @@ CASES = [
     ("quarantine_bad_rows", batch.quarantine_bad_rows, batch_sql.QUARANTINE_BAD_ROWS, False),
     ("load_reconciliation", batch.load_reconciliation, batch_sql.LOAD_RECONCILIATION, False),
     ("late_arrival_report", batch.late_arrival_report, batch_sql.LATE_ARRIVAL_REPORT, True),
+    ("data_quality_report", batch.data_quality_report, batch_sql.DATA_QUALITY_REPORT, False),
     ("check_nulls", batch.check_nulls, batch_sql.CHECK_NULLS, False),
     ("check_date_range", batch.check_date_range, batch_sql.CHECK_DATE_RANGE, False),
     ("check_duplicates", batch.check_duplicates, batch_sql.CHECK_DUPLICATES, False),

@@ -15,6 +15,9 @@ CASES = [
     ("reactivations", lifecycle.reactivations, lifecycle_sql.REACTIVATIONS, True),
     ("plan_transition_matrix", lifecycle.plan_transition_matrix, lifecycle_sql.PLAN_TRANSITION_MATRIX, False),
     ("tenure_survival_curve", lifecycle.tenure_survival_curve, lifecycle_sql.TENURE_SURVIVAL_CURVE, True),
+    ("plan_mrr_month_end", lifecycle.plan_mrr_month_end, lifecycle_sql.PLAN_MRR_MONTH_END, True),
+    ("net_revenue_retention", lifecycle.net_revenue_retention, lifecycle_sql.NET_REVENUE_RETENTION, True),
+    ("free_to_paid_conversion", lifecycle.free_to_paid_conversion, lifecycle_sql.FREE_TO_PAID_CONVERSION, True),
     ("dedup_facts", lifecycle.dedup_facts, lifecycle_sql.DEDUP_FACTS, False),
 ]
 
