@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from subledger.config import DEFAULT, RunConfig, run_folder
 from subledger.operators import lifecycle as lc
 from subledger.operators import month_end
-from subledger.plans.warehouse import warehouse_incremental_load
+from subledger.plans.warehouse import facts_to_append
 from subledger.sources.tables import read_warehouse
 
 
@@ -88,5 +88,5 @@ def free_to_paid_conversion(spark: SparkSession, tables_dir: str, config: RunCon
 
 def mrr_restatement(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT) -> DataFrame:
     """How events that landed after a month was reported change its closing MRR."""
-    late = warehouse_incremental_load(spark, tables_dir, config)
+    late = facts_to_append(spark, tables_dir, config)
     return month_end.restatement(read_warehouse(spark, tables_dir).facts, late, config.snapshot_as_of)

@@ -169,6 +169,26 @@ def resolve_keys(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAU
     return r.events.select("subscription_id", "user_key", "plan_key", "date_key", "event_type", "mrr_amount")
 
 
+def _resolve_batch(accounts: DataFrame, sub_events: DataFrame, st: State, config: RunConfig,
+                   incremental: bool) -> tuple[cleaning.CleanBatch, DataFrame, wh.Resolved]:
+    """The cleaned batch, the user dimension with it, and its events with their keys."""
+    extra = st.users.select("user_id") if incremental else None
+    b = cleaning.transform_batch(accounts, sub_events, st.plans, config.batch_as_of, extra_user_ids=extra)
+    dim = wh.upsert_users(b.users, st.users, config.load_ts)
+    events = b.events
+    if incremental:
+        loaded = st.facts.select("subscription_id").where(F.col("subscription_id").isNotNull())
+        events = events.join(loaded, "subscription_id", "left_anti")
+    return b, dim, wh.resolve_keys(events, dim, st.plans)
+
+
+def facts_to_append(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT) -> DataFrame:
+    """The facts that an incremental load of the batch would append; writes nothing."""
+    st = _state(spark, tables_dir, None)
+    batch = tables.read_accounts(spark, tables_dir), tables.read_sub_events(spark, tables_dir)
+    return wh.new_fact_rows(_resolve_batch(*batch, st, config, incremental=True)[2].events, st.facts)
+
+
 def _load(spark: SparkSession, tables_dir: str, config: RunConfig, warehouse_dir: str | None,
           incremental: bool) -> tuple[SnapshotStore, DataFrame, dict[str, DataFrame]]:
     """Clean the landed batch, upsert users, append facts and publish both."""
@@ -177,14 +197,7 @@ def _load(spark: SparkSession, tables_dir: str, config: RunConfig, warehouse_dir
     accounts = tables.read_accounts(spark, tables_dir)
     sub_events = tables.read_sub_events(spark, tables_dir)
     before_load = store.current()
-    extra = st.users.select("user_id") if incremental else None
-    b = cleaning.transform_batch(accounts, sub_events, st.plans, config.batch_as_of, extra_user_ids=extra)
-    dim = wh.upsert_users(b.users, st.users, config.load_ts)
-    events = b.events
-    if incremental:
-        loaded = st.facts.select("subscription_id").where(F.col("subscription_id").isNotNull())
-        events = events.join(loaded, "subscription_id", "left_anti")
-    resolved = wh.resolve_keys(events, dim, st.plans)
+    b, dim, resolved = _resolve_batch(accounts, sub_events, st, config, incremental)
     new_rows = wh.new_fact_rows(resolved.events, st.facts)
     new_path = store.stage("new_facts", new_rows)
     new_rows = spark.read.schema(new_rows.schema).parquet(new_path)
