@@ -207,7 +207,9 @@ def _load(spark: SparkSession, tables_dir: str, config: RunConfig, warehouse_dir
     read = _publish(store, config, "incremental_load" if incremental else "load",
                     dim_users=dim, dim_plans=st.plans, dim_dates=wh.dim_dates(spark, start, end),
                     fact_subscriptions=[*before, new_path])
-    inputs = {"users": accounts, "subscriptions": sub_events, "usage": tables.read_usage(spark, tables_dir)}
+    inputs = {"users": accounts, "subscriptions": sub_events}
+    if not incremental:  # an incremental load concerns users and subscriptions alone
+        inputs["usage"] = tables.read_usage(spark, tables_dir)
     _keep_report(store, before_load, inputs, b, resolved.misses, read)
     return store, new_rows, read
 
