@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subledger.llm import exact, language, mixing, near, neighbours, packing, quality, token_store, toxicity
+from subledger.llm import exact, language, main_text, mixing, near, neighbours, packing, quality, token_store, toxicity
 from subledger.llm.common import held_out
 from subledger.llm.tokens import read_spec
 from subledger.sources.tables import read_table
@@ -107,3 +107,9 @@ def mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     mix = mixing.fit(docs, mixing.train(docs), TARGET_SHARES)
     return mixing.mixed(docs, mix).select("doc.doc_id", "domain", "tokens", "rate", "copies")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, tables_dir, "pages")
+    return main_text.extract(pages, main_text.train(pages))
