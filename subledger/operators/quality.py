@@ -3,6 +3,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -164,54 +166,53 @@ def _one_row_pair(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.select(*[F.col(c) for c in a.columns], *[b.select(c).scalar().alias(c) for c in b.columns])
 
 
-def constraint_violations(users: DataFrame, plans: DataFrame, facts: DataFrame, calendar_start, calendar_end) -> DataFrame:
-    """Key, foreign-key, date and length constraints of the warehouse tables."""
+def constraint_violations(users: DataFrame, plans: DataFrame, facts: DataFrame, calendar_start, calendar_end,
+                          after: int | None = None) -> DataFrame:
+    """Key, foreign-key, date and length constraints of the warehouse tables.
+
+    ``facts`` may hold the rows of an append alone.  ``after`` is then the largest
+    ``sub_key`` before it: a new key up to it may be taken and counts as a violation."""
 
-    def pk(df: DataFrame, key: str) -> DataFrame:
+    def repeated(df: DataFrame, key: str, name: str, nulls: bool, taken: int | None = None) -> DataFrame:
+        """Rows whose key occurs more than once (or, with ``nulls``, is missing)."""
         groups = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-        bad = F.when(F.col(key).isNull() | (F.col("n") > 1), F.col("n")).otherwise(0)
-        return groups.agg(F.coalesce(F.sum(bad), F.lit(0)).alias("violations"))
-
-    def unique(df: DataFrame, key: str) -> DataFrame:
-        groups = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-        return groups.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("violations"))
-
-    def lengths(df: DataFrame, table: str) -> list[tuple[str, DataFrame]]:
-        limits = LENGTH_LIMITS[table]
-        one = df.agg(*[F.count_if(F.char_length(c) > n).alias(c) for c, n in limits.items()])
-        return [(f"len_{c}", one.select(F.col(c).alias("violations"))) for c in limits]
-
-    def fk(df: DataFrame, key: str, dim: DataFrame) -> DataFrame:
-        return (
-            df.where(F.col(key).isNotNull())
-            .join(dim.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_anti")
-            .agg(F.count(F.lit(1)).alias("violations"))
-        )
+        bad = (F.col(key).isNotNull() & (F.col("n") > 1)) | (F.col(key).isNull() & F.lit(nulls))
+        if taken is not None:
+            bad |= F.coalesce(F.col(key) <= taken, F.lit(False))
+        return groups.agg(F.sum(F.when(bad, F.col("n")).otherwise(0)).alias(name))
+
+    def too_long(table: str) -> list[F.Column]:
+        return [F.count_if(F.char_length(c) > n).alias(f"len_{c}") for c, n in LENGTH_LIMITS[table].items()]
+
+    def known(df: DataFrame, key: str) -> DataFrame:
+        return df.select(key).where(F.col(key).isNotNull()).distinct().withColumn(f"_{key}", F.lit(True))
 
     lo, hi = int(calendar_start.strftime("%Y%m%d")), int(calendar_end.strftime("%Y%m%d"))
     dk = F.col("date_key")
-    bad_date = facts.where(dk.isNotNull() & ((dk < lo) | (dk > hi) | date_of_key(dk).isNull())).agg(
-        F.count(F.lit(1)).alias("violations")
-    )
-    parts = (
-        [("dim_users", "pk_user_key", pk(users, "user_key")), ("dim_users", "unique_user_id", unique(users, "user_id"))]
-        + [("dim_users", n, d) for n, d in lengths(users, "dim_users")]
-        + [("dim_plans", "pk_plan_key", pk(plans, "plan_key")), ("dim_plans", "unique_plan_id", unique(plans, "plan_id"))]
-        + [("dim_plans", n, d) for n, d in lengths(plans, "dim_plans")]
-        + [
-            ("fact_subscriptions", "pk_sub_key", pk(facts, "sub_key")),
-            ("fact_subscriptions", "fk_user_key", fk(facts, "user_key", users)),
-            ("fact_subscriptions", "fk_plan_key", fk(facts, "plan_key", plans)),
-            ("fact_subscriptions", "fk_date_key", bad_date),
-        ]
-        + [("fact_subscriptions", n, d) for n, d in lengths(facts, "fact_subscriptions")]
+    placed = facts.join(known(users, "user_key"), "user_key", "left").join(known(plans, "plan_key"), "plan_key", "left")
+    references = placed.agg(
+        F.count_if(F.col("user_key").isNotNull() & F.col("_user_key").isNull()).alias("fk_user_key"),
+        F.count_if(F.col("plan_key").isNotNull() & F.col("_plan_key").isNull()).alias("fk_plan_key"),
+        F.count_if(dk.isNotNull() & ((dk < lo) | (dk > hi) | date_of_key(dk).isNull())).alias("fk_date_key"),
+        *too_long("fact_subscriptions"),
     )
-    out = None
-    for table, name, d in parts:
-        row = d.select(F.lit(table).alias("table_name"), F.lit(name).alias("constraint_name"),
-                       F.col("violations").cast("bigint").alias("violations"))
-        out = row if out is None else out.unionByName(row)
-    return out
+    parts = [
+        ("dim_users", repeated(users, "user_key", "pk_user_key", nulls=True)),
+        ("dim_users", repeated(users, "user_id", "unique_user_id", nulls=False)),
+        ("dim_users", users.agg(*too_long("dim_users"))),
+        ("dim_plans", repeated(plans, "plan_key", "pk_plan_key", nulls=True)),
+        ("dim_plans", repeated(plans, "plan_id", "unique_plan_id", nulls=False)),
+        ("dim_plans", plans.agg(*too_long("dim_plans"))),
+        ("fact_subscriptions", repeated(facts, "sub_key", "pk_sub_key", nulls=True, taken=after)),
+        ("fact_subscriptions", references),
+    ]
+    rows = [
+        one.select(*[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in one.columns])
+        .unpivot([], one.columns, "constraint_name", "violations")
+        .select(F.lit(table).alias("table_name"), "constraint_name", "violations")
+        for table, one in parts
+    ]
+    return reduce(DataFrame.unionByName, rows)
 
 
 class ConstraintViolation(RuntimeError):

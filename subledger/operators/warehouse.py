@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from subledger.functions import date_key
 from subledger.operators.keys import max_key, sequential_ids
-from subledger.schemas import DIM_USER_COLUMNS, FACT_COLUMNS
+from subledger.schemas import DIM_USER_COLUMNS, FACT_COLUMNS, LENGTH_LIMITS
 
 # The plan dimension: key, id, name and monthly price of each plan.
 PLANS = [
@@ -77,14 +77,22 @@ def _instant(ts: datetime) -> F.Column:
     return F.timestamp_seconds(F.lit(calendar.timegm(ts.timetuple())))
 
 
-def upsert_users(users: DataFrame, dim: DataFrame, load_ts: datetime, keys: DataFrame | None = None) -> DataFrame:
+def too_long() -> F.Column:
+    """Why the dimension has no room for a user: ``long_<column>`` for the first value
+    over its limit, null if all fit."""
+    limits = LENGTH_LIMITS["dim_users"].items()
+    return F.coalesce(*[F.when(F.char_length(c) > n, F.lit(f"long_{c}")) for c, n in limits])
+
+
+def upsert_users(users: DataFrame, dim: DataFrame, load_ts: datetime) -> DataFrame:
     """The user dimension after merging the batch: matched users keep key and
     signup date and take email, size and industry from the batch (nulls
     included) with ``updated_at`` = load time; new users are added; nothing is
-    deleted."""
+    deleted.  A user with a value that is too long is left out whole, which leaves a
+    gap in the new keys."""
     batch = users.where(F.col("user_id").isNotNull())
-    keys = keys if keys is not None else assign_surrogate_keys(batch, dim)
-    b = batch.join(keys.select("user_id", "user_key"), "user_id").select(
+    keys = assign_surrogate_keys(batch, dim)
+    b = batch.where(too_long().isNull()).join(keys.select("user_id", "user_key"), "user_id").select(
         "user_id",
         F.col("user_key").alias("b_key"),
         F.col("email").alias("b_email"),
@@ -135,17 +143,10 @@ def resolve_keys(events: DataFrame, dim: DataFrame, plans: DataFrame) -> Resolve
     return Resolved(events=kept, misses=misses)
 
 
-def new_fact_rows(resolved: DataFrame, facts: DataFrame) -> DataFrame:
-    """Resolved events as fact rows numbered after the largest existing sub_key,
-    in file order of each event's landed row."""
-    numbered = sequential_ids(
-        resolved, ["src_file", "line_no", "subscription_id"], "sub_key", max_key(facts, "sub_key")
-    )
-    return numbered.select(*FACT_COLUMNS)
-
-
-def append_facts(resolved: DataFrame, facts: DataFrame) -> DataFrame:
-    return facts.select(*FACT_COLUMNS).unionByName(new_fact_rows(resolved, facts))
+def new_fact_rows(resolved: DataFrame, after: F.Column | int) -> DataFrame:
+    """Resolved events as fact rows with the keys that follow ``after``, in file order
+    of each event's landed row."""
+    return sequential_ids(resolved, ["src_file", "line_no", "subscription_id"], "sub_key", after).select(*FACT_COLUMNS)
 
 
 def table_counts(users: DataFrame, plans: DataFrame, dates: DataFrame, facts: DataFrame) -> DataFrame:

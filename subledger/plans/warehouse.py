@@ -1,18 +1,18 @@
 """Warehouse load jobs: dimensions, upsert, key resolution, fact append, full
 and incremental loads, clearing, counts and verification.
 
-A job reads the current warehouse from a snapshot store when it has one, and
-otherwise from the ``account_dim``, ``plan_catalog`` and ``sub_facts`` tables
-of ``tables_dir``.  Writes go to new folders and are published together after
-the constraint checks pass (see :mod:`subledger.store`).  Batch loads leave a report
-beside the tables, see :func:`load_report`.
+A job works on the warehouse in a snapshot store.  An empty store starts from the
+``account_dim``, ``plan_catalog`` and ``sub_facts`` tables of ``tables_dir``, which
+its first snapshot names where they lie.  Writes go to new folders and are published
+together after the constraint checks pass (see :mod:`subledger.store`); an append
+checks its own rows only.  Batch loads leave a report beside the tables, see
+:func:`load_report`, and the rows they reject in ``quarantine``.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,74 +20,98 @@ from pyspark.sql import functions as F
 
 from subledger.config import DEFAULT, RunConfig, run_folder
 from subledger.functions import date_of_key
-from subledger.operators import cleaning, quality
+from subledger.operators import cleaning, lifecycle, quality
 from subledger.operators import warehouse as wh
-from subledger.schemas import FACT_COLUMNS
+from subledger.operators.keys import sequential_ids
+from subledger.schemas import ACCOUNTS, DIM_USER_COLUMNS, DIM_USERS, FACT_COLUMNS, FACTS, SUB_EVENTS, USAGE_LOG
 from subledger.sources import files, tables
 from subledger.store import TABLES, SnapshotStore
 
 log = logging.getLogger(__name__)
 
 
-@dataclass
-class State:
-    users: DataFrame
-    plans: DataFrame
-    facts: DataFrame
-
-
-def _state(spark: SparkSession, tables_dir: str, store: SnapshotStore | None) -> State:
-    if store is not None and store.current() is not None:
-        return State(store.read("dim_users"), store.read("dim_plans"), store.read("fact_subscriptions"))
-    w = tables.read_warehouse(spark, tables_dir)
-    return State(w.users, wh.dim_plans(w.plans), w.facts)
-
-
 def _store(spark: SparkSession, warehouse_dir: str | None) -> SnapshotStore:
     return SnapshotStore(spark, warehouse_dir or run_folder(spark, "warehouse"))
 
 
-def _publish(store: SnapshotStore, config: RunConfig, note: str, **new: DataFrame | list[str]) -> dict[str, DataFrame]:
+def open_warehouse(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT,
+                   warehouse_dir: str | None = None) -> SnapshotStore:
+    """The warehouse of a store, started from the tables of ``tables_dir`` if it has none.
+
+    Those tables are not copied, so they must stay as long as the warehouse uses them."""
+    store = _store(spark, warehouse_dir)
+    if store.current() is None:
+        w = tables.read_warehouse(spark, tables_dir)
+        start, end = wh.calendar_bounds(w.facts, config.calendar_start, config.calendar_end)
+        store.publish(
+            {
+                "dim_users": tables.table_path(tables_dir, "account_dim"),
+                "dim_plans": store.stage("dim_plans", wh.dim_plans(w.plans)),
+                "dim_dates": store.stage("dim_dates", wh.dim_dates(spark, start, end)),
+                "fact_subscriptions": tables.table_path(tables_dir, "sub_facts"),
+            },
+            "start", {"fact_subscriptions": w.facts.agg(F.max("sub_key")).first()[0] or 0},
+        )
+    return store
+
+
+def _publish(store: SnapshotStore, note: str, added_facts: DataFrame | None = None,
+             **new: DataFrame | str | list[str]) -> dict[str, DataFrame]:
     """Stage the new tables (or take the folders that make one up) and check the
     constraints of what would be published.
 
-    Only a clean snapshot is published; otherwise the current snapshot stays
-    as it was, the violations are logged, and the staged tables are returned so
-    that the caller can inspect or repair them."""
+    Facts are checked if they are replaced, or else those in ``added_facts``: users
+    never lose their key, so older facts stay valid.  Only a clean snapshot is
+    published; otherwise the current snapshot stays as it was, the violations are
+    logged, and the staged tables are returned so that the caller can inspect or
+    repair them."""
     spark = store.spark
-    staged = {name: df if isinstance(df, list) else store.stage(name, df) for name, df in new.items()}
+    staged = {name: store.stage(name, df) if isinstance(df, DataFrame) else df for name, df in new.items()}
     cur = store.current()
-    paths = dict(cur["tables"]) if cur else {}
-    paths.update(staged)
+    paths = {**(cur["tables"] if cur else {}), **staged}
     read = {name: spark.read.parquet(*([path] if isinstance(path, str) else path)) for name, path in paths.items()}
     lo, hi = read["dim_dates"].agg(F.min("date"), F.max("date")).first()
-    report = quality.constraint_violations(read["dim_users"], read["dim_plans"], read["fact_subscriptions"], lo, hi)
+    top = None
+    if added_facts is not None or "fact_subscriptions" not in staged:
+        top = cur["top_keys"].get("fact_subscriptions")
+        facts = added_facts if added_facts is not None else spark.createDataFrame([], FACTS)
+    else:
+        facts = read["fact_subscriptions"]
+    report = quality.constraint_violations(read["dim_users"], read["dim_plans"], facts, lo, hi, after=top)
     try:
         quality.assert_constraints(report)
     except quality.ConstraintViolation as exc:
         log.warning("%s not published: %s", note, exc)
         return read
-    store.publish(staged, note)
+    store.publish(staged, note, {"fact_subscriptions": facts.agg(F.max("sub_key")).first()[0] or top or 0})
     return read
 
 
-def _kept(store: SnapshotStore, st: State, config: RunConfig, *replaced: str) -> dict[str, DataFrame]:
-    """Tables that a write leaves as they are: none need staging if the store has
-    them, and a new store gets them from ``st``, with a calendar for its facts."""
-    if store.current() is not None:
-        return {}
-    start, end = wh.calendar_bounds(st.facts, config.calendar_start, config.calendar_end)
-    tables_ = {
-        "dim_users": st.users,
-        "dim_plans": st.plans,
-        "dim_dates": wh.dim_dates(store.spark, start, end),
-        "fact_subscriptions": st.facts.select(*FACT_COLUMNS),
-    }
-    return {name: df for name, df in tables_.items() if name not in replaced}
+def _quarantine(store: SnapshotStore, load_id: str, accounts: DataFrame, merged: DataFrame | None = None,
+                events: DataFrame | None = None, known_users: DataFrame | None = None) -> None:
+    """Write down the rows that a load rejects, with the first reason that does.
+
+    ``merged``: the cleaned users, if those that are too long for the dimension are
+    rejected.  ``events`` are checked against the ids of ``known_users``."""
+    rejected = cleaning.user_outcomes(accounts).where("outcome != 'loaded'").withColumnRenamed("outcome", "reason").drop("_rid")
+    if merged is not None:
+        long = merged.where(F.col("user_id").isNotNull()).withColumn("reason", wh.too_long()).where("reason IS NOT NULL")
+        long = long.withColumn("signup_date", F.col("signup_date").cast("string"))
+        rejected = rejected.unionByName(long.select(*rejected.columns))
+    rejected.write.mode("errorifexists").parquet(f"{store.root}/quarantine/users/load_id={load_id}")
+    if events is not None:
+        rejected = cleaning.event_rejections(events, known_users).where("reason IS NOT NULL").drop("_rid")
+        rejected.write.mode("errorifexists").parquet(f"{store.root}/quarantine/subscriptions/load_id={load_id}")
+
 
+def quarantine(spark: SparkSession, warehouse_dir: str, kind: str) -> DataFrame:
+    """Rows of ``kind`` (users or subscriptions) that loads rejected: load_id, the row as
+    it landed (a user too long for the dimension: as cleaned), and the reason."""
+    return spark.read.parquet(f"{warehouse_dir.rstrip('/')}/quarantine/{kind}")
 
-def _keep_report(store: SnapshotStore, before: dict | None, inputs: dict[str, DataFrame], batch: cleaning.CleanBatch,
-                 misses: DataFrame, read: dict[str, DataFrame]) -> None:
+
+def _keep_report(store: SnapshotStore, load_id: str, before: dict | None, inputs: dict[str, DataFrame],
+                 batch: cleaning.CleanBatch, misses: DataFrame, read: dict[str, DataFrame]) -> None:
     """Write down what a load read, found and left behind (see :func:`load_report`)."""
     now = store.current()
     published = now is not None and (before is None or now["seq"] > before["seq"])
@@ -111,7 +135,7 @@ def _keep_report(store: SnapshotStore, before: dict | None, inputs: dict[str, Da
         columns("published", store.spark.range(1).select(F.lit(int(published)).alias("published"))),
     ]
     report = reduce(DataFrame.unionByName, parts)
-    report.coalesce(1).write.mode("errorifexists").parquet(f"{store.root}/load_report/load_id={uuid.uuid4().hex}")
+    report.coalesce(1).write.mode("errorifexists").parquet(f"{store.root}/load_report/load_id={load_id}")
 
 
 def load_report(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -149,128 +173,144 @@ def account_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_users(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT,
                  warehouse_dir: str | None = None) -> DataFrame:
     """Merge the batch's users into the dimension and publish it as a new snapshot."""
-    store = _store(spark, warehouse_dir)
-    st = _state(spark, tables_dir, store)
-    users = cleaning.clean_users(tables.read_accounts(spark, tables_dir))
-    merged = wh.upsert_users(users, st.users, config.load_ts)
-    read = _publish(store, config, "upsert_users", dim_users=merged, **_kept(store, st, config, "dim_users"))
-    return read["dim_users"]
+    store = open_warehouse(spark, tables_dir, config, warehouse_dir)
+    accounts = tables.read_accounts(spark, tables_dir)
+    users = cleaning.clean_users(accounts)
+    _quarantine(store, uuid.uuid4().hex, accounts, merged=users)
+    return _publish(store, "upsert_users", dim_users=wh.upsert_users(users, store.read("dim_users"), config.load_ts))["dim_users"]
+
+
+def _clean_batch(inputs: dict[str, DataFrame], w: tables.Warehouse, config: RunConfig, incremental: bool) -> cleaning.CleanBatch:
+    """The cleaned batch; an incremental load keeps events of users loaded earlier, and
+    drops events that are loaded already."""
+    known = w.users if incremental else None
+    b = cleaning.transform_batch(inputs["users"], inputs["subscriptions"], w.plans, config.batch_as_of, extra_user_ids=known)
+    if incremental:
+        loaded = w.facts.select("subscription_id").where(F.col("subscription_id").isNotNull())
+        b.events = b.events.join(loaded, "subscription_id", "left_anti")
+    return b
 
 
 def resolve_keys(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT) -> DataFrame:
-    """Batch events with user and plan surrogate keys; misses dropped."""
+    """Batch events with user and plan surrogate keys; misses are counted, logged and
+    dropped."""
     w = tables.read_warehouse(spark, tables_dir)
-    b = cleaning.transform_batch(
-        tables.read_accounts(spark, tables_dir), tables.read_sub_events(spark, tables_dir), w.plans,
-        config.batch_as_of,
-    )
-    dim = wh.upsert_users(b.users, w.users, config.load_ts)
-    r = wh.resolve_keys(b.events, dim, w.plans)
-    return r.events.select("subscription_id", "user_key", "plan_key", "date_key", "event_type", "mrr_amount")
-
-
-def _resolve_batch(accounts: DataFrame, sub_events: DataFrame, st: State, config: RunConfig,
-                   incremental: bool) -> tuple[cleaning.CleanBatch, DataFrame, wh.Resolved]:
-    """The cleaned batch, the user dimension with it, and its events with their keys."""
-    extra = st.users.select("user_id") if incremental else None
-    b = cleaning.transform_batch(accounts, sub_events, st.plans, config.batch_as_of, extra_user_ids=extra)
-    dim = wh.upsert_users(b.users, st.users, config.load_ts)
-    events = b.events
-    if incremental:
-        loaded = st.facts.select("subscription_id").where(F.col("subscription_id").isNotNull())
-        events = events.join(loaded, "subscription_id", "left_anti")
-    return b, dim, wh.resolve_keys(events, dim, st.plans)
+    b = _clean_batch(_landed(spark, tables_dir), w, config, incremental=False)
+    found = wh.resolve_keys(b.events, wh.upsert_users(b.users, w.users, config.load_ts), w.plans)
+    log.info("events without a match: %s", found.misses.first().asDict())
+    return found.events.select("subscription_id", "user_key", "plan_key", "date_key", "event_type", "mrr_amount")
 
 
 def facts_to_append(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT) -> DataFrame:
     """The facts that an incremental load of the batch would append; writes nothing."""
-    st = _state(spark, tables_dir, None)
-    batch = tables.read_accounts(spark, tables_dir), tables.read_sub_events(spark, tables_dir)
-    return wh.new_fact_rows(_resolve_batch(*batch, st, config, incremental=True)[2].events, st.facts)
+    w = tables.read_warehouse(spark, tables_dir)
+    b = _clean_batch(_landed(spark, tables_dir), w, config, incremental=True)
+    found = wh.resolve_keys(b.events, wh.upsert_users(b.users, w.users, config.load_ts), w.plans)
+    return wh.new_fact_rows(found.events, wh.max_key(w.facts, "sub_key"))
+
+
+def _load(store: SnapshotStore, inputs: dict[str, DataFrame], config: RunConfig, incremental: bool) -> DataFrame:
+    """Clean landed rows (``users``, ``subscriptions`` and perhaps ``usage``), upsert
+    users, append facts and publish both; returns the new facts.
+
+    The warehouse keeps the names of the files it holds.  An incremental load takes
+    only rows of other files, and without any it changes nothing."""
+    spark, before, load_id = store.spark, store.current(), uuid.uuid4().hex
+    names = [df.select(F.lit(kind).alias("kind"), "src_file").distinct() for kind, df in inputs.items()]
+    found = reduce(DataFrame.unionByName, names)
+    known = store.folders("loaded_files")
+    if known:
+        found = found.join(store.read("loaded_files"), ["kind", "src_file"], "left_anti")
+    taken = store.stage("loaded_files", found)
+    if incremental and known:
+        new = spark.read.schema(found.schema).parquet(taken)
+        if new.isEmpty():
+            return spark.createDataFrame([], FACTS)
+        inputs = {k: df.join(new.where(F.col("kind") == k).select("src_file"), "src_file", "left_semi") for k, df in inputs.items()}
+
+    w = tables.Warehouse(*(store.read(t) for t in ("dim_users", "dim_plans", "fact_subscriptions")))
+    b = _clean_batch(inputs, w, config, incremental)
+    dim_path = store.stage("dim_users", wh.upsert_users(b.users, w.users, config.load_ts))
+    dim = spark.read.parquet(dim_path)
+    resolved = wh.resolve_keys(b.events, dim, w.plans)
+    new_rows = wh.new_fact_rows(resolved.events, before["top_keys"]["fact_subscriptions"])
+    new_path = store.stage("fact_subscriptions", new_rows)
+    new_rows = spark.read.schema(new_rows.schema).parquet(new_path)
 
+    placed = dim if incremental else dim.join(b.users.select("user_id"), "user_id", "left_semi")
+    _quarantine(store, load_id, inputs["users"], b.users, inputs["subscriptions"], placed)
+    calendar = store.read("dim_dates").agg(F.min("date"), F.max("date")).first()
+    read = _publish(
+        store, "incremental_load" if incremental else "load", new_rows, dim_users=dim_path,
+        dim_dates=wh.dim_dates(spark, *wh.calendar_bounds(new_rows, *calendar)),
+        fact_subscriptions=[*store.folders("fact_subscriptions"), new_path], loaded_files=[*known, taken],
+    )
+    _keep_report(store, load_id, before, inputs, b, resolved.misses, read)
+    return new_rows
 
-def _load(spark: SparkSession, tables_dir: str, config: RunConfig, warehouse_dir: str | None,
-          incremental: bool) -> tuple[SnapshotStore, DataFrame, dict[str, DataFrame]]:
-    """Clean the landed batch, upsert users, append facts and publish both."""
-    store = _store(spark, warehouse_dir)
-    st = _state(spark, tables_dir, store)
-    accounts = tables.read_accounts(spark, tables_dir)
-    sub_events = tables.read_sub_events(spark, tables_dir)
-    before_load = store.current()
-    b, dim, resolved = _resolve_batch(accounts, sub_events, st, config, incremental)
-    new_rows = wh.new_fact_rows(resolved.events, st.facts)
-    new_path = store.stage("new_facts", new_rows)
-    new_rows = spark.read.schema(new_rows.schema).parquet(new_path)
-    before = store.folders("fact_subscriptions") or [store.stage("fact_subscriptions", st.facts.select(*FACT_COLUMNS))]
-    facts = st.facts.select(*FACT_COLUMNS).unionByName(new_rows)
-    start, end = wh.calendar_bounds(facts, config.calendar_start, config.calendar_end)
-    read = _publish(store, config, "incremental_load" if incremental else "load",
-                    dim_users=dim, dim_plans=st.plans, dim_dates=wh.dim_dates(spark, start, end),
-                    fact_subscriptions=[*before, new_path])
-    inputs = {"users": accounts, "subscriptions": sub_events}
-    if not incremental:  # an incremental load concerns users and subscriptions alone
-        inputs["usage"] = tables.read_usage(spark, tables_dir)
-    _keep_report(store, before_load, inputs, b, resolved.misses, read)
-    return store, new_rows, read
+
+def _landed(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return {"users": tables.read_accounts(spark, tables_dir), "subscriptions": tables.read_sub_events(spark, tables_dir)}
 
 
 def warehouse_load(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT,
                    warehouse_dir: str | None = None) -> DataFrame:
     """Whole batch load; returns the row counts of the published tables."""
-    _, _, read = _load(spark, tables_dir, config, warehouse_dir, incremental=False)
-    return wh.table_counts(read["dim_users"], read["dim_plans"], read["dim_dates"], read["fact_subscriptions"])
+    store = open_warehouse(spark, tables_dir, config, warehouse_dir)
+    _load(store, _landed(spark, tables_dir) | {"usage": tables.read_usage(spark, tables_dir)}, config, incremental=False)
+    return wh.table_counts(*(store.read(t) for t in TABLES))
 
 
 def warehouse_incremental_load(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT,
                                warehouse_dir: str | None = None) -> DataFrame:
-    """Load that skips already-loaded events and keeps events of earlier users;
-    returns only the appended facts."""
-    _, new_rows, _ = _load(spark, tables_dir, config, warehouse_dir, incremental=True)
-    return new_rows
+    """Load that skips files and events already loaded and keeps events of earlier
+    users; returns only the appended facts."""
+    store = open_warehouse(spark, tables_dir, config, warehouse_dir)
+    return _load(store, _landed(spark, tables_dir), config, incremental=True)
 
 
 def append_facts(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT,
                  warehouse_dir: str | None = None) -> DataFrame:
     """The fact table after appending the batch (reruns append again)."""
-    _, _, read = _load(spark, tables_dir, config, warehouse_dir, incremental=False)
-    return read["fact_subscriptions"]
+    store = open_warehouse(spark, tables_dir, config, warehouse_dir)
+    _load(store, _landed(spark, tables_dir), config, incremental=False)
+    return store.read("fact_subscriptions")
+
+
+def dedup_facts(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT,
+                warehouse_dir: str | None = None) -> DataFrame:
+    """Remove facts that a repeated load added again, and publish the repaired table."""
+    store = open_warehouse(spark, tables_dir, config, warehouse_dir)
+    return _publish(store, "dedup_facts", fact_subscriptions=lifecycle.dedup_facts(store.read("fact_subscriptions")))["fact_subscriptions"]
 
 
 def warehouse_full_refresh(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT,
                            warehouse_dir: str | None = None) -> DataFrame:
     """Replace users and facts with the landed batch, keys restarting at 1."""
-    store = _store(spark, warehouse_dir)
-    plans = _state(spark, tables_dir, store).plans
-    b = cleaning.transform_batch(
-        tables.read_accounts(spark, tables_dir), tables.read_sub_events(spark, tables_dir), plans,
-        config.batch_as_of,
-    )
-    return _replace_all(store, b, plans, config, "full_refresh")[0]["fact_subscriptions"]
+    store = open_warehouse(spark, tables_dir, config, warehouse_dir)
+    b = cleaning.transform_batch(*_landed(spark, tables_dir).values(), store.read("dim_plans"), config.batch_as_of)
+    return _replace_all(store, b, "full_refresh")[0]["fact_subscriptions"]
 
 
-def _replace_all(store: SnapshotStore, b: cleaning.CleanBatch, plans: DataFrame, config: RunConfig,
-                 note: str) -> tuple[dict[str, DataFrame], DataFrame]:
+def _replace_all(store: SnapshotStore, b: cleaning.CleanBatch, note: str) -> tuple[dict[str, DataFrame], DataFrame]:
     """Publish the users and facts of a batch in place of all others; also the
-    counts of events without a user or plan."""
-    from subledger.operators.keys import sequential_ids
-    from subledger.schemas import DIM_USER_COLUMNS
-
+    counts of events without a user or plan.  The calendar stays, and only grows if
+    the new facts need it."""
     users = b.users.where(F.col("user_id").isNotNull())
     dim = sequential_ids(users, ["src_file", "line_no", "user_id"], "user_key", 0).withColumn(
         "updated_at", F.lit(None).cast("timestamp")
     ).select(*DIM_USER_COLUMNS)
     dim_path = store.stage("dim_users", dim)
-    resolved = wh.resolve_keys(b.events, store.spark.read.parquet(dim_path), plans)
-    facts = sequential_ids(resolved.events, ["src_file", "line_no", "subscription_id"], "sub_key", 0).select(*FACT_COLUMNS)
-    # The calendar stays too, and only grows if the new facts need it.
-    start, end = config.calendar_start, config.calendar_end
-    if store.current() is not None:
-        start, end = store.read("dim_dates").agg(F.min("date"), F.max("date")).first()
-    start, end = wh.calendar_bounds(facts, start, end)
-    kept = {} if store.current() is not None else {"dim_plans": plans}
-    read = _publish(store, config, note, dim_users=[dim_path], dim_dates=wh.dim_dates(store.spark, start, end),
-                    fact_subscriptions=facts, **kept)
-    return read, resolved.misses
+    resolved = wh.resolve_keys(b.events, store.spark.read.parquet(dim_path), store.read("dim_plans"))
+    facts = wh.new_fact_rows(resolved.events, 0)
+    calendar = store.read("dim_dates").agg(F.min("date"), F.max("date")).first()
+    dates = wh.dim_dates(store.spark, *wh.calendar_bounds(facts, *calendar))
+    return _publish(store, note, dim_users=dim_path, dim_dates=dates, fact_subscriptions=facts), resolved.misses
+
+
+def _parsed(store: SnapshotStore, name: str, rows: DataFrame) -> DataFrame:
+    """Export files are parsed once; all checks read the rows as parquet."""
+    return store.spark.read.schema(rows.schema).parquet(store.stage(f"landed_{name}", rows))
 
 
 def load_export_files(spark: SparkSession, users_csv: str, events_json: str, usage_json: str, plans: DataFrame,
@@ -286,26 +326,16 @@ def load_export_files(spark: SparkSession, users_csv: str, events_json: str, usa
     store = _store(spark, warehouse_dir)
     if store.current() is not None:
         raise ValueError(f"{store.root} already holds a warehouse")
-    plans = wh.dim_plans(plans)
-    _create(store, plans, config)
-
-    def parsed(name: str, rows: DataFrame) -> DataFrame:
-        """The files are parsed once; all checks read the rows as parquet."""
-        return spark.read.schema(rows.schema).parquet(store.stage(f"landed_{name}", rows))
-
-    accounts = tables.with_row_tag(parsed("users", files.read_accounts_csv(spark, users_csv)))
-    events = tables.with_row_tag(parsed("subscriptions", files.read_sub_events_json(spark, events_json, multi_line=True)))
-    usage = parsed("usage", files.read_usage_json(spark, usage_json, multi_line=True))
-    b = cleaning.transform_batch(accounts, events, plans, config.batch_as_of)
-
-    bad_users = cleaning.user_outcomes(accounts).where("outcome != 'loaded'").withColumnRenamed("outcome", "reason")
-    bad_events = cleaning.event_rejections(events, b.users).where("reason IS NOT NULL")
-    for kind, rows in (("users", bad_users), ("subscriptions", bad_events)):
-        rows.drop("_rid").write.mode("errorifexists").parquet(f"{store.root}/quarantine/{kind}")
-
-    created = store.current()
-    read, misses = _replace_all(store, b, plans, config, "load_export_files")
-    _keep_report(store, created, {"users": accounts, "subscriptions": events, "usage": usage}, b, misses, read)
+    _create(store, wh.dim_plans(plans), config)
+    accounts = tables.with_row_tag(_parsed(store, "users", files.read_accounts_csv(spark, users_csv)))
+    events = tables.with_row_tag(_parsed(store, "subscriptions", files.read_sub_events_json(spark, events_json, multi_line=True)))
+    usage = _parsed(store, "usage", files.read_usage_json(spark, usage_json, multi_line=True))
+    b = cleaning.transform_batch(accounts, events, store.read("dim_plans"), config.batch_as_of)
+
+    created, load_id = store.current(), uuid.uuid4().hex
+    read, misses = _replace_all(store, b, "load_export_files")
+    _quarantine(store, load_id, accounts, events=events, known_users=b.users)
+    _keep_report(store, load_id, created, {"users": accounts, "subscriptions": events, "usage": usage}, b, misses, read)
     facts = read["fact_subscriptions"].join(read["dim_users"], "user_key").join(read["dim_plans"], "plan_key")
     return facts.select(
         "sub_key", "subscription_id", "user_id", "email", "signup_date", "company_size", "industry", "plan_id",
@@ -313,6 +343,41 @@ def load_export_files(spark: SparkSession, users_csv: str, events_json: str, usa
     )
 
 
+def load_new_files(spark: SparkSession, users_csv: str, events_json: str, usage_json: str, warehouse_dir: str,
+                   config: RunConfig = DEFAULT) -> DataFrame:
+    """Scheduled load: take the export files that no earlier run loaded into an existing
+    warehouse, by the rules of an incremental load.
+
+    Paths may be folders or patterns that name all files that ever arrived.  Known users
+    keep their key and signup date.  A run without new files changes nothing.  Returns
+    the appended facts."""
+    store = SnapshotStore(spark, warehouse_dir)
+    if store.current() is None:
+        raise ValueError(f"{store.root} holds no warehouse")
+
+    def arrived(kind: str, path: str) -> list[str]:
+        """Paths of the new files; only their names are read."""
+        listed = spark.read.format("binaryFile").load(path).select("path", F.col("_metadata.file_name").alias("src_file"))
+        if store.folders("loaded_files"):
+            known = store.read("loaded_files").where(F.col("kind") == kind)
+            listed = listed.join(known, "src_file", "left_anti")
+        return [r.path for r in listed.select("path").collect()]
+
+    new = {kind: arrived(kind, path) for kind, path in (("users", users_csv), ("subscriptions", events_json), ("usage", usage_json))}
+    if not any(new.values()):
+        return spark.createDataFrame([], FACTS)
+    readers = {
+        "users": (lambda paths: files.read_accounts_csv(spark, paths), tables.landed_accounts, ACCOUNTS),
+        "subscriptions": (lambda paths: files.read_sub_events_json(spark, paths, multi_line=True), tables.landed_sub_events, SUB_EVENTS),
+        "usage": (lambda paths: files.read_usage_json(spark, paths, multi_line=True), tables.landed_usage, USAGE_LOG),
+    }
+    inputs = {}
+    for kind, (read, landed, schema) in readers.items():
+        rows = read(new[kind]) if new[kind] else landed(spark.createDataFrame([], schema))
+        inputs[kind] = tables.with_row_tag(_parsed(store, kind, rows))
+    return _load(store, inputs, config, incremental=True)
+
+
 def create_warehouse(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT,
                      warehouse_dir: str | None = None) -> DataFrame:
     """Create an empty warehouse: plans from the plan catalogue, the calendar,
@@ -320,14 +385,12 @@ def create_warehouse(spark: SparkSession, tables_dir: str, config: RunConfig = D
     the table counts."""
     plans = wh.dim_plans(tables.read_table(spark, tables_dir, "plan_catalog"))
     read = _create(_store(spark, warehouse_dir), plans, config)
-    return wh.table_counts(read["dim_users"], read["dim_plans"], read["dim_dates"], read["fact_subscriptions"])
+    return wh.table_counts(*(read[t] for t in TABLES))
 
 
 def _create(store: SnapshotStore, plans: DataFrame, config: RunConfig) -> dict[str, DataFrame]:
-    from subledger.schemas import DIM_USERS, FACTS
-
     spark = store.spark
-    return _publish(store, config, "create", dim_users=spark.createDataFrame([], DIM_USERS), dim_plans=plans,
+    return _publish(store, "create", dim_users=spark.createDataFrame([], DIM_USERS), dim_plans=plans,
                     dim_dates=wh.dim_dates(spark, config.calendar_start, config.calendar_end),
                     fact_subscriptions=spark.createDataFrame([], FACTS))
 
@@ -335,15 +398,9 @@ def _create(store: SnapshotStore, plans: DataFrame, config: RunConfig) -> dict[s
 def clear_warehouse(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT,
                     warehouse_dir: str | None = None) -> DataFrame:
     """Publish empty user and fact tables together; plans and dates stay."""
-    from subledger.schemas import DIM_USERS, FACTS
-
-    store = _store(spark, warehouse_dir)
-    st = _state(spark, tables_dir, store)
-    empty_users = spark.createDataFrame([], DIM_USERS)
-    empty_facts = spark.createDataFrame([], FACTS)
-    kept = _kept(store, st, config, "dim_users", "fact_subscriptions")
-    read = _publish(store, config, "clear", dim_users=empty_users, fact_subscriptions=empty_facts, **kept)
-    return wh.table_counts(read["dim_users"], read["dim_plans"], read["dim_dates"], read["fact_subscriptions"])
+    store = open_warehouse(spark, tables_dir, config, warehouse_dir)
+    _publish(store, "clear", dim_users=spark.createDataFrame([], DIM_USERS), fact_subscriptions=spark.createDataFrame([], FACTS))
+    return wh.table_counts(*(store.read(t) for t in TABLES))
 
 
 def table_counts(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT) -> DataFrame:

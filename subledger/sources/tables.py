@@ -1,9 +1,9 @@
 """Readers for tables stored as parquet under one folder (``<dir>/<name>.parquet``).
 
 Raw landing tables carry their delivery position (``src_file``, ``line_no``).
-Readers of the raw lifecycle tables add ``_rid``, a per-row tag that is unique
-within one read, so that whole repeated rows (a file delivered twice) can be
-told apart when they have to be counted one by one.
+Readers of the raw lifecycle tables add ``_rid``, the row's place in the stored
+files, so that whole repeated rows (a file delivered twice) can be told apart when
+they have to be counted one by one, also when two scans of the table are joined.
 """
 
 from __future__ import annotations
@@ -28,20 +28,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def with_row_tag(df: DataFrame) -> DataFrame:
-    """Add ``_rid``: unique per row of this read, stable for a file scan."""
-    return df.withColumn(ROW_TAG, F.monotonically_increasing_id())
+    """Add ``_rid``, the file and place of each row of a parquet scan: the same in
+    every scan, however it is split among tasks."""
+    return df.withColumn(ROW_TAG, F.struct("_metadata.file_path", "_metadata.row_index"))
 
 
-def landed_accounts(df: DataFrame) -> DataFrame:
+def landed_accounts(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Landed user-export rows: text payload with missing-value tokens nulled."""
     payload = [null_na_tokens(F.col(c).cast("string")).alias(c) for c in schemas.ACCOUNT_FIELDS if c in df.columns]
-    return df.select(*payload, F.col("src_file"), F.col("line_no").cast("bigint"))
+    return df.select(*payload, F.col("src_file"), F.col("line_no").cast("bigint"), *keep)
 
 
-def landed_sub_events(df: DataFrame) -> DataFrame:
+def landed_sub_events(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Landed subscription-event rows, values untouched."""
     payload = [F.col(c).cast("string").alias(c) for c in schemas.SUB_EVENT_FIELDS if c in df.columns]
-    return df.select(*payload, F.col("src_file"), F.col("line_no").cast("bigint"))
+    return df.select(*payload, F.col("src_file"), F.col("line_no").cast("bigint"), *keep)
 
 
 def landed_usage(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -62,11 +63,11 @@ def landed_usage(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def read_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return with_row_tag(landed_accounts(read_table(spark, tables_dir, "accounts")))
+    return landed_accounts(with_row_tag(read_table(spark, tables_dir, "accounts")), keep=(ROW_TAG,))
 
 
 def read_sub_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return with_row_tag(landed_sub_events(read_table(spark, tables_dir, "sub_events")))
+    return landed_sub_events(with_row_tag(read_table(spark, tables_dir, "sub_events")), keep=(ROW_TAG,))
 
 
 def read_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
