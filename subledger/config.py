@@ -24,6 +24,8 @@ class RunConfig:
     snapshot_as_of: date = date(2025, 6, 30)
     # the day the warehouse snapshot was loaded (the "today" of its views)
     load_day: date = date(2025, 7, 1)
+    # day of the revenue forecast: a year before the snapshot ends, so that it can be judged
+    forecast_as_of: date = date(2024, 6, 30)
     # timestamp written on users overwritten by an upsert
     load_ts: datetime = datetime(2025, 12, 1, 0, 0, 0)
     # calendar dimension bounds

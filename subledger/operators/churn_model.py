@@ -1,14 +1,12 @@
 """Churn-risk scoring: learn from plan history and early product usage which
 paying customers cancel, and score current paying customers.
 
-Population: customers active and paying on the snapshot day.  Features come
-from the warehouse history up to that day (price, tenure, plan moves) and from
-product usage in the first ``feature_days`` after it; the label is a cancel
-dated after that feature window, within the landed batch.  Customers who cancel
-inside the window teach nothing about later cancels and are left out.  The model
-then scores customers on a later window.  Users are split
-into training and held-out sets by a hash of their id, so the split is stable
-and needs no shuffle.
+Features describe customers who are active and paying on a given day: their history
+up to it (price, tenure, plan moves) and their product usage in the
+``FEATURE_DAYS`` before it.  The label is a later cancel within the landed batch.  The
+model learns from one day and scores the customers of a later one.  Users are split
+into training and held-out sets by a hash of their id, so the split is stable and needs
+no shuffle.
 """
 
 from __future__ import annotations
@@ -36,27 +34,23 @@ class ChurnModel:
     holdout_auc: float | None
 
 
-def build_features(state: DataFrame, facts: DataFrame, users: DataFrame, usage: DataFrame, cancels: DataFrame,
-                   as_of, feature_days: int = FEATURE_DAYS) -> DataFrame:
+def build_features(state: DataFrame, facts: DataFrame, usage: DataFrame, cancels: DataFrame, as_of) -> DataFrame:
+    """Features and label of the paying customers in ``state``, their state on ``as_of``."""
     paying = state.where((F.col("status") == "active") & (F.col("current_mrr") > 0))
     moves = facts.groupBy("user_key").agg(
         F.count_if(F.col("event_type") == "upgrade").alias("upgrades"),
         F.count_if(F.col("event_type") == "downgrade").alias("downgrades"),
     )
-    window_end = as_of + timedelta(days=feature_days)
-    early = usage.where((F.col("event_date") > F.lit(as_of)) & (F.col("event_date") <= F.lit(window_end)))
-    per_user = early.groupBy("user_id").agg(
+    start = as_of - timedelta(days=FEATURE_DAYS)
+    recent = usage.where((F.col("event_date") > F.lit(start)) & (F.col("event_date") <= F.lit(as_of)))
+    per_user = recent.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("usage_events"),
         F.countDistinct("event_date").alias("usage_days"),
         F.countDistinct("feature_name").alias("usage_features"),
     )
-    labels = cancels.where(F.col("event_date") > F.lit(window_end)).select("user_id").distinct().withColumn(
-        "cancelled", F.lit(1.0)
-    )
-    gone = cancels.where((F.col("event_date") > F.lit(as_of)) & (F.col("event_date") <= F.lit(window_end)))
+    labels = cancels.where(F.col("event_date") > F.lit(as_of)).select("user_id").distinct().withColumn("cancelled", F.lit(1.0))
     f = (
-        paying.join(gone.select("user_id").distinct(), "user_id", "left_anti")
-        .join(moves, "user_key", "left")
+        paying.join(moves, "user_key", "left")
         .join(per_user, "user_id", "left")
         .join(labels, "user_id", "left")
         .na.fill(0, ["upgrades", "downgrades", "usage_events", "usage_days", "usage_features"])

@@ -100,16 +100,17 @@ def drop_orphans(events: DataFrame, users: DataFrame) -> DataFrame:
     return events.join(ids, "user_id", "left_semi").select(*events.columns)
 
 
-def event_rejections(sub_events: DataFrame, known_user_ids: DataFrame) -> DataFrame:
+def event_rejections(sub_events: DataFrame, known_user_ids: DataFrame | None = None) -> DataFrame:
     """Every landed event row with ``reason``, the first rule that rejects it, or
     null when the row is loaded.  Needs ``_rid``.  ``known_user_ids`` holds the
-    user ids that make an event's user known."""
+    user ids that make an event's user known; without it, users are not checked."""
     first = _events_after_dedup(sub_events).select("_rid", F.lit(True).alias("_is_first"), "_date")
-    ids = known_user_ids.select("user_id").where(F.col("user_id").isNotNull()).distinct()
-    flagged = (
-        sub_events.join(first, "_rid", "left")
-        .join(ids.withColumn("_known", F.lit(True)), "user_id", "left")
-    )
+    flagged = sub_events.join(first, "_rid", "left")
+    if known_user_ids is None:
+        flagged = flagged.withColumn("_known", F.lit(True))
+    else:
+        ids = known_user_ids.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+        flagged = flagged.join(ids.withColumn("_known", F.lit(True)), "user_id", "left")
     reason = (
         F.when(F.col("_is_first").isNull(), "duplicate_id")
         .when(F.col("_date").isNull(), "bad_date")

@@ -37,14 +37,28 @@ def dedup_keep_first(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.dedup_keep_first(accounts)
 
 
-def clean_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dimension-ready users of the landed export: first row per user id, strict signup date, normalised text."""
-    return cleaning.clean_users(tables.read_accounts(spark, tables_dir)).drop("_rid")
+def _set_aside(rows: DataFrame, reason: str, folder: str) -> None:
+    """Write rows with a ``reason`` to quarantine, one folder per reason."""
+    rejected = rows.where(F.col(reason).isNotNull() & (F.col(reason) != "loaded")).drop("_rid")
+    rejected.withColumnRenamed(reason, "reason").write.mode("errorifexists").partitionBy("reason").parquet(folder)
 
 
-def clean_subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed events: first row per subscription id, strict event date, known event types and plans only."""
-    return cleaning.clean_subscriptions(tables.read_sub_events(spark, tables_dir)).drop("_rid")
+def clean_users(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Dimension-ready users of the landed export: first row per user id, strict signup date, normalised text.
+
+    Repeated rows and those with a bad date go to quarantine, by reason."""
+    accounts = tables.read_accounts(spark, tables_dir)
+    _set_aside(cleaning.user_outcomes(accounts).where("outcome != 'null_id'"), "outcome", quarantine_dir or run_folder(spark, "quarantine"))
+    return cleaning.clean_users(accounts).drop("_rid")
+
+
+def clean_subscriptions(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Landed events: first row per subscription id, strict event date, known event types and plans only.
+
+    All others go to quarantine, by reason."""
+    events = tables.read_sub_events(spark, tables_dir)
+    _set_aside(cleaning.event_rejections(events), "reason", quarantine_dir or run_folder(spark, "quarantine"))
+    return cleaning.clean_subscriptions(events).drop("_rid")
 
 
 def price_events(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT) -> DataFrame:
@@ -88,9 +102,20 @@ def batch(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT) ->
     )
 
 
-def transform_batch(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT) -> DataFrame:
-    """Kept events of the landed batch, priced and keyed, with their raw position."""
-    return batch(spark, tables_dir, config).events.select(
+def transform_batch(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT, out_dir: str | None = None) -> DataFrame:
+    """Kept events of the landed batch, priced and keyed, with their raw position.
+
+    Writes the rest of the batch to ``out_dir``: ``users`` (cleaned, with the date key of
+    their signup), ``report`` (checks of the batch) and ``quarantine`` (rejected rows of
+    both kinds, by reason)."""
+    out_dir = out_dir or run_folder(spark, "batch")
+    accounts, events = tables.read_accounts(spark, tables_dir), tables.read_sub_events(spark, tables_dir)
+    b = cleaning.transform_batch(accounts, events, _plans(spark, tables_dir), config.batch_as_of)
+    b.users.drop("_rid").write.mode("errorifexists").parquet(f"{out_dir}/users")
+    b.report.write.mode("errorifexists").parquet(f"{out_dir}/report")
+    _set_aside(cleaning.user_outcomes(accounts).where("outcome != 'null_id'"), "outcome", f"{out_dir}/quarantine/users")
+    _set_aside(cleaning.event_rejections(events, b.users), "reason", f"{out_dir}/quarantine/subscriptions")
+    return b.events.select(
         "subscription_id", "user_id", "plan_id", "event_type", "event_date", "date_key", "mrr_amount",
         "src_file", "line_no",
     )

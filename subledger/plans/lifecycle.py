@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subledger.config import DEFAULT, RunConfig
 from subledger.operators import lifecycle as lc
-from subledger.operators import month_end
+from subledger.operators import forecast, month_end
 from subledger.plans.warehouse import facts_to_append
 from subledger.sources.tables import read_warehouse
 
@@ -82,3 +82,8 @@ def mrr_restatement(spark: SparkSession, tables_dir: str, config: RunConfig = DE
     """How events that landed after a month was reported change its closing MRR."""
     late = facts_to_append(spark, tables_dir, config)
     return month_end.restatement(read_warehouse(spark, tables_dir).facts, late, config.snapshot_as_of)
+
+
+def forecast_customer_value(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT) -> DataFrame:
+    """What each active customer will probably pay over the next twelve months."""
+    return forecast.customer_value(read_warehouse(spark, tables_dir).facts, config.forecast_as_of)

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subledger.config import DEFAULT, RunConfig, run_folder
-from subledger.plans import metrics
+from subledger.plans import batch, lifecycle, metrics
 from subledger.sources import sinks, tables
 
-# The warehouse metrics and views a report contains, by folder name.
+# The metrics and views a report contains, by folder name.
 REPORT_METRICS = {
     "active_users_mrr": metrics.active_users_mrr,
     "plan_distribution": metrics.plan_distribution,
@@ -32,6 +32,18 @@ REPORT_METRICS = {
     "vw_churn_rate": metrics.vw_churn_rate,
     "vw_plan_distribution": metrics.vw_plan_distribution,
     "vw_customer_ltv": metrics.vw_customer_ltv,
+    "mrr_breakdown_by_plan": batch.mrr_breakdown_by_plan,
+    "event_distribution": batch.event_distribution,
+    "current_mrr": lifecycle.current_mrr,
+    "mrr_bridge": lifecycle.mrr_bridge,
+    "monthly_churn": lifecycle.monthly_churn,
+    "lifetime_value": lifecycle.lifetime_value,
+    "reactivations": lifecycle.reactivations,
+    "plan_transition_matrix": lifecycle.plan_transition_matrix,
+    "cohort_retention_matrix": lifecycle.cohort_retention_matrix,
+    "tenure_survival_curve": lifecycle.tenure_survival_curve,
+    "net_revenue_retention": lifecycle.net_revenue_retention,
+    "plan_mrr_month_end": lifecycle.plan_mrr_month_end,
 }
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subledger.config import DEFAULT, RunConfig, run_folder
-from subledger.operators import cleaning, lifecycle
+from subledger.operators import churn_model, cleaning, lifecycle
 from subledger.operators import usage as u
+from subledger.plans import warehouse
 from subledger.sources import tables
 
 
@@ -105,19 +106,23 @@ def usage_before_cancel(spark: SparkSession, tables_dir: str, config: RunConfig
     return u.usage_before_cancel(landed_usage(spark, tables_dir), cancels)
 
 
-def churn_risk_model(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT) -> DataFrame:
-    """Churn scores of the customers who still pay at the end of the batch, from
-    their plan history and latest 30 days of usage."""
-    from subledger.operators import churn_model
-
-    w = tables.read_warehouse(spark, tables_dir)
-    state = lifecycle.user_current_state(w.users, w.facts, w.plans, config.snapshot_as_of)
-    facts = lifecycle.facts_as_of(w.facts, config.snapshot_as_of)
+def churn_features(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT) -> tuple[DataFrame, DataFrame]:
+    """What the churn model learns from, and the current customers to score: the
+    warehouse with the landed batch added, as of a month into the batch and as of its
+    last day."""
+    users, facts = warehouse.after_batch(spark, tables_dir, config)
+    plans = tables.read_table(spark, tables_dir, "plan_catalog")
     events = cleaning.clean_subscriptions(tables.read_sub_events(spark, tables_dir))
-    cancels = events.where(F.col("event_type") == "cancel")
-    usage = landed_usage(spark, tables_dir)
-    past = churn_model.build_features(state, facts, w.users, usage, cancels, config.snapshot_as_of)
-    latest = config.batch_as_of - timedelta(days=churn_model.FEATURE_DAYS)
-    staying = state.join(cancels.select("user_id").distinct(), "user_id", "left_anti")
-    current = churn_model.build_features(staying, facts, w.users, usage, cancels, latest)
-    return churn_model.train_and_score(past, current).scores
+    cancels, usage = events.where(F.col("event_type") == "cancel"), landed_usage(spark, tables_dir)
+
+    def on(day) -> DataFrame:
+        state = lifecycle.user_current_state(users, facts, plans, day)
+        return churn_model.build_features(state, lifecycle.facts_as_of(facts, day), usage, cancels, day)
+
+    return on(config.snapshot_as_of + timedelta(days=churn_model.FEATURE_DAYS)), on(config.batch_as_of)
+
+
+def churn_risk_model(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT) -> DataFrame:
+    """Churn scores of the customers who pay at the end of the batch, from their plan
+    history and latest 30 days of usage."""
+    return churn_model.train_and_score(*churn_features(spark, tables_dir, config)).scores

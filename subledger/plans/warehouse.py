@@ -55,7 +55,7 @@ def open_warehouse(spark: SparkSession, tables_dir: str, config: RunConfig = DEF
     return store
 
 
-def _publish(store: SnapshotStore, note: str, added_facts: DataFrame | None = None,
+def publish_checked(store: SnapshotStore, note: str, added_facts: DataFrame | None = None,
              **new: DataFrame | str | list[str]) -> dict[str, DataFrame]:
     """Stage the new tables (or take the folders that make one up) and check the
     constraints of what would be published.
@@ -177,7 +177,7 @@ def upsert_users(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAU
     accounts = tables.read_accounts(spark, tables_dir)
     users = cleaning.clean_users(accounts)
     _quarantine(store, uuid.uuid4().hex, accounts, merged=users)
-    return _publish(store, "upsert_users", dim_users=wh.upsert_users(users, store.read("dim_users"), config.load_ts))["dim_users"]
+    return publish_checked(store, "upsert_users", dim_users=wh.upsert_users(users, store.read("dim_users"), config.load_ts))["dim_users"]
 
 
 def _clean_batch(inputs: dict[str, DataFrame], w: tables.Warehouse, config: RunConfig, incremental: bool) -> cleaning.CleanBatch:
@@ -201,6 +201,15 @@ def resolve_keys(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAU
     return found.events.select("subscription_id", "user_key", "plan_key", "date_key", "event_type", "mrr_amount")
 
 
+def after_batch(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT) -> tuple[DataFrame, DataFrame]:
+    """Users and facts as an incremental load of the batch would leave them; writes
+    nothing."""
+    w = tables.read_warehouse(spark, tables_dir)
+    users = cleaning.clean_users(tables.read_accounts(spark, tables_dir))
+    facts = w.facts.select(*FACT_COLUMNS).unionByName(facts_to_append(spark, tables_dir, config))
+    return wh.upsert_users(users, w.users, config.load_ts), facts
+
+
 def facts_to_append(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT) -> DataFrame:
     """The facts that an incremental load of the batch would append; writes nothing."""
     w = tables.read_warehouse(spark, tables_dir)
@@ -209,6 +218,12 @@ def facts_to_append(spark: SparkSession, tables_dir: str, config: RunConfig = DE
     return wh.new_fact_rows(found.events, wh.max_key(w.facts, "sub_key"))
 
 
+def _file_names(inputs: dict[str, DataFrame]) -> DataFrame:
+    """The landed files that rows come from: kind, src_file."""
+    names = [df.select(F.lit(kind).alias("kind"), "src_file").distinct() for kind, df in inputs.items()]
+    return reduce(DataFrame.unionByName, names)
+
+
 def _load(store: SnapshotStore, inputs: dict[str, DataFrame], config: RunConfig, incremental: bool) -> DataFrame:
     """Clean landed rows (``users``, ``subscriptions`` and perhaps ``usage``), upsert
     users, append facts and publish both; returns the new facts.
@@ -216,8 +231,7 @@ def _load(store: SnapshotStore, inputs: dict[str, DataFrame], config: RunConfig,
     The warehouse keeps the names of the files it holds.  An incremental load takes
     only rows of other files, and without any it changes nothing."""
     spark, before, load_id = store.spark, store.current(), uuid.uuid4().hex
-    names = [df.select(F.lit(kind).alias("kind"), "src_file").distinct() for kind, df in inputs.items()]
-    found = reduce(DataFrame.unionByName, names)
+    found = _file_names(inputs)
     known = store.folders("loaded_files")
     if known:
         found = found.join(store.read("loaded_files"), ["kind", "src_file"], "left_anti")
@@ -240,7 +254,7 @@ def _load(store: SnapshotStore, inputs: dict[str, DataFrame], config: RunConfig,
     placed = dim if incremental else dim.join(b.users.select("user_id"), "user_id", "left_semi")
     _quarantine(store, load_id, inputs["users"], b.users, inputs["subscriptions"], placed)
     calendar = store.read("dim_dates").agg(F.min("date"), F.max("date")).first()
-    read = _publish(
+    read = publish_checked(
         store, "incremental_load" if incremental else "load", new_rows, dim_users=dim_path,
         dim_dates=wh.dim_dates(spark, *wh.calendar_bounds(new_rows, *calendar)),
         fact_subscriptions=[*store.folders("fact_subscriptions"), new_path], loaded_files=[*known, taken],
@@ -281,18 +295,20 @@ def dedup_facts(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAUL
                 warehouse_dir: str | None = None) -> DataFrame:
     """Remove facts that a repeated load added again, and publish the repaired table."""
     store = open_warehouse(spark, tables_dir, config, warehouse_dir)
-    return _publish(store, "dedup_facts", fact_subscriptions=lifecycle.dedup_facts(store.read("fact_subscriptions")))["fact_subscriptions"]
+    return publish_checked(store, "dedup_facts", fact_subscriptions=lifecycle.dedup_facts(store.read("fact_subscriptions")))["fact_subscriptions"]
 
 
 def warehouse_full_refresh(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT,
                            warehouse_dir: str | None = None) -> DataFrame:
     """Replace users and facts with the landed batch, keys restarting at 1."""
     store = open_warehouse(spark, tables_dir, config, warehouse_dir)
-    b = cleaning.transform_batch(*_landed(spark, tables_dir).values(), store.read("dim_plans"), config.batch_as_of)
-    return _replace_all(store, b, "full_refresh")[0]["fact_subscriptions"]
+    landed = _landed(spark, tables_dir)
+    b = cleaning.transform_batch(*landed.values(), store.read("dim_plans"), config.batch_as_of)
+    return _replace_all(store, b, landed, "full_refresh")[0]["fact_subscriptions"]
 
 
-def _replace_all(store: SnapshotStore, b: cleaning.CleanBatch, note: str) -> tuple[dict[str, DataFrame], DataFrame]:
+def _replace_all(store: SnapshotStore, b: cleaning.CleanBatch, inputs: dict[str, DataFrame],
+                 note: str) -> tuple[dict[str, DataFrame], DataFrame]:
     """Publish the users and facts of a batch in place of all others; also the
     counts of events without a user or plan.  The calendar stays, and only grows if
     the new facts need it."""
@@ -305,7 +321,8 @@ def _replace_all(store: SnapshotStore, b: cleaning.CleanBatch, note: str) -> tup
     facts = wh.new_fact_rows(resolved.events, 0)
     calendar = store.read("dim_dates").agg(F.min("date"), F.max("date")).first()
     dates = wh.dim_dates(store.spark, *wh.calendar_bounds(facts, *calendar))
-    return _publish(store, note, dim_users=dim_path, dim_dates=dates, fact_subscriptions=facts), resolved.misses
+    read = publish_checked(store, note, dim_users=dim_path, dim_dates=dates, fact_subscriptions=facts, loaded_files=_file_names(inputs))
+    return read, resolved.misses
 
 
 def _parsed(store: SnapshotStore, name: str, rows: DataFrame) -> DataFrame:
@@ -333,9 +350,10 @@ def load_export_files(spark: SparkSession, users_csv: str, events_json: str, usa
     b = cleaning.transform_batch(accounts, events, store.read("dim_plans"), config.batch_as_of)
 
     created, load_id = store.current(), uuid.uuid4().hex
-    read, misses = _replace_all(store, b, "load_export_files")
+    inputs = {"users": accounts, "subscriptions": events, "usage": usage}
     _quarantine(store, load_id, accounts, events=events, known_users=b.users)
-    _keep_report(store, load_id, created, {"users": accounts, "subscriptions": events, "usage": usage}, b, misses, read)
+    read, misses = _replace_all(store, b, inputs, "load_export_files")
+    _keep_report(store, load_id, created, inputs, b, misses, read)
     facts = read["fact_subscriptions"].join(read["dim_users"], "user_key").join(read["dim_plans"], "plan_key")
     return facts.select(
         "sub_key", "subscription_id", "user_id", "email", "signup_date", "company_size", "industry", "plan_id",
@@ -390,7 +408,7 @@ def create_warehouse(spark: SparkSession, tables_dir: str, config: RunConfig = D
 
 def _create(store: SnapshotStore, plans: DataFrame, config: RunConfig) -> dict[str, DataFrame]:
     spark = store.spark
-    return _publish(store, "create", dim_users=spark.createDataFrame([], DIM_USERS), dim_plans=plans,
+    return publish_checked(store, "create", dim_users=spark.createDataFrame([], DIM_USERS), dim_plans=plans,
                     dim_dates=wh.dim_dates(spark, config.calendar_start, config.calendar_end),
                     fact_subscriptions=spark.createDataFrame([], FACTS))
 
@@ -399,7 +417,7 @@ def clear_warehouse(spark: SparkSession, tables_dir: str, config: RunConfig = DE
                     warehouse_dir: str | None = None) -> DataFrame:
     """Publish empty user and fact tables together; plans and dates stay."""
     store = open_warehouse(spark, tables_dir, config, warehouse_dir)
-    _publish(store, "clear", dim_users=spark.createDataFrame([], DIM_USERS), fact_subscriptions=spark.createDataFrame([], FACTS))
+    publish_checked(store, "clear", dim_users=spark.createDataFrame([], DIM_USERS), fact_subscriptions=spark.createDataFrame([], FACTS))
     return wh.table_counts(*(store.read(t) for t in TABLES))
 
 

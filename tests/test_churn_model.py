@@ -1,32 +1,26 @@
 """The churn-risk model is judged on held-out customers."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from subledger.config import DEFAULT
-from subledger.operators import churn_model, cleaning, lifecycle
-from subledger.plans.usage import landed_usage
-from subledger.sources import tables
+from subledger.operators import churn_model
+from subledger.plans import usage
 
 
-def _features(spark, d):
-    w = tables.read_warehouse(spark, d)
-    state = lifecycle.user_current_state(w.users, w.facts, w.plans, DEFAULT.snapshot_as_of)
-    facts = lifecycle.facts_as_of(w.facts, DEFAULT.snapshot_as_of)
-    events = cleaning.clean_subscriptions(tables.read_sub_events(spark, d))
-    cancels = events.where(F.col("event_type") == "cancel")
-    return churn_model.build_features(state, facts, w.users, landed_usage(spark, d), cancels, DEFAULT.snapshot_as_of)
+@pytest.fixture(scope="module")
+def scored(spark, data_dir):
+    past, current = (df.cache() for df in usage.churn_features(spark, f"{data_dir}/sf0.01"))
+    return past, current, churn_model.train_and_score(past, current)
 
 
-def test_scores_every_paying_customer_once(spark, data_dir):
-    d = f"{data_dir}/sf0.01"
-    features = _features(spark, d)
-    model = churn_model.train_and_score(features)
+def test_scores_every_current_customer_once(spark, data_dir, scored):
+    _, current, model = scored
     scores = model.scores
-    assert scores.count() == features.count() == scores.select("user_id").distinct().count()
+    assert scores.count() == current.count() == scores.select("user_id").distinct().count() > 0
     assert scores.where((F.col("churn_score") < 0) | (F.col("churn_score") > 1)).count() == 0
+    known = spark.read.parquet(f"{data_dir}/sf0.01/account_dim.parquet")
+    assert scores.join(known, "user_id", "left_anti").count() > 0  # customers who joined since the snapshot
 
 
-def test_held_out_ranking_beats_chance(spark, data_dir):
-    d = f"{data_dir}/sf0.01"
-    model = churn_model.train_and_score(_features(spark, d))
-    assert model.holdout_auc is not None and model.holdout_auc > 0.55
+def test_held_out_ranking_beats_chance(scored):
+    assert scored[2].holdout_auc > 0.55

@@ -1,4 +1,5 @@
-"""A small business of 20 customers, loaded from export files through to its metrics.
+"""A small rental business: its export files loaded into a new warehouse, later files
+into the same warehouse, and the metrics in between.
 
 Customers and events are made up for the test; the expected figures were worked out
 by hand."""
@@ -11,93 +12,145 @@ from decimal import Decimal
 import pytest
 
 from subledger.config import RunConfig
-from subledger.operators import lifecycle, metrics, month_end
+from subledger.operators import lifecycle, metrics, month_end, quality
 from subledger.operators.warehouse import default_plans
 from subledger.plans import warehouse
 from subledger.store import SnapshotStore
 
-# signup day in 2024, plan, company size, industry
-CUSTOMERS = [
-    ("01-15", "free", "small", "Technology"), ("01-20", "enterprise", "large", "Finance"),
-    ("02-01", "pro", "medium", "Marketing"), ("02-10", "free", "small", "Technology"),
-    ("02-15", "enterprise", "large", "Retail"), ("03-01", "pro", "medium", "Consulting"),
-    ("03-10", "free", "small", "Technology"), ("03-20", "enterprise", "large", "Finance"),
-    ("04-01", "pro", "small", "Design"), ("04-15", "enterprise", "large", "Logistics"),
-    ("05-01", "pro", "medium", "Healthcare"), ("05-10", "pro", "medium", "Education"),
-    ("06-01", "free", "small", "Retail"), ("06-15", "pro", "medium", "Legal"),
-    ("07-01", "pro", "small", "Technology"), ("07-20", "enterprise", "large", "Enterprise"),
-    ("08-01", "pro", "medium", "Media"), ("08-15", "free", "small", "Technology"),
-    ("09-01", "enterprise", "large", "Manufacturing"), ("09-15", "pro", "small", "Nonprofit"),
+USERS = [
+    ("kayak-1", 'Pål, "P"\nLake@boats.test', "2023-03-05", "medium", "Boat hire"),
+    ("kayak-2", "KIOSK@boats.test", "2023-03-18", "small", "N/A"),
+    ("tent-3", "tents@camp.test", "2023-04-02", "large", "Camping"),
+    ("kayak-1", "again@boats.test", "2023-03-06", "large", "Boat hire"),  # a repeated id
+    ("sled-4", "sleds@snow.test", "2023-06-11", "small", "Winter sports"),
 ]
-LATER = [(1, "02-01", "upgrade", "pro"), (3, "05-01", "downgrade", "free"), (4, "03-15", "upgrade", "pro"),
-         (7, "07-01", "cancel", "free"), (18, "09-01", "upgrade", "pro")]
-AS_OF = dt.date(2024, 9, 30)
+EVENTS = [
+    ("r1", "kayak-1", "pro", "signup", "2023-03-05"), ("r2", "kayak-2", "free", "signup", "2023-03-18"),
+    ("r3", "tent-3", "enterprise", "signup", "2023-04-02"), ("r4", "kayak-2", "pro", "upgrade", "2023-05-20"),
+    ("r5", "sled-4", "enterprise", "signup", "2023-06-11"), ("r6", "kayak-1", "pro", "cancel", "2023-06-30"),
+    ("r7", "nobody", "pro", "signup", "2023-06-30"), ("r8", "tent-3", "gold", "upgrade", "2023-07-01"),
+]
+LATER_USERS = [
+    ("ski-5", "ski@snow.test", "2023-08-01", "small", "Ski and snowboard hire, lessons, repairs and storage"),  # too long
+    ("bike-6", "bikes@road.test", "2023-08-03", "small", "Bicycles"),
+    ("kayak-2", "new@boats.test", "2023-08-04", "large", "Boat hire"),
+]
+LATER_EVENTS = [
+    ("r9", "bike-6", "pro", "signup", "2023-08-03"), ("r4", "kayak-2", "pro", "upgrade", "2023-05-20"),
+    ("r10", "ski-5", "pro", "signup", "2023-08-01"), ("r11", "tent-3", "enterprise", "cancel", "2023-08-09"),
+]
+AS_OF = dt.date(2023, 7, 31)
+
+
+def _write(folder, name, users, events):
+    for kind in ("users", "events", "usage"):
+        (folder / kind).mkdir(exist_ok=True)
+    with open(folder / "users" / f"{name}.csv", "w", newline="", encoding="utf-8") as fh:
+        out = csv.writer(fh)
+        out.writerow(["industry", "email", "user_id", "company_size", "signup_date"])
+        out.writerows([industry, email, user, size, day] for user, email, day, size, industry in users)
+    keys = ("subscription_id", "user_id", "plan_id", "event_type", "event_date")
+    (folder / "events" / f"{name}.json").write_text(json.dumps([dict(zip(keys, e)) for e in events], indent=1), encoding="utf-8")
+    usage = [{"event_id": name, "user_id": "kayak-1", "event_type": "login", "timestamp": "2023-04-01 10:00:00"}]
+    (folder / "usage" / f"{name}.json").write_text(json.dumps(usage), encoding="utf-8")
+    return [str(folder / kind) for kind in ("users", "events", "usage")]
 
 
 @pytest.fixture(scope="module")
 def loaded(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("exports")
-    with open(folder / "users.csv", "w", newline="", encoding="utf-8") as fh:
-        out = csv.writer(fh)
-        out.writerow(["industry", "email", "user_id", "company_size", "signup_date"])
-        for n, (day, _, size, industry) in enumerate(CUSTOMERS, 1):
-            email = 'Zoë, "Z"\nX@mail.test' if n == 2 else f"user{n}@mail.test"
-            out.writerow([industry, email, f"u{n}", size, f"2024-{day}"])
-        out.writerow(["Retail", "again@mail.test", "u1", "large", "2024-01-01"])  # a repeated id
-    events = [(n, day, "signup", plan) for n, (day, plan, _, _) in enumerate(CUSTOMERS, 1)] + LATER
-    rows = [{"event_date": f"2024-{day}", "event_type": kind, "plan_id": plan, "user_id": f"u{n}", "subscription_id": f"s{i}"}
-            for i, (n, day, kind, plan) in enumerate(events, 1)]
-    rows.append({"subscription_id": "s99", "user_id": "u1", "plan_id": "gold", "event_type": "signup", "event_date": "2024-02-02"})
-    (folder / "events.json").write_text(json.dumps(rows, indent=1), encoding="utf-8")
-    usage = [{"event_id": "e1", "user_id": "u1", "event_type": "login", "timestamp": "2024-02-02 10:00:00"}]
-    (folder / "usage.json").write_text(json.dumps(usage, indent=1), encoding="utf-8")
+    paths = _write(folder, "first", USERS, EVENTS)
     root = str(folder / "warehouse")
-    config = RunConfig(batch_as_of=AS_OF)
-    paths = [str(folder / name) for name in ("users.csv", "events.json", "usage.json")]
-    facts = warehouse.load_export_files(spark, *paths, default_plans(spark), config, root)
-    return facts, SnapshotStore(spark, root)
+    facts = warehouse.load_export_files(spark, *paths, default_plans(spark), RunConfig(batch_as_of=AS_OF), root)
+    return facts, SnapshotStore(spark, root), folder
 
 
 def test_loaded_rows_keep_their_values_and_file_order(loaded):
     rows = loaded[0].orderBy("sub_key").collect()
-    assert [r.subscription_id for r in rows] == [f"s{i}" for i in range(1, 26)]
-    assert rows[1].email == 'zoë, "z"\nx@mail.test' and rows[0].company_size == "small"
-    assert (rows[20].event_date, rows[20].mrr_amount) == (dt.date(2024, 2, 1), Decimal("29.00"))
+    assert [(r.sub_key, r.subscription_id) for r in rows] == [(i, f"r{i}") for i in range(1, 7)]
+    assert rows[0].email == 'pål, "p"\nlake@boats.test' and rows[0].company_size == "medium"
+    assert rows[1].industry == "unknown"
+    assert (rows[3].event_date, rows[3].mrr_amount) == (dt.date(2023, 5, 20), Decimal("29.00"))
 
 
 def test_report_and_quarantine_account_for_every_row(spark, loaded):
     root = loaded[1].root
     report = {(r.step, r.item): r.value for r in warehouse.load_report(spark, root).collect()}
-    assert [report["rows_read", kind] for kind in ("users", "subscriptions", "usage")] == [21, 26, 1]
-    counts = {t: report["row_counts", t] for t in ("dim_users", "dim_plans", "dim_dates", "fact_subscriptions")}
-    assert counts == {"dim_users": 20, "dim_plans": 3, "dim_dates": 1461, "fact_subscriptions": 25}
-    assert report["validate_users", "duplicates.user_id"] == 2
-    assert report["validate_batch", "orphan_user_ids"] == report["resolve_keys", "missing_user"] == 0
-    assert report["verify_warehouse", "total_mrr"] == 942 and report["published", "published"] == 1
-    reasons = [spark.read.parquet(f"{root}/quarantine/{kind}").first().reason for kind in ("users", "subscriptions")]
-    assert reasons == ["duplicate_id", "bad_plan"]
+    assert [report["rows_read", kind] for kind in ("users", "subscriptions", "usage")] == [5, 8, 1]
+    assert [report["row_counts", t] for t in ("dim_users", "dim_plans", "dim_dates", "fact_subscriptions")] == [4, 3, 1461, 6]
+    assert report["validate_users", "duplicates.user_id"] == 2 and report["validate_batch", "orphan_user_ids"] == 1
+    assert report["verify_warehouse", "total_mrr"] == 256 and report["published", "published"] == 1
+    assert [r.reason for r in warehouse.quarantine(spark, root, "users").collect()] == ["duplicate_id"]
+    events = warehouse.quarantine(spark, root, "subscriptions").collect()
+    assert {r.subscription_id: r.reason for r in events} == {"r7": "orphan_user", "r8": "bad_plan"}
 
 
 def test_metrics_of_the_loaded_warehouse(loaded):
     facts, users, plans = (loaded[1].read(t) for t in ("fact_subscriptions", "dim_users", "dim_plans"))
-    assert [str(v) for v in metrics.active_users_mrr(facts).first()] == ["20", "942.00", "39.25"]
-    assert [r.new_signups for r in metrics.monthly_signups(facts).collect()] == [2, 3, 3, 2, 2, 2, 2, 2, 2]
-    assert [int(r.net_new_mrr) for r in metrics.mrr_growth(facts).collect()] == [99, 157, 157, 128, 58, 29, 128, 29, 157]
-    assert lifecycle.current_mrr(facts, AS_OF).first().current_mrr == 913
-    closing = [99, 256, 413, 541, 570, 599, 727, 756, 913]
-    assert [r.closing_mrr for r in lifecycle.mrr_bridge(facts, AS_OF).collect()] == closing
-    assert str(lifecycle.lifetime_value(facts, AS_OF).first().ltv) == "243.70"
-    assert metrics.mrr_by_industry(users, facts).count() == 14
-    september = [r for r in month_end.plan_mix(facts, plans, AS_OF).collect() if r.month_start == dt.date(2024, 9, 1)]
-    assert {r.plan_name: (r.active_users, r.mrr) for r in september} == {"Enterprise": (6, 594), "Pro": (11, 319), "Free": (2, 0)}
+    assert [str(v) for v in metrics.active_users_mrr(facts).first()] == ["4", "256.00", "51.20"]
+    assert [r.new_signups for r in metrics.monthly_signups(facts).collect()] == [2, 1, 1]
+    assert [int(r.net_new_mrr) for r in metrics.mrr_growth(facts).collect()] == [29, 99, 29, 99]
+    assert lifecycle.current_mrr(facts, AS_OF).first().current_mrr == 227
+    assert [r.closing_mrr for r in lifecycle.mrr_bridge(facts, AS_OF).collect()] == [29, 128, 157, 227, 227]
+    assert metrics.mrr_by_industry(users, facts).count() == 4
+    july = [r for r in month_end.plan_mix(facts, plans, AS_OF).collect() if r.month_start == dt.date(2023, 7, 1)]
+    assert {r.plan_name: (r.active_users, r.mrr) for r in july if r.active_users} == {"Enterprise": (2, 198), "Pro": (1, 29)}
 
 
 def test_late_facts_restate_closed_months(loaded):
     facts = loaded[1].read("fact_subscriptions")
-    late = facts.where("sub_key = 1").selectExpr(  # customer 1 had cancelled in August
-        "100 as sub_key", "'s100' as subscription_id", "user_key", "plan_key", "20240810 as date_key",
-        "'cancel' as event_type", "cast(0 as decimal(10,2)) as mrr_amount")
+    late = facts.where("sub_key = 3").selectExpr(  # the tent business had moved to the pro plan in May
+        "100 as sub_key", "'r100' as subscription_id", "user_key", "2L as plan_key", "20230510 as date_key",
+        "'downgrade' as event_type", "cast(29 as decimal(10,2)) as mrr_amount")
     rows = month_end.restatement(facts, late, AS_OF).collect()
-    assert [int(r.difference) for r in rows] == [0] * 7 + [-29, -29]
-    assert [r.late_facts for r in rows] == [0] * 7 + [1, 0]
-    assert [r.reported_mrr for r in rows] == [99, 256, 413, 541, 570, 599, 727, 756, 913]
+    assert [r.reported_mrr for r in rows] == [29, 128, 157, 227, 227]
+    assert [int(r.difference) for r in rows] == [0, 0, -70, -70, -70]
+    assert [r.late_facts for r in rows] == [0, 0, 1, 0, 0]
+
+
+def test_later_files_are_loaded_once(spark, loaded):
+    store, folder = loaded[1:]
+    before = {r.user_id: r for r in store.read("dim_users").collect()}
+    paths = _write(folder, "second", LATER_USERS, LATER_EVENTS)
+    config = RunConfig(load_ts=dt.datetime(2023, 8, 10))
+    added = warehouse.load_new_files(spark, *paths, store.root, config).orderBy("sub_key").collect()
+    assert [(r.sub_key, r.subscription_id, r.user_key) for r in added] == [(7, "r9", 6), (8, "r11", 3)]  # key 5 was refused
+    users = {r.user_id: r for r in store.read("dim_users").collect()}
+    assert set(users) == {*before, "bike-6"} and users["tent-3"] == before["tent-3"]
+    kiosk = users["kayak-2"]
+    assert (kiosk.user_key, kiosk.signup_date, kiosk.email) == (2, dt.date(2023, 3, 18), "new@boats.test")
+    assert [u for u, r in users.items() if r.updated_at] == ["kayak-2"]
+    turned_away = warehouse.quarantine(spark, store.root, "users").where("user_id = 'ski-5'").collect()
+    assert [r.reason for r in turned_away] == ["long_industry"]
+    reasons = warehouse.quarantine(spark, store.root, "subscriptions").where("subscription_id = 'r10'").collect()
+    assert [r.reason for r in reasons] == ["orphan_user"]
+
+    seq = store.current()["seq"]
+    assert warehouse.load_new_files(spark, *paths, store.root, RunConfig()).count() == 0
+    assert store.current()["seq"] == seq  # not even a new load time
+
+
+def test_a_load_that_breaks_a_constraint_is_refused(spark, tmp_path):
+    paths = _write(tmp_path, "long", [*USERS, LATER_USERS[0]], EVENTS)
+    root = str(tmp_path / "warehouse")
+    warehouse.load_export_files(spark, *paths, default_plans(spark), RunConfig(), root)
+    assert SnapshotStore(spark, root).read("dim_users").count() == 0
+    assert warehouse.load_report(spark, root).where("step = 'published'").first().value == 0
+
+
+def test_every_constraint_is_checked(spark):
+    users = spark.createDataFrame(
+        [(1, "a", "e", None, "s" * 21, None), (1, "a", "e" * 256, None, "s", None), (None, "u" * 51, None, None, None, "i" * 51)],
+        "user_key long, user_id string, email string, signup_date date, company_size string, industry string")
+    plans = spark.createDataFrame([(1, "p" * 21, "n" * 51), (1, "p" * 21, "n")], "plan_key long, plan_id string, plan_name string")
+    facts = spark.createDataFrame(
+        [(5, 1, 1, 20230101, "t" * 21), (6, 2, 1, 20230230, "t"), (6, 1, 3, 20270101, "t"), (None, None, None, None, None)],
+        "sub_key long, user_key long, plan_key long, date_key int, event_type string")
+    report = quality.constraint_violations(users, plans, facts, dt.date(2023, 1, 1), dt.date(2026, 12, 31))
+    assert {r.constraint_name: r.violations for r in report.collect()} == {
+        "pk_user_key": 3, "unique_user_id": 2, "len_user_id": 1, "len_email": 1, "len_company_size": 1, "len_industry": 1,
+        "pk_plan_key": 2, "unique_plan_id": 2, "len_plan_id": 2, "len_plan_name": 1,
+        "pk_sub_key": 3, "fk_user_key": 1, "fk_plan_key": 1, "fk_date_key": 2, "len_event_type": 1,
+    }
+    appended = quality.constraint_violations(users, plans, facts.where("sub_key = 5"), dt.date(2023, 1, 1), dt.date(2026, 12, 31), after=5)
+    assert appended.where("constraint_name = 'pk_sub_key'").first().violations == 1  # the key was taken before

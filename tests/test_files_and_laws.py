@@ -65,6 +65,25 @@ def test_reconciliation_accounts_for_every_row(spark, data_dir):
     assert rec[("sub_events", "loaded")] == batch.transform_batch(spark, d).count()
 
 
+def test_cleaning_sets_rejected_rows_aside(spark, data_dir, scratch):
+    d = f"{data_dir}/odd"
+    counts = {(r.table_name, r.outcome): r.row_count for r in batch.load_reconciliation(spark, d).collect()}
+
+    def aside(folder):
+        return {r.reason: r["count"] for r in spark.read.parquet(folder).groupBy("reason").count().collect()}
+
+    users = {o: n for (t, o), n in counts.items() if t == "accounts" and o not in ("loaded", "null_id")}
+    batch.clean_users(spark, d, f"{scratch}/users")
+    assert aside(f"{scratch}/users") == users and "bad_date" in users and "duplicate_id" in users
+    batch.clean_subscriptions(spark, d, f"{scratch}/events")
+    batch.transform_batch(spark, d, out_dir=f"{scratch}/batch")
+    events = {o: n for (t, o), n in counts.items() if t == "sub_events" and o != "loaded"}
+    assert aside(f"{scratch}/batch/quarantine/subscriptions") == events
+    assert aside(f"{scratch}/events") == {o: n for o, n in events.items() if o != "orphan_user"}
+    assert spark.read.parquet(f"{scratch}/batch/users").count() == batch.clean_users(spark, d).count()
+    assert spark.read.parquet(f"{scratch}/batch/report").count() == 4
+
+
 def test_bridge_closes_at_current_mrr(spark, data_dir):
     d = f"{data_dir}/sf0.01"
     last = lifecycle.mrr_bridge(spark, d).orderBy(F.desc("month_start")).first()
@@ -244,8 +263,8 @@ def test_incremental_rerun_appends_nothing_and_changes_no_user(spark, scratch):
     assert [(k, s) for k, s, _ in first] == [(3, "S10"), (4, "S11"), (5, "S12")]
     assert dict((s, u) for _, s, u in first) == {"S10": 3, "S11": 4, "S12": 2}
     store = SnapshotStore(spark, store_dir)
-    users_before = sorted(tuple(r) for r in store.read("dim_users").drop("updated_at").collect())
+    users_before = sorted(tuple(r) for r in store.read("dim_users").collect())
     second = warehouse.warehouse_incremental_load(spark, tables_dir, warehouse_dir=store_dir)
     assert second.count() == 0
-    assert sorted(tuple(r) for r in store.read("dim_users").drop("updated_at").collect()) == users_before
+    assert sorted(tuple(r) for r in store.read("dim_users").collect()) == users_before
     assert store.read("fact_subscriptions").count() == 5

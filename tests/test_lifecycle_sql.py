@@ -2,7 +2,7 @@
 
 import pytest
 
-from subledger.plans import lifecycle, lifecycle_sql
+from subledger.plans import lifecycle, lifecycle_sql, warehouse
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -18,7 +18,7 @@ CASES = [
     ("plan_mrr_month_end", lifecycle.plan_mrr_month_end, lifecycle_sql.PLAN_MRR_MONTH_END, True),
     ("net_revenue_retention", lifecycle.net_revenue_retention, lifecycle_sql.NET_REVENUE_RETENTION, True),
     ("free_to_paid_conversion", lifecycle.free_to_paid_conversion, lifecycle_sql.FREE_TO_PAID_CONVERSION, True),
-    ("dedup_facts", lifecycle.dedup_facts, lifecycle_sql.DEDUP_FACTS, False),
+    ("dedup_facts", warehouse.dedup_facts, lifecycle_sql.DEDUP_FACTS, False),
 ]
 
 
