@@ -6,18 +6,19 @@ hash function, and the smallest value stays; earlier rounds win.  Rounds go on
 until every coordinate is filled, at the latest by the rounds that fill one each.
 Two sketches agree in a share of coordinates close to the similarity of the sets.
 
-Documents that agree in a band of coordinates are candidates.  Each link is then
-confirmed on the full sets.  Within a band's bucket, documents are first compared
-with one leader, and only those that this leaves in different components are
-compared with each other: no candidate is dropped, and a large group of copies
-needs few comparisons.
+Documents that agree in a band of coordinates are candidates, and each link is
+confirmed on the full sets.  A large group of copies is not compared pair by pair.
+One of its documents leads it and meets all others.  Two documents that are linked
+although the leader does not link both must differ from it in the same shingles, and
+in enough of them that one is among the rarer half of either's differences.  Only
+documents that meet in such a shingle are looked at further, again with a leader.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subledger.llm.bytetext import SPACE, Texts, by_slice, mix, texts_of
@@ -27,7 +28,6 @@ from subledger.llm.components import components
 COORDINATES = 252
 _EMPTY = np.uint64(2**64 - 1)
 _LOW = np.uint64(2**32 - 1)
-_LEADER_ROUNDS = 2
 NO_ID = -(1 << 63)  # stands for a missing doc_id
 
 
@@ -91,7 +91,7 @@ def _profiles(docs: DataFrame, words: int, rows: int) -> DataFrame:
         sets = shingle_sets(texts_of(batch["text"]), words)
         sketch = sketches(sets)[:, : bands * rows].reshape(len(sets), bands, rows)
         keys = mix((sketch * factors).sum(axis=2) ^ mix(np.arange(1, bands + 1, dtype=np.uint64))).view(np.int64)
-        prints = np.array([[s.sum(), mix(s + np.uint64(1)).sum()] for s in sets], np.uint64).reshape(-1, 2).view(np.int64)
+        prints = _prints(sets)
         full = np.array([len(s) for s in sets], np.int64)
         lists = pa.ListArray.from_arrays(
             pa.array(np.concatenate([[0], np.cumsum((full > 0) * bands)]), pa.int32()), pa.array(keys[full > 0].reshape(-1))
@@ -105,23 +105,96 @@ def _profiles(docs: DataFrame, words: int, rows: int) -> DataFrame:
     return docs.mapInArrow(by_slice(work), schema)
 
 
+def _prints(sets: list[np.ndarray]) -> np.ndarray:
+    """Two numbers per set that hardly any other set has."""
+    return np.array([[s.sum(), mix(s + np.uint64(1)).sum()] for s in sets], np.uint64).reshape(-1, 2).view(np.int64)
+
+
 def _full_sets(docs: DataFrame, words: int) -> DataFrame:
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = shingle_sets(texts_of(batch["text"]), words)
         bounds = pa.array(np.concatenate([[0], np.cumsum([len(s) for s in sets])]), pa.int32())
         lists = pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(sets).view(np.int64)))
-        return pa.RecordBatch.from_arrays([batch["doc_id"], lists], ["doc", "shingles"])
-
-    return docs.mapInArrow(by_slice(work), "doc bigint, shingles array<bigint>")
-
-
-def _compare(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
-    """Pairs (a, b) with ``linked``, decided on the full sets."""
-    left = sets.select(F.col("doc").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("doc").alias("b"), F.col("shingles").alias("y"))
-    common = F.size(F.array_intersect("x", "y")).cast("bigint")
-    both = pairs.join(left, "a").join(right, "b").select("a", "b", common.alias("common"), (F.size("x") + F.size("y")).alias("total"))
-    return both.select("a", "b", (100 * F.col("common") >= least_percent * (F.col("total") - F.col("common"))).alias("linked"))
+        prints = _prints(sets)
+        return pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(prints[:, 0]), pa.array(prints[:, 1]), lists], ["doc", "print_a", "print_b", "shingles"])
+
+    return docs.mapInArrow(by_slice(work), "doc bigint, print_a bigint, print_b bigint, shingles array<bigint>")
+
+
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (doc, leader) with their shingles ``x`` and ``y``."""
+    left = sets.select("doc", F.col("shingles").alias("x"))
+    right = sets.select(F.col("doc").alias("leader"), F.col("shingles").alias("y"))
+    return pairs.join(left, "doc").join(right, "leader")
+
+
+def _components(nodes: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """``nodes`` with the component of each ``doc``; without links, a document is its own."""
+    if labels is None:
+        return nodes.withColumn("component", F.col("doc"))
+    found = nodes.join(labels.withColumnRenamed("node", "doc"), "doc", "left")
+    return found.withColumn("component", F.coalesce("component", "doc"))
+
+
+def _undecided(checked: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
+    """Where documents that met a leader may still meet each other: in shingles by which
+    both differ from it.
+
+    Let two sets x and y have at most ``c * (|x| + |y|)`` differences if they are linked,
+    and let ``d`` be the number of differences between x and the leader's set z.  If x is
+    linked to some y that z is not linked to, they share more than ``(d - c * (|x| -
+    |z|)) / 2`` of their differences from z.  So one of these is among the first ``reach``
+    of x, whatever the order; rare ones come first.  Documents search by those, and are
+    found by all their differences unless the leader is linked to them."""
+    c = (100 - least_percent) / (100 + least_percent)
+    both = _with_sets(checked, sets).withColumn("d", F.size("x") + F.size("y") - 2 * F.col("common"))
+    reach = F.col("d") - F.floor((F.col("d") - c * (F.size("x") - F.size("y"))) / 2 - 1e-6)
+    differences = F.concat(F.array_except("x", "y"), F.array_except("y", "x"))
+    found = both.select("group", "doc", "n", "weight", "linked", "d", reach.alias("reach"), differences.alias("differences"))
+    found = saved(found, "differences")
+    each = found.select("group", "doc", F.explode("differences").alias("shingle"))
+    common = saved(each.groupBy("group", "shingle").agg(F.count("*").alias("times")).where("times > 1"), "common_differences")
+    mine = Window.partitionBy("group", "doc")
+    shared = each.join(common, ["group", "shingle"]).select(
+        "*", F.count("*").over(mine).alias("shared"), F.row_number().over(mine.orderBy("times", "shingle")).alias("place")
+    )
+    shared = shared.join(found.drop("differences"), ["group", "doc"])
+    # differences that no other document has come before all shared ones
+    shared = shared.withColumn("seeks", F.col("d") - F.col("shared") + F.col("place") <= F.col("reach")).where("seeks OR NOT linked")
+    return shared.select(F.xxhash64("group", "shingle").alias("bucket"), "group", "doc", "n", "weight", "seeks")
+
+
+def _links(placed: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame | None:
+    """Enough links (a, b) to connect all linked documents that share a bucket.
+
+    ``placed``: bucket, group (buckets of one group may have a common leader), doc, n (set
+    size), weight (the heaviest leads) and seeks; only pairs with a seeking document
+    count."""
+    links, labels = None, None
+    while True:
+        now = saved(_components(placed, labels), "bucket_components")
+        rank = F.struct("seeks", "weight", (-F.col("doc")).alias("first"))
+        led = now.groupBy("bucket").agg(
+            F.min("component").alias("lo"), F.max("component").alias("hi"), F.max_by("doc", rank).alias("leader"), F.count_if("seeks").alias("seeking")
+        )
+        led = saved(led.where("lo != hi AND seeking > 0").select("bucket", "leader", "seeking"), "leaders")
+        if led.isEmpty():
+            return links
+        met = now.join(led, "bucket").where("doc != leader").withColumn("group", F.xxhash64("group", "leader"))
+        met = met.groupBy("group", "doc", "leader").agg(F.first("n").alias("n"), F.first("weight").alias("weight"), F.max(F.col("seeking") > 1).alias("more"))
+        both = _with_sets(met, sets).withColumn("common", F.size(F.array_intersect("x", "y")).cast("bigint"))
+        linked = 100 * F.col("common") >= least_percent * (F.size("x") + F.size("y") - F.col("common"))
+        checked = saved(both.select(*met.columns, "common", linked.alias("linked")), "checked_pairs")
+        found = checked.where("linked").select(F.col("doc").alias("a"), F.col("leader").alias("b"))
+        links = found if links is None else links.unionByName(found)
+        labels = saved(components(links), "components")
+        # groups in which no leader has connected all documents
+        rest = _components(checked.where("more"), labels)
+        split = rest.groupBy("group").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi")
+        rest = saved(rest.drop("component").join(saved(split.select("group"), "split_groups"), "group", "left_semi"), "undecided")
+        if rest.isEmpty():
+            return links
+        placed = _undecided(rest, sets, least_percent)
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, least_percent: int = 80) -> DataFrame:
@@ -136,52 +209,27 @@ def near_duplicates(docs: DataFrame, words: int = 5, least_percent: int = 80) ->
     texts = whole_texts(docs).withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID)))
     profile = saved(_profiles(texts, words, band_rows(least_percent)), "sketches")
 
-    # documents with equal sets are linked; one of them stands for all
-    prints = ["print_a", "print_b", "n_shingles"]
+    # documents with equal sets are linked; one of them stands for all.  The prints find
+    # them, and the sets themselves confirm it
+    prints = ["print_a", "print_b"]
     same = profile.where("n_shingles > 0").groupBy(*prints).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    same = saved(same.where("copies > 1").drop("copies"), "equal_sets")
-    members = profile.select("doc_id", *prints).join(same, prints, "left")
+    same = saved(same.where("copies > 1").drop("copies"), "equal_prints")
+    alike = saved(profile.join(same, prints, "left_semi").select("doc_id").distinct(), "alike_ids")
+    held = _full_sets(texts.join(alike, "doc_id", "left_semi"), words).groupBy(*prints)
+    equal = held.agg(F.min("shingles").alias("lo"), F.max("shingles").alias("hi")).where("lo = hi").select(*prints)
+    same = saved(same.join(equal, prints, "left_semi"), "equal_sets")
+    members = profile.select("doc_id", "n_shingles", *prints).join(same, prints, "left")
     members = saved(members.select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")), "set_members")
     copies = members.where("doc_id != first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
 
     alone = profile.join(copies.select(F.col("a").alias("doc_id")).distinct(), "doc_id", "left_anti")
     placed = alone.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"))
-    shared = placed.groupBy("bucket").agg(F.min("doc").alias("lo"), F.max("doc").alias("hi")).where("lo != hi").select("bucket")
-    placed = saved(placed.join(saved(shared, "buckets"), "bucket", "left_semi").distinct(), "bucket_members")
-    wanted = saved(placed.select(F.col("doc").alias("doc_id")).distinct(), "candidate_ids")
-    sets = saved(_full_sets(texts.join(wanted, "doc_id", "left_semi"), words), "full_sets")
-
-    links, refuted, labels = None, None, None
-    for turn in range(_LEADER_ROUNDS + 1):
-        now = placed.withColumn("component", F.col("doc")) if labels is None else (
-            placed.join(labels.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-        )
-        if labels is not None:  # only buckets that still hold several components matter
-            mixed = now.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi")
-            now = now.join(saved(mixed.select("bucket"), "mixed_buckets"), "bucket", "left_semi")
-        now = saved(now, "bucket_components")
-        other = now.select("bucket", F.col("doc").alias("doc2"), F.col("n").alias("n2"), F.col("component").alias("component2"))
-        if turn < _LEADER_ROUNDS:
-            leader = F.min_by(F.struct("doc2", "n2", "component2"), F.struct(F.xxhash64("doc2", F.lit(turn)), "doc2"))
-            other = saved(other.groupBy("bucket").agg(leader.alias("leader")).select("bucket", "leader.*"), "leaders")
-        pairs = now.join(other, "bucket").where(
-            (F.col("component") != F.col("component2"))
-            & (100 * F.least("n", "n2") >= least_percent * F.greatest("n", "n2"))
-            & (F.lit(turn < _LEADER_ROUNDS) | (F.col("doc") < F.col("doc2")))
-        )
-        pairs = pairs.select(F.least("doc", "doc2").alias("a"), F.greatest("doc", "doc2").alias("b")).distinct()
-        if refuted is not None:
-            pairs = pairs.join(refuted, ["a", "b"], "left_anti")
-        pairs = saved(pairs, "candidate_pairs")
-        if pairs.isEmpty():
-            if turn < _LEADER_ROUNDS:
-                continue
-            break
-        checked = saved(_compare(pairs, sets, least_percent), "checked_pairs")
-        found, missed = checked.where("linked").drop("linked"), checked.where("not linked").drop("linked")
-        links = found if links is None else links.unionByName(found)
-        refuted = missed if refuted is None else refuted.unionByName(missed)
-        labels = saved(components(links), "components")
+    shared = placed.groupBy("bucket").agg(F.min("doc").alias("lo"), F.max("doc").alias("hi"), F.count("*").alias("size")).where("lo != hi")
+    placed = saved(placed.join(saved(shared.select("bucket", "size"), "buckets"), "bucket").distinct(), "bucket_members")
+    weights = saved(placed.groupBy("doc").agg(F.sum("size").alias("weight")), "candidate_ids")
+    placed = placed.join(weights, "doc").select("bucket", F.lit(0).cast("bigint").alias("group"), "doc", "n", "weight", F.lit(True).alias("seeks"))
+    sets = saved(_full_sets(texts.join(weights.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi"), words), "full_sets")
+    links = _links(placed, sets, least_percent)
 
     edges = copies if links is None else links.unionByName(copies)
     groups = saved(components(edges), "components").select(F.col("node").alias("doc_id"), F.col("component").alias("component_id"))

@@ -75,6 +75,25 @@ def test_near_duplicates_match_all_pairs(spark, words, percent):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_a_large_group_of_near_copies(spark):
+    # copies of one text at all distances from it, some of them copied again, so that many
+    # are linked only to each other
+    rng = random.Random(8)
+    first = [f"w{i}" for i in range(120)]
+    copies = [first]
+    for _ in range(260):
+        copy = list(rng.choice(copies) if rng.random() < 0.3 else first)
+        for _ in range(rng.randrange(9)):
+            at = rng.randrange(len(copy))
+            copy[at : at + rng.randrange(2)] = [f"new{rng.randrange(10**6)}"] * rng.randrange(2)
+        copies.append(copy)
+    rows = [(i, " ".join(c), "x", "y") for i, c in enumerate(copies)]
+    got = near.near_duplicates(spark.createDataFrame(rows, COLUMNS), 3, 85).collect()
+    want = _brute([r[:2] for r in rows], 3, 85)
+    assert len({c for _, c in want.values()}) > 20
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (7, 7)]
     got = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
