@@ -5,9 +5,6 @@ blocks are sorted and named by integers; then neighbouring names are paired, the
 distinct pairs are named in turn, and so on until one name is left per text.
 Texts of one length have the same name if and only if they are equal: no hash
 decides it.  Everything runs as DataFrame operations.
-
-Only texts that might have an equal are named: those that share their length and
-a probe of their beginning, middle and end with another one.
 """
 
 from __future__ import annotations
@@ -18,7 +15,6 @@ from pyspark.sql import functions as F
 from subledger.llm.common import saved, whole_texts
 
 BLOCK = 8192  # code points
-_PROBE = 48
 _ROW = ["row_hash", "row_id"]
 
 
@@ -43,79 +39,73 @@ def _with_rows(docs: DataFrame) -> DataFrame:
     return texts.select(*_row_keys(), "doc_id", "text", "norm")
 
 
+def _hash(by: list[str]) -> Column:
+    return F.xxhash64(*by)
+
+
 def _named(rows: DataFrame, by: list[str]) -> DataFrame:
     """Replace the columns ``by`` with ``name``, the integer of their distinct value.
 
-    Names ascend with the sorted values.  They are written down once, so that a
-    task that is run again cannot give other ones; the join then has two plain
-    inputs, of which Spark splits frequent values.
-    """
-    ranks = rows.select(*by).distinct().orderBy(*by).withColumn("name", F.monotonically_increasing_id())
-    return saved(rows.join(saved(ranks, "block_names"), by).drop(*by), "named_blocks")
+    Distinct values are brought together once, sorted and numbered.  The numbers are
+    written down, so that a task that is run again cannot give other ones, and find their
+    rows by a hash of the value.  Where two values have one hash, they are numbered apart
+    and matched by the values themselves."""
+
+    def ranks(values: DataFrame) -> DataFrame:
+        values = values.select(*by).distinct().sortWithinPartitions(*by)
+        return values.withColumn("name", F.monotonically_increasing_id()).withColumn("hash", _hash(by))
+
+    hashed = rows.withColumn("hash", _hash(by))
+    names = saved(ranks(rows).select("hash", "name"), "block_names")
+    unclear = saved(names.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1").select("hash"), "shared_hashes")
+    if unclear.isEmpty():
+        return saved(hashed.drop(*by).join(names, "hash").drop("hash"), "named_blocks")
+    apart = saved(hashed.join(unclear, "hash", "left_semi").drop("hash"), "unclear_blocks")
+    renamed = saved(ranks(apart).select(*by, (-1 - F.col("name")).alias("name")), "block_names")
+    clear = hashed.drop(*by).join(names.join(unclear, "hash", "left_anti"), "hash").drop("hash")
+    return saved(clear.unionByName(apart.join(renamed, by).drop(*by)), "named_blocks")
 
 
 def name_texts(texts: DataFrame) -> DataFrame:
-    """One name per text.  ``texts``: identifying columns and ``norm``, rows
-    distinct.  Returns the identifying columns, ``size`` and ``name``; texts are
-    equal if both agree."""
+    """One name per text.  ``texts``: identifying columns and ``norm``.  Returns the
+    identifying columns, ``size`` and ``name``; texts are equal if both agree.  An empty
+    text has the name 0."""
     blocks = F.regexp_extract_all("norm", F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
-    cut = texts.select(*_ROW, F.char_length("norm").alias("size"), F.posexplode(blocks).alias("place", "block"))
-    rows = _named(saved(cut, "blocks"), ["block"])
+    cut = texts.where("norm != ''").select(*_ROW, F.char_length("norm").alias("size"), F.posexplode(blocks).alias("place", "block"))
+    rows = _named(cut, ["block"])
     done = rows.where(F.col("size") <= BLOCK)
     longest = rows.agg(F.max("size")).first()[0] or 0
     span = BLOCK
     while span < longest:
         half = F.col("place") % 2
+        # -2**63 stands for a missing right half: no value has that name
         pairs = (
             rows.where(F.col("size") > span)
             .groupBy(*_ROW, "size", F.floor(F.col("place") / 2).alias("place"))
-            .agg(F.max(F.when(half == 0, F.col("name"))).alias("a"), F.coalesce(F.max(F.when(half == 1, F.col("name"))), F.lit(-1)).alias("b"))
+            .agg(F.max(F.when(half == 0, F.col("name"))).alias("a"), F.coalesce(F.max(F.when(half == 1, F.col("name"))), F.lit(-(1 << 63))).alias("b"))
         )
         rows = _named(saved(pairs, "block_pairs"), ["a", "b"])
         done = done.unionByName(rows.where(F.col("size") <= 2 * span))
         span *= 2
-    return done.select(*_ROW, "size", "name")
+    empty = texts.where("norm = ''").select(*_ROW, F.lit(0).alias("size"), F.lit(0).cast("bigint").alias("name"))
+    return done.select(*_ROW, "size", "name").unionByName(empty)
 
 
 def _groups(docs: DataFrame) -> DataFrame:
-    """Every row of ``docs`` with the row that stays of its group: doc_id, sha and,
-    unless the row is alone, keep_id, keep_hash and group_size."""
-    size = F.char_length("norm")
-    probe = F.concat(
-        F.left("norm", F.lit(_PROBE)),
-        F.substring("norm", (size / 2).cast("int") + 1, F.lit(_PROBE)),
-        F.right("norm", F.lit(_PROBE)),
-    )
+    """Every row of ``docs`` with the row that stays of its group: doc_id, row keys, sha,
+    keep_id, keep_hash and group_size."""
     rows = _with_rows(docs)
-    profile = saved(
-        rows.select(
-            *_ROW,
-            "doc_id",
-            F.char_length("text").alias("points"),
-            size.alias("size"),
-            F.xxhash64(probe).alias("probe"),
-            F.unhex(F.sha2("norm", 256)).alias("sha"),
-        ),
-        "text_profile",
-    )
-    shared = saved(profile.groupBy("size", "probe").count().where("count > 1").select("size", "probe"), "shared_probes")
-    suspects = profile.join(shared, ["size", "probe"], "left_semi")
-    wanted = saved(suspects.where("size > 0").select(*_ROW).distinct(), "suspects")
-    names = name_texts(rows.select(*_ROW, "norm").join(wanted, _ROW, "left_semi").dropDuplicates(_ROW))
-    empty = suspects.where("size = 0").select(*_ROW, "size", F.lit(0).cast("bigint").alias("name")).distinct()
-    names = saved(names.unionByName(empty), "text_names")
-
+    names = name_texts(rows.select(*_ROW, "norm")).distinct()
+    profile = rows.select(*_ROW, "doc_id", F.char_length("text").alias("points"), F.unhex(F.sha2("norm", 256)).alias("sha"))
+    named = saved(profile.join(names, _ROW), "text_names")
     order = F.struct((-F.col("points")).alias("points"), F.col("doc_id").isNull().alias("unknown"), "doc_id", "row_hash")
-    named = suspects.select(*_ROW, "doc_id", "points").join(names, _ROW)
     groups = named.groupBy("size", "name").agg(F.min(order).alias("best"), F.count("*").alias("group_size"))
-    groups = groups.select("size", "name", "best.doc_id", "best.row_hash", "group_size").toDF("size", "name", "keep_id", "keep_hash", "group_size")
-    members = names.join(saved(groups, "text_groups"), ["size", "name"]).select(*_ROW, "keep_id", "keep_hash", "group_size")
-    return profile.join(saved(members, "text_members"), _ROW, "left")
+    groups = groups.select("size", "name", F.col("best.doc_id").alias("keep_id"), F.col("best.row_hash").alias("keep_hash"), "group_size")
+    return named.join(saved(groups, "text_groups"), ["size", "name"])
 
 
 def _stays() -> Column:
-    same = (F.col("row_hash") == F.col("keep_hash")) & F.col("doc_id").eqNullSafe(F.col("keep_id"))
-    return F.col("group_size").isNull() | same
+    return (F.col("row_hash") == F.col("keep_hash")) & F.col("doc_id").eqNullSafe(F.col("keep_id"))
 
 
 def equal_texts(docs: DataFrame) -> DataFrame:
@@ -129,8 +119,8 @@ def equal_texts(docs: DataFrame) -> DataFrame:
     """
     return _groups(docs).select(
         "doc_id",
-        F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
-        F.coalesce("group_size", F.lit(1)).cast("bigint").alias("group_size"),
+        "keep_id",
+        "group_size",
         _stays().alias("kept"),
         F.lower(F.hex("sha")).alias("text_sha256"),
     )

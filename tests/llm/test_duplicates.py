@@ -5,6 +5,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from subledger.llm import exact, near
 from subledger.llm.components import components
@@ -12,7 +13,10 @@ from subledger.llm.components import components
 COLUMNS = "doc_id long, text string, size string, component string"  # two names that the operators use as well
 
 
-def test_equal_texts_follow_the_rule(spark, monkeypatch):
+@pytest.mark.parametrize("hashes", [None, 7])
+def test_equal_texts_follow_the_rule(spark, monkeypatch, hashes):
+    if hashes:  # different blocks then share a hash
+        monkeypatch.setattr(exact, "_hash", lambda by: F.pmod(F.xxhash64(*by), F.lit(hashes)))
     monkeypatch.setattr(exact, "BLOCK", 8)  # so that short texts go through several levels of names
     rng = random.Random(3)
     texts = ["".join(rng.choice("ab é\n") for _ in range(rng.choice([0, 3, 9, 40, 70]))) for _ in range(60)]
