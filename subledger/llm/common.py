@@ -31,10 +31,10 @@ def held_out(doc_id: str | Column = "doc_id") -> Column:
 
 
 def fit_sample(
-    docs: DataFrame, labels: DataFrame, rows: int, max_chars: int, balanced: bool = False
+    docs: DataFrame, labels: DataFrame, rows: int, balanced: bool = False
 ) -> list[tuple[str, str]]:
-    """About ``rows`` labelled texts for fitting a model on the Spark driver, as
-    (label, first ``max_chars`` characters of the text).
+    """About ``rows`` labelled texts, whole, for fitting a model on the Spark driver, as
+    (label, text).
 
     ``labels`` holds ``doc_id`` and ``label``; held-out documents and null labels
     are left out.  ``balanced`` takes as many rows of each class as there are.
@@ -48,5 +48,5 @@ def fit_sample(
         share = F.when(F.col("label") == label, F.lit(min(1.0, rows / len(counts) / n))).otherwise(share)
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30) < share)
     texts = whole_texts(docs).join(F.broadcast(chosen), "doc_id")
-    found = texts.select("doc_id", "label", F.left("text", F.lit(max_chars)).alias("text")).collect()
+    found = texts.select("doc_id", "label", "text").collect()
     return [(r["label"], r["text"]) for r in sorted(found)]

@@ -88,7 +88,8 @@ def record_hashes(index: DataFrame, folder: str) -> DataFrame:
                 hashes.append(rest.digest())
         return rows[["file", "place"]].assign(hash=hashes or [b""] * len(rows))
 
-    return saved(index.select("file", "place", "size").groupBy("file").applyInPandas(read, "file string, place bigint, hash binary"), "record_hashes")
+    files = max(1, index.select("file").distinct().count())  # the index is small, the files are not
+    return saved(index.select("file", "place", "size").repartition(files, "file").groupBy("file").applyInPandas(read, "file string, place bigint, hash binary"), "record_hashes")
 
 
 def hash_tree(leaves: DataFrame, levels: int) -> list[DataFrame]:

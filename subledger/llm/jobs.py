@@ -82,12 +82,12 @@ def document_quality(spark: SparkSession, tables_dir: str, keep_at: float = 0.7)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str, reject_at: float = TOXIC_AT) -> DataFrame:
-    """Probability that each document is toxic."""
+    """Probability that each document is toxic, and where its toxic words are."""
     docs = read_table(spark, tables_dir, "documents")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    tagged = toxicity.tag_rows(docs.select("doc_id", "text"), toxicity.train(docs, labels)).select("doc.doc_id", "score")
+    tagged = toxicity.tag_rows(docs.select("doc_id", "text"), toxicity.train(docs, labels)).select("doc.doc_id", "score", "spans")
     return tagged.select(
-        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= reject_at).cast("int").alias("predicted")
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= reject_at).cast("int").alias("predicted"), "spans"
     )
 
 
@@ -105,8 +105,10 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each document goes into a mix with the target shares of languages."""
     docs = read_table(spark, tables_dir, "documents")
-    mix = mixing.fit(docs, mixing.train(docs), TARGET_SHARES)
-    return mixing.mixed(docs, mix).select("doc.doc_id", "domain", "tokens", "rate", "copies")
+    model = mixing.train(docs)
+    classified = mixing.classify(docs.select("doc_id", "text"), model)
+    mix = mixing.fit(classified, model.classes, TARGET_SHARES)
+    return mixing.mixed(classified, mix).select("doc.doc_id", "domain", "tokens", "rate", "copies")
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,13 +17,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from subledger.llm.bytetext import by_slice
-from subledger.llm.common import fit_sample, whole_texts
+from subledger.llm.common import fit_sample, held_out, whole_texts
 from subledger.llm.subword import softmax
 
-GAP, OTHER, PAD = 0, 1, 2  # anything but letters; a letter of no sample; behind the end
-STRETCH = 512  # letters that are parsed in one go; a longer text goes on with a new phrase
+GAP, PAD = 0x20, 0  # anything but letters; behind the end.  Letters are their UTF-8 bytes
+_LETTER = np.fromiter((chr(p).isalpha() for p in range(0x110000)), bool, 0x110000)
+STRETCH = 512  # bytes that are parsed in one go
+RUN_UP = 96  # bytes by which a later stretch overlaps the one before, to find its phrases again
 UNKNOWN = "und"
 
 
@@ -60,39 +63,45 @@ def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
 @dataclass
 class LanguageModel:
     languages: list[str]
-    kinds: np.ndarray  # symbol of each code point
-    tables: list[np.ndarray]  # per language, next state by state and symbol; 0: no such phrase
+    tables: list[np.ndarray]  # per language, next state by state and byte; 0: no such phrase
     costs: np.ndarray  # bits that name a place in each sample
 
-    def symbols(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    @staticmethod
+    def symbols(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Symbols of all texts, runs of gaps as one, and the bounds of each text."""
         low = [f" {t.lower()} " for t in texts]  # words at the ends are whole words too
         points = np.frombuffer("".join(low).encode("utf-32-le", "surrogatepass"), np.uint32)
         bounds = np.concatenate([[0], np.cumsum([len(t) for t in low])]).astype(np.int64)
-        found = self.kinds[points]
-        keep = np.ones(len(found), bool)
-        keep[1:] = (found[1:] != GAP) | (found[:-1] != GAP)
-        return found[keep], np.concatenate([[0], np.cumsum(keep)])[bounds]
+        letter = _LETTER[points]
+        keep = letter.copy()
+        keep[1:] |= letter[:-1]  # of a run of gaps, the first
+        keep[bounds[:-1]] = True
+        points = np.where(letter, points, GAP)
+        width = np.where(keep, 1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF), 0)
+        found = np.frombuffer(points[keep].astype("<u4").tobytes().decode("utf-32-le").encode(), np.uint8)
+        return found, np.concatenate([[0], np.cumsum(width)])[bounds]
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         """Language and confidence of each text."""
         found, bounds = self.symbols(texts)
         sizes = np.diff(bounds)
-        stretches = -(-sizes // STRETCH)
+        step = STRETCH - RUN_UP
+        stretches = 1 + np.maximum(0, -(-(sizes - STRETCH) // step))
         owner = np.repeat(np.arange(len(texts)), stretches)
         nth = np.arange(len(owner)) - np.repeat(np.cumsum(stretches) - stretches, stretches)
-        start = bounds[owner] + nth * STRETCH
+        start = bounds[owner] + nth * step
+        first = (nth == 0).astype(np.int32)
         at = start[:, None] + np.arange(STRETCH)
         grid = np.where(at < bounds[owner + 1][:, None], found[np.minimum(at, max(0, len(found) - 1))], PAD) if len(owner) else np.zeros((0, STRETCH), np.uint8)
         grid = np.ascontiguousarray(grid.T).astype(np.int32)
         bits = np.zeros((len(texts), len(self.languages)))
         for k, table in enumerate(self.tables):
-            phrases = np.ones(len(owner), np.int32)
+            phrases = first.copy()
             flat, width, state = table.ravel(), table.shape[1], np.zeros(len(owner), np.int32)
-            for symbol in grid:
+            for place, symbol in enumerate(grid):
                 state = flat[state * width + symbol].astype(np.int32)
                 ended = np.flatnonzero(state == 0)
-                phrases[ended] += 1
+                phrases[ended] += 1 if place >= RUN_UP else first[ended]
                 state[ended] = flat[symbol[ended]]  # the next phrase begins with this symbol
             bits[:, k] = np.bincount(owner, phrases, len(texts)) * self.costs[k]
         shares = softmax(-bits * np.log(2) / 4)  # phrases are not independent: temper the odds
@@ -105,42 +114,42 @@ class LanguageModel:
         )
 
 
-def fit(sample: list[tuple[str, str]], chars: int = 30_000) -> LanguageModel:
-    """Build an automaton over at most ``chars`` characters of each language, taken
-    from its texts in turn.  ``sample``: (language, text) pairs."""
-    if chars > 32_000:
+def fit(sample: list[tuple[str, str]], size: int = 30_000) -> LanguageModel:
+    """Build an automaton over whole texts of each language, up to ``size`` bytes in all.
+    A language with longer texts only is known by the beginning of its shortest.
+    ``sample``: (language, text) pairs."""
+    if size > 32_000:
         raise ValueError("states of an automaton must fit 16 bits")
     by_language: dict[str, list[str]] = defaultdict(list)
     for language, text in sample:
         by_language[language].append(text.lower())
     languages = sorted(by_language)
-    taken = {k: " ".join(t[: max(1, chars // len(by_language[k]))] for t in by_language[k])[:chars] for k in languages}
-    points = range(0x110000)
-    kinds = np.fromiter((OTHER if chr(p).isalpha() else GAP for p in points), np.uint8, len(points))
-    letters = sorted({c for text in taken.values() for c in text if c.isalpha()}, key=lambda c: (-sum(t.count(c) for t in taken.values()), c))
-    for symbol, letter in enumerate(letters[:250], start=PAD + 1):
-        kinds[ord(letter)] = symbol
-    model = LanguageModel(languages, kinds, [], np.zeros(len(languages)))
+    model = LanguageModel(languages, [], np.zeros(len(languages)))
     for k, language in enumerate(languages):
-        symbols, _ = model.symbols([taken[language]])
+        parts, room = [], size
+        for text in by_language[language]:
+            symbols, _ = model.symbols([text])
+            if len(symbols) <= room:
+                parts.append(symbols)
+                room -= len(symbols)
+        symbols = np.concatenate(parts) if parts else model.symbols([min(by_language[language], key=len)])[0][:size]
         moves = suffix_automaton(symbols.tolist())
-        table = np.zeros((len(moves) + 1, PAD + 1 + min(len(letters), 250)), np.uint16)
+        table = np.zeros((len(moves) + 1, 256), np.uint16)
         for state, move in enumerate(moves):
             table[state, list(move)] = list(move.values())
         table[:, PAD] = len(moves)  # a last state that is never left
         table[len(moves)] = len(moves)
-        table[:, OTHER] = 0
         model.tables.append(table)
         model.costs[k] = np.log2(len(symbols) + 2)
     return model
 
 
-def train(docs: DataFrame, rows_per_language: int = 100, max_chars: int = 1000) -> LanguageModel:
+def train(docs: DataFrame, rows_per_language: int = 100) -> LanguageModel:
     """Learn every non-null value of ``lang`` from about ``rows_per_language``
-    documents each, at most ``max_chars`` characters of a document."""
+    documents each."""
     labels = docs.select("doc_id", docs["lang"].alias("label"))
-    languages = labels.where("label is not null").select("label").distinct().count()
-    return fit(fit_sample(docs, labels, rows_per_language * max(1, languages), max_chars, balanced=True))
+    languages = labels.where(F.col("label").isNotNull() & ~held_out()).select("label").distinct().count()
+    return fit(fit_sample(docs, labels, rows_per_language * max(1, languages), balanced=True))
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -28,8 +28,9 @@ from subledger.llm.common import fit_sample, saved
 
 @dataclass
 class Mix:
-    model: subword.SubwordModel
+    domains: list[str]
     steps: list[list[float]]
+    missed: float = 0.0  # largest part of a domain's target that the steps still miss
 
     def rate(self, shares: Column) -> Column:
         """A document's rate, from its domain probabilities."""
@@ -40,15 +41,16 @@ class Mix:
         return rate
 
 
-def train(docs: DataFrame, domain: str = "lang", rows: int = 3000, max_chars: int = 2000) -> subword.SubwordModel:
+def train(docs: DataFrame, domain: str = "lang", rows: int = 2000) -> subword.SubwordModel:
     """Learn the domains that the column ``domain`` names from about ``rows``
-    documents, up to ``max_chars`` characters of each."""
-    return subword.fit(fit_sample(docs, docs.select("doc_id", F.col(domain).alias("label")), rows, max_chars, balanced=True), epochs=3)
+    documents."""
+    return subword.fit(fit_sample(docs, docs.select("doc_id", F.col(domain).alias("label")), rows, balanced=True), epochs=3)
 
 
 def classify(docs: DataFrame, model: subword.SubwordModel) -> DataFrame:
     """Every row of ``docs`` as ``doc``, with tokens (words between white space)
-    and shares (probability of each domain)."""
+    and shares (probability of each domain).  Written down, as every step of the fit reads
+    it."""
     schema = T.StructType([T.StructField("doc", docs.schema), T.StructField("tokens", T.LongType()), T.StructField("shares", T.ArrayType(T.DoubleType()))])
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -60,46 +62,50 @@ def classify(docs: DataFrame, model: subword.SubwordModel) -> DataFrame:
         return pa.RecordBatch.from_arrays([batch["doc"], pa.array(tokens), lists], ["doc", "tokens", "shares"])
 
     whole = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
-    return whole.mapInArrow(by_slice(work), schema)
+    return saved(whole.mapInArrow(by_slice(work), schema), "domain_shares")
 
 
-def fit(docs: DataFrame, model: subword.SubwordModel, weights: dict[str, float], tolerance: float = 1e-3, most_steps: int = 50) -> Mix:
+def fit(classified: DataFrame, domains: list[str], weights: dict[str, float], tolerance: float = 1e-3, most_steps: int = 200) -> Mix:
     """Find the steps that bring each domain to its weight of all tokens.
 
     The total stays as it is.  A domain without a weight keeps its tokens, and
     weights are relative to what is left.  Domains without tokens cannot be
-    reached and are left out.
+    reached and are left out.  If ``most_steps`` do not suffice, ``missed`` of the result
+    says what is left.
     """
-    mix = Mix(model, [])
-    known = saved(classify(docs.select("text"), model).select("tokens", "shares").where("tokens > 0"), "domain_shares")
+    mix = Mix(domains, [])
+    if not domains:
+        return mix
+    known = classified.select("tokens", "shares").where("tokens > 0")
 
     def totals() -> np.ndarray:
         part = F.col("tokens") * mix.rate(F.col("shares"))
-        row = known.agg(*(F.sum(part * F.col("shares")[k]) for k in range(len(model.classes)))).first()
+        row = known.agg(*(F.sum(part * F.col("shares")[k]) for k in range(len(domains)))).first()
         return np.array([x or 0.0 for x in row])
 
     natural = now = totals()
-    named = np.array([weights.get(c, 0.0) if n > 0 else 0.0 for c, n in zip(model.classes, natural)])
+    named = np.array([weights.get(c, 0.0) if n > 0 else 0.0 for c, n in zip(domains, natural)])
     target = natural.copy()
     if named.sum() > 0:
         free = named > 0
         target[free] = named[free] / named.sum() * natural[free].sum()
     reach = natural > 0
-    while reach.any() and (np.abs(now - target)[reach] / target[reach]).max() > tolerance and len(mix.steps) < most_steps:
+    while True:
+        mix.missed = float((np.abs(now - target)[reach] / np.maximum(target[reach], 1e-9)).max(initial=0.0))
+        if mix.missed <= tolerance or len(mix.steps) >= most_steps:
+            return mix
         mix.steps.append(np.divide(now - target, natural, out=np.zeros(len(now)), where=reach).tolist())
         now = totals()
-    return mix
 
 
-def mixed(docs: DataFrame, mix: Mix) -> DataFrame:
+def mixed(classified: DataFrame, mix: Mix) -> DataFrame:
     """``doc`` with tokens, domain (the likeliest), rate and copies: how often the
     document goes into the mix.  The part of a rate below one decides by a hash of
     the document.  Texts without words have a copy each."""
     rate = F.when(F.col("tokens") > 0, mix.rate(F.col("shares"))).otherwise(F.lit(1.0))
     chance = F.pmod(F.xxhash64("doc.doc_id", "doc.text"), F.lit(1 << 30)) / (1 << 30)
-    names = F.array(*(F.lit(c) for c in mix.model.classes))
-    found = classify(docs, mix.model).withColumn("rate", rate)
-    return found.select(
+    names = F.array(*(F.lit(c) for c in mix.domains)).cast("array<string>")
+    return classified.withColumn("rate", rate).select(
         "doc",
         "tokens",
         F.element_at(names, F.array_position("shares", F.array_max("shares")).cast("int")).alias("domain"),
@@ -116,6 +122,7 @@ def mix_documents(docs: DataFrame, weights: dict[str, float], domain: str = "lan
     """
     if docs.where(F.col(domain).isNotNull()).isEmpty():
         return docs
-    mix = fit(docs, train(docs, domain), weights)
-    repeated = mixed(docs, mix).where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    model = train(docs, domain)
+    classified = classify(docs, model)
+    repeated = mixed(classified, fit(classified, model.classes, weights)).where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return repeated.select("doc.*")

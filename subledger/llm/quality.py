@@ -10,15 +10,16 @@ from subledger.llm.bytetext import by_slice, texts_of
 from subledger.llm.common import fit_sample, whole_texts
 
 
-def train(docs: DataFrame, labels: DataFrame, rows: int = 3000, max_chars: int = 2000) -> subword.SubwordModel:
-    """Learn from about ``rows`` labelled documents, up to ``max_chars`` characters
-    of each.  ``labels``: doc_id and label (1: good)."""
-    return subword.fit(fit_sample(docs, labels, rows, max_chars))
+def train(docs: DataFrame, labels: DataFrame, rows: int = 2000) -> subword.SubwordModel:
+    """Learn from about ``rows`` labelled documents.  ``labels``: doc_id and label (1:
+    good)."""
+    return subword.fit(fit_sample(docs, labels, rows))
 
 
 def score_quality(docs: DataFrame, model: subword.SubwordModel, good: str = "1") -> DataFrame:
     """Probability of the class ``good`` for every whole text: doc_id, score.
-    Null and empty texts get the share of that class in the labelled sample."""
+    Null and empty texts get the share of that class in the labelled sample.  A model
+    that never saw the class scores 0."""
     column = model.classes.index(good) if good in model.classes else None
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -48,15 +48,14 @@ class SubwordModel:
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
-    e = np.exp(logits - logits.max(axis=-1, keepdims=True))
+    e = np.exp(logits - logits.max(axis=-1, keepdims=True, initial=-np.inf))
     return e / e.sum(axis=-1, keepdims=True)
 
 
 def fit(sample: list[tuple[str, str]], *, bits: int = 17, width: int = 8, epochs: int = 6, rate: float = 0.5, seed: int = 0) -> SubwordModel:
-    """Train on (label, text) pairs; texts without a feature are left out."""
+    """Train on (label, text) pairs; texts without a feature are left out.  Without any
+    pair the model knows no class."""
     classes = sorted({label for label, _ in sample})
-    if not classes:
-        raise ValueError("no labelled texts to learn from")
     rng = np.random.default_rng(seed)
     table = rng.uniform(-1 / width, 1 / width, (1 << bits, width)).astype(np.float32)
     weights, bias = np.zeros((width, len(classes)), np.float32), np.zeros(len(classes), np.float32)

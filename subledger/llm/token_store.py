@@ -202,4 +202,5 @@ def read_token_store(manifest: DataFrame, keys: DataFrame) -> DataFrame:
 
     wanted = keys.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NULL_KEY)).alias("key")).distinct()
     routed = wanted.mapInPandas(route, "key bigint, shard bigint")
-    return routed.groupBy("shard").applyInPandas(read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    # keys are small, so Spark would read all shards in one task
+    return routed.repartition(max(1, len(shards)), "shard").groupBy("shard").applyInPandas(read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")

@@ -5,8 +5,9 @@ space, and word BPE that drops white space) never merge across the start of a
 white-space character that stands alone between two words, nor from a word's
 letters into the ASCII punctuation behind them.  A text is cut at those places
 and each distinct piece is encoded once per batch and remembered by the Python
-worker.  Texts with runs of white space are encoded in one go, so every text
-gets exactly the ids that the tokenizers library gives for the whole of it.
+worker.  Texts with runs of white space, with the name of a special token, or with a
+letter that falls apart when lower-cased are encoded in one go.  So every text gets
+exactly the ids that the tokenizers library gives for the whole of it.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 
-_UNSAFE = re.compile(r"\s\s|\x00")
+_UNSAFE = r"\s\s|\x00|\u0130"
 _WORD = re.compile(r"(\n?)( ?[^\W\d_]+)([!-/:-@\[-`{-~]*)")
 
 
@@ -34,7 +35,8 @@ class PieceEncoder(dict):
 
         super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.unsafe = re.compile("|".join([_UNSAFE, *special]), re.IGNORECASE)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.max_words, self.batch_chars = max_words, batch_chars
         self.folds = self._ids(" A") == self._ids("a")  # neither case nor a leading space matters
@@ -77,7 +79,7 @@ class PieceEncoder(dict):
             self.clear()
             self[""] = b""
         cut = [
-            None if _UNSAFE.search(t) else t.replace(" ", "\0 ").replace("\n", "\0\n").split("\0") for t in texts
+            None if self.unsafe.search(t) else t.replace(" ", "\0 ").replace("\n", "\0\n").split("\0") for t in texts
         ]
         ids = self._pieces(set().union(*filter(None, cut)))
         for text, pieces in zip(texts, cut):

@@ -24,7 +24,6 @@ _TAGS = "score double, spans array<struct<start: bigint, end: bigint, score: dou
 _STOP = np.zeros(256, bool)
 _STOP[list(b".!?\n")] = True
 STEMS = (5, 6, 7)  # bytes
-MAX_CHAIN = 256  # words; a longer sentence goes on in a new chain
 
 
 @dataclass
@@ -47,9 +46,7 @@ def chains_of(texts: Texts) -> Chains:
     stops = np.concatenate([[0], np.cumsum(_STOP[texts.data])])[start]
     opens = np.ones(len(start), bool)
     opens[1:] = (stops[1:] != stops[:-1]) | (owner[1:] != owner[:-1])
-    first = np.flatnonzero(opens)
-    place = np.arange(len(start)) - np.repeat(first, np.diff([*first, len(start)]))
-    begin = np.flatnonzero(place % MAX_CHAIN == 0)
+    begin = np.flatnonzero(opens)
     return Chains(start, end, owner, features, begin, np.diff([*begin, len(start)]))
 
 
@@ -139,10 +136,10 @@ class ToxicityModel:
 
     def mass(self, texts: int, chains: Chains, marginal: np.ndarray) -> np.ndarray:
         """Toxic evidence of each text; squares keep many faint doubts from adding up."""
-        return np.minimum(np.bincount(chains.text, marginal**2, texts), 5.0)
+        return np.log1p(np.bincount(chains.text, marginal**2, texts))
 
     def score(self, mass: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-(self.scale[0] * mass + self.scale[1])))
+        return np.exp(-np.logaddexp(0, -(self.scale[0] * mass + self.scale[1])))
 
 
 def fit(sample: list[tuple[str, str]], *, bits: int = 18, epochs: int = 12, rate: float = 0.5) -> ToxicityModel:
@@ -150,11 +147,11 @@ def fit(sample: list[tuple[str, str]], *, bits: int = 18, epochs: int = 12, rate
 
     Words are labelled by ``label_words`` within toxic documents.  Weights follow
     the gradient of the chains' log-likelihood (Adagrad), then the document score
-    is calibrated on the same sample.
+    is calibrated on the same sample.  Without any pair, every text scores 0.
     """
     target = np.array([label == "1" for label, _ in sample], bool)
     if not len(target):
-        raise ValueError("no labelled texts to learn from")
+        return ToxicityModel(np.zeros(1 << bits, np.float32), -4.0, np.ones((2, 2)), (0.0, -np.inf), bits)
     chains = chains_of_all([text for _, text in sample])
     gold = label_words(chains, target).astype(float)
     table = np.zeros(1 << bits)
@@ -195,10 +192,10 @@ def _calibrate(mass: np.ndarray, target: np.ndarray) -> tuple[float, float]:
     return float(max(w[0], 0.0)), float(w[1])
 
 
-def train(docs: DataFrame, labels: DataFrame, rows: int = 3000, max_chars: int = 2000) -> ToxicityModel:
-    """Learn from about ``rows`` labelled documents, up to ``max_chars`` characters
-    of each.  ``labels``: doc_id and label (1: toxic)."""
-    return fit(fit_sample(docs, labels, rows, max_chars))
+def train(docs: DataFrame, labels: DataFrame, rows: int = 2000) -> ToxicityModel:
+    """Learn from about ``rows`` labelled documents.  ``labels``: doc_id and label (1:
+    toxic)."""
+    return fit(fit_sample(docs, labels, rows))
 
 
 def tag_rows(docs: DataFrame, model: ToxicityModel, span_at: float = 0.5) -> DataFrame:

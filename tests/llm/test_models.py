@@ -94,8 +94,11 @@ def test_quality_learns_and_scores_odd_rows(docs):
 
 
 def test_mixing_reaches_the_target_shares(docs):
-    mix = mixing.fit(docs, mixing.train(docs), {"en": 0.5, "de": 0.5})
-    rows = mixing.mixed(docs, mix).select("doc.doc_id", "tokens", "domain", "rate", "copies").collect()
+    model = mixing.train(docs)
+    classified = mixing.classify(docs, model)
+    mix = mixing.fit(classified, model.classes, {"en": 0.5, "de": 0.5})
+    assert mix.missed <= 1e-3
+    rows = mixing.mixed(classified, mix).select("doc.doc_id", "tokens", "domain", "rate", "copies").collect()
     assert len(rows) == docs.count() and all(r.rate >= 0 for r in rows)
     whole = sum(r.tokens for r in rows)
     for name in ("en", "de"):

@@ -10,7 +10,7 @@ import pytest
 from subledger.llm import packing, token_store
 from subledger.llm.tokens import PieceEncoder, read_spec
 
-ODD = [None, "", " ", "a", "  two  spaces ", "I'm don't, 's 'S it's.\n\nX", "é é .́ x", "a\tb", "²³ 12ab x_y", "<|endoftext|> hi", "ΑΣ İ", "x\n", "long " * 3000]
+ODD = [None, "", " ", "a", "  two  spaces ", "I'm don't, 's 'S it's.\n\nX", "é é .́ x", "a\tb", "²³ 12ab x_y", "<|endoftext|> hi", "ΑΣ İ", "ALİ geldi", "ALİ.", "Ali geldi, ALI.", "hi<|endoftext|> [UNK] <pad>", "x\n", "long " * 3000]
 
 
 def _rows():
@@ -22,7 +22,6 @@ def _ids(name):
     from tokenizers import Tokenizer
 
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    whole.encode_special_tokens = True
     return lambda text: whole.encode(text or "", add_special_tokens=False).ids
 
 
