@@ -106,7 +106,7 @@ def mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each document goes into a mix with the target shares of languages."""
     docs = read_table(spark, tables_dir, "documents")
     model = mixing.train(docs)
-    classified = mixing.classify(docs.select("doc_id", "text"), model)
+    classified = mixing.classify(docs, model, keep=["doc_id"])
     mix = mixing.fit(classified, model.classes, TARGET_SHARES)
     return mixing.mixed(classified, mix).select("doc.doc_id", "domain", "tokens", "rate", "copies")
 

@@ -47,11 +47,12 @@ def train(docs: DataFrame, domain: str = "lang", rows: int = 2000) -> subword.Su
     return subword.fit(fit_sample(docs, docs.select("doc_id", F.col(domain).alias("label")), rows, balanced=True), epochs=3)
 
 
-def classify(docs: DataFrame, model: subword.SubwordModel) -> DataFrame:
-    """Every row of ``docs`` as ``doc``, with tokens (words between white space)
-    and shares (probability of each domain).  Written down, as every step of the fit reads
-    it."""
-    schema = T.StructType([T.StructField("doc", docs.schema), T.StructField("tokens", T.LongType()), T.StructField("shares", T.ArrayType(T.DoubleType()))])
+def classify(docs: DataFrame, model: subword.SubwordModel, keep: list[str] | None = None) -> DataFrame:
+    """Every row of ``docs`` as ``doc`` (its columns ``keep``, or all), with chance (from 0
+    to 1, by a hash of id and text), tokens (words between white space) and shares
+    (probability of each domain).  Written down, as every step of the fit reads it."""
+    keep = keep or docs.columns
+    schema = T.StructType([T.StructField("doc", docs.select(*keep).schema), T.StructField("chance", T.DoubleType()), T.StructField("tokens", T.LongType()), T.StructField("shares", T.ArrayType(T.DoubleType()))])
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = texts_of(batch["text"])
@@ -59,9 +60,10 @@ def classify(docs: DataFrame, model: subword.SubwordModel) -> DataFrame:
         shares = model.predict(texts)
         bounds = pa.array(np.arange(len(texts) + 1) * shares.shape[1], pa.int32())
         lists = pa.ListArray.from_arrays(bounds, pa.array(shares.reshape(-1)))
-        return pa.RecordBatch.from_arrays([batch["doc"], pa.array(tokens), lists], ["doc", "tokens", "shares"])
+        return pa.RecordBatch.from_arrays([batch["doc"], batch["chance"], pa.array(tokens), lists], ["doc", "chance", "tokens", "shares"])
 
-    whole = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
+    chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
+    whole = docs.select(F.struct(*(docs[c] for c in keep)).alias("doc"), chance.alias("chance"), F.coalesce("text", F.lit("")).alias("text"))
     return saved(whole.mapInArrow(by_slice(work), schema), "domain_shares")
 
 
@@ -103,14 +105,13 @@ def mixed(classified: DataFrame, mix: Mix) -> DataFrame:
     document goes into the mix.  The part of a rate below one decides by a hash of
     the document.  Texts without words have a copy each."""
     rate = F.when(F.col("tokens") > 0, mix.rate(F.col("shares"))).otherwise(F.lit(1.0))
-    chance = F.pmod(F.xxhash64("doc.doc_id", "doc.text"), F.lit(1 << 30)) / (1 << 30)
     names = F.array(*(F.lit(c) for c in mix.domains)).cast("array<string>")
     return classified.withColumn("rate", rate).select(
         "doc",
         "tokens",
         F.element_at(names, F.array_position("shares", F.array_max("shares")).cast("int")).alias("domain"),
         "rate",
-        (F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("int")).cast("int").alias("copies"),
+        (F.floor("rate") + (F.col("chance") < F.col("rate") - F.floor("rate")).cast("int")).cast("int").alias("copies"),
     )
 
 

@@ -8,7 +8,8 @@ Two sketches agree in a share of coordinates close to the similarity of the sets
 
 Documents that agree in a band of coordinates are candidates, and each link is
 confirmed on the full sets.  A large group of copies is not compared pair by pair.
-One of its documents leads it and meets all others.  Two documents that are linked
+One of its documents leads it and meets all others.  If that leaves up to ``TOGETHER``
+documents undecided, one task compares them.  In a larger group, two documents that are linked
 although the leader does not link both must differ from it in the same shingles, and
 in enough of them that one is among the rarer half of either's differences.  Only
 documents that meet in such a shingle are looked at further, again with a leader.
@@ -16,7 +17,10 @@ documents that meet in such a shingle are looked at further, again with a leader
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +32,7 @@ from subledger.llm.components import components
 COORDINATES = 252
 _EMPTY = np.uint64(2**64 - 1)
 _LOW = np.uint64(2**32 - 1)
+TOGETHER = 256  # documents whose full sets one task may hold
 NO_ID = -(1 << 63)  # stands for a missing doc_id
 
 
@@ -136,6 +141,34 @@ def _components(nodes: DataFrame, labels: DataFrame | None) -> DataFrame:
     return found.withColumn("component", F.coalesce("component", "doc"))
 
 
+def _links_within(least_percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Tie all linked documents of one small group together: a, b."""
+
+    def work(group: pd.DataFrame) -> pd.DataFrame:
+        docs, sizes = group["doc"].to_numpy(), group["shingles"].map(len).to_numpy()
+        owner = np.repeat(np.arange(len(docs)), sizes)
+        _, number, times = np.unique(np.concatenate(group["shingles"].to_list()), return_inverse=True, return_counts=True)
+        column = np.cumsum(times > 1)[number] - 1
+        shared = times[number] > 1
+        order = np.argsort(column[shared], kind="stable")
+        owner, column = owner[shared][order], column[shared][order]
+        common = np.zeros((len(docs), len(docs)))
+        for at in range(0, int(column.max(initial=-1)) + 1, 4096):
+            a, b = np.searchsorted(column, [at, at + 4096])
+            has = np.zeros((len(docs), 4096), np.float32)
+            has[owner[a:b], column[a:b] - at] = 1
+            common += has @ has.T
+        linked = 100 * common >= least_percent * (sizes[:, None] + sizes - common)
+        np.fill_diagonal(linked, True)
+        first, before = np.arange(len(docs)), None
+        while before is None or (first != before).any():
+            before, first = first, np.where(linked, first, len(docs)).min(axis=1)
+        tied = first != np.arange(len(docs))
+        return pd.DataFrame({"a": docs[tied], "b": docs[first[tied]]})
+
+    return work
+
+
 def _undecided(checked: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
     """Where documents that met a leader may still meet each other: in shingles by which
     both differ from it.
@@ -160,7 +193,11 @@ def _undecided(checked: DataFrame, sets: DataFrame, least_percent: int) -> DataF
     )
     shared = shared.join(found.drop("differences"), ["group", "doc"])
     # differences that no other document has come before all shared ones
-    shared = shared.withColumn("seeks", F.col("d") - F.col("shared") + F.col("place") <= F.col("reach")).where("seeks OR NOT linked")
+    shared = saved(shared.withColumn("seeks", F.col("d") - F.col("shared") + F.col("place") <= F.col("reach")), "shared_differences")
+    # two documents that the leader is not linked to search for each other both
+    sought = shared.where("seeks AND linked").select("group", "shingle").distinct()
+    held = shared.where("NOT seeks AND NOT linked").join(sought, ["group", "shingle"], "left_semi")
+    shared = shared.where("seeks").unionByName(held)
     return shared.select(F.xxhash64("group", "shingle").alias("bucket"), "group", "doc", "n", "weight", "seeks")
 
 
@@ -190,10 +227,14 @@ def _links(placed: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame
         labels = saved(components(links), "components")
         # groups in which no leader has connected all documents
         rest = _components(checked.where("more"), labels)
-        split = rest.groupBy("group").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi")
-        rest = saved(rest.drop("component").join(saved(split.select("group"), "split_groups"), "group", "left_semi"), "undecided")
+        split = rest.groupBy("group").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("size")).where("lo != hi")
+        rest = saved(rest.drop("component").join(saved(split.select("group", "size"), "split_groups"), "group"), "undecided")
+        small = rest.where(F.col("size") <= TOGETHER).select("group", "doc").join(sets.select("doc", "shingles"), "doc")
+        links = links.unionByName(saved(small.groupBy("group").applyInPandas(_links_within(least_percent), "a bigint, b bigint"), "small_group_links"))
+        rest = rest.where(F.col("size") > TOGETHER)
         if rest.isEmpty():
             return links
+        labels = saved(components(links), "components")
         placed = _undecided(rest, sets, least_percent)
 
 

@@ -79,7 +79,9 @@ def test_near_duplicates_match_all_pairs(spark, words, percent):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
-def test_a_large_group_of_near_copies(spark):
+@pytest.mark.parametrize("together", [4, 256])
+def test_a_large_group_of_near_copies(spark, monkeypatch, together):
+    monkeypatch.setattr(near, "TOGETHER", together)
     # copies of one text at all distances from it, some of them copied again, so that many
     # are linked only to each other
     rng = random.Random(8)
