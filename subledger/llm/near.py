@@ -12,7 +12,9 @@ One of its documents leads it and meets all others.  If that leaves up to ``TOGE
 documents undecided, one task compares them.  In a larger group, two documents that are linked
 although the leader does not link both must differ from it in the same shingles, and
 in enough of them that one is among the rarer half of either's differences.  Only
-documents that meet in such a shingle are looked at further, again with a leader.
+documents that meet in such a shingle are looked at further, again with a leader.  What
+``LEADER_ROUNDS`` rounds leave over are documents that share a passage but little else;
+they are compared in blocks.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ COORDINATES = 252
 _EMPTY = np.uint64(2**64 - 1)
 _LOW = np.uint64(2**32 - 1)
 TOGETHER = 256  # documents whose full sets one task may hold
+LEADER_ROUNDS = 3
 NO_ID = -(1 << 63)  # stands for a missing doc_id
 
 
@@ -207,7 +210,7 @@ def _links(placed: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame
     ``placed``: bucket, group (buckets of one group may have a common leader), doc, n (set
     size), weight (the heaviest leads) and seeks; only pairs with a seeking document
     count."""
-    links, labels = None, None
+    links, labels, left = None, None, LEADER_ROUNDS
     while True:
         now = saved(_components(placed, labels), "bucket_components")
         rank = F.struct("seeks", "weight", (-F.col("doc")).alias("first"))
@@ -229,8 +232,16 @@ def _links(placed: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame
         rest = _components(checked.where("more"), labels)
         split = rest.groupBy("group").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("size")).where("lo != hi")
         rest = saved(rest.drop("component").join(saved(split.select("group", "size"), "split_groups"), "group"), "undecided")
-        small = rest.where(F.col("size") <= TOGETHER).select("group", "doc").join(sets.select("doc", "shingles"), "doc")
-        links = links.unionByName(saved(small.groupBy("group").applyInPandas(_links_within(least_percent), "a bigint, b bigint"), "small_group_links"))
+        left -= 1
+        now = rest if left == 0 else rest.where(F.col("size") <= TOGETHER)
+        # a group that is too large for one task is dealt into parts, and each pair of parts is a task
+        parts = F.when(F.col("size") <= TOGETHER, 1).otherwise(F.ceil(F.col("size") * 2 / TOGETHER))
+        now = now.withColumn("part", F.pmod(F.xxhash64("doc"), parts)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)))
+        now = now.select("group", F.least("part", "other").alias("lo"), F.greatest("part", "other").alias("hi"), "doc")
+        now = now.join(sets.select("doc", "shingles"), "doc").groupBy("group", "lo", "hi")
+        links = links.unionByName(saved(now.applyInPandas(_links_within(least_percent), "a bigint, b bigint"), "group_links"))
+        if left == 0:
+            return links
         rest = rest.where(F.col("size") > TOGETHER)
         if rest.isEmpty():
             return links
