@@ -67,7 +67,7 @@ def classify(docs: DataFrame, model: subword.SubwordModel, keep: list[str] | Non
     return saved(whole.mapInArrow(by_slice(work), schema), "domain_shares")
 
 
-def fit(classified: DataFrame, domains: list[str], weights: dict[str, float], tolerance: float = 1e-3, most_steps: int = 200) -> Mix:
+def fit(classified: DataFrame, domains: list[str], weights: dict[str, float], tolerance: float = 1e-3, most_steps: int = 50) -> Mix:
     """Find the steps that bring each domain to its weight of all tokens.
 
     The total stays as it is.  A domain without a weight keeps its tokens, and
