@@ -28,12 +28,16 @@ def _users_after_dedup(accounts: DataFrame) -> DataFrame:
 
 
 def clean_users(accounts: DataFrame) -> DataFrame:
-    """Dimension-ready users: keep-first per user_id, strict signup date (rows whose
-    date does not parse are dropped), lower-cased email, ``unknown`` for a missing
-    size or industry.  Keeps ``_rid`` when the input has it."""
-    d = _users_after_dedup(accounts)
+    """Dimension-ready users: keep-first per user_id, then :func:`parse_users`.  Keeps
+    ``_rid`` when the input has it."""
+    return parse_users(keep_first(accounts, "user_id"), *[c for c in ("_rid",) if c in accounts.columns])
+
+
+def parse_users(accounts: DataFrame, *keep: str) -> DataFrame:
+    """Strict signup date (rows whose date does not parse are dropped), lower-cased email,
+    ``unknown`` for a missing size or industry; also the columns named in ``keep``."""
+    d = accounts.withColumn("_date", strict_date("signup_date"))
     d = d.where(F.col("signup_date").isNull() | F.col("_date").isNotNull())
-    extra = [c for c in ("_rid",) if c in accounts.columns]
     return d.select(
         "user_id",
         F.lower("email").alias("email"),
@@ -42,7 +46,7 @@ def clean_users(accounts: DataFrame) -> DataFrame:
         F.coalesce("industry", F.lit("unknown")).alias("industry"),
         "src_file",
         "line_no",
-        *extra,
+        *keep,
     )
 
 

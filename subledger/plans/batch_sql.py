@@ -227,3 +227,31 @@ v AS (
 SELECT table_name, day AS landing_date, rule, count(*) AS rows_landed, count(*) FILTER (WHERE bad) AS violations,
        CAST(round(CAST(100 * count(*) FILTER (WHERE bad) AS DOUBLE) / count(*) + 1e-9, 2) AS DECIMAL(10,2)) AS violation_pct
 FROM v GROUP BY ALL"""
+
+USER_DIMENSION_HISTORY = f"""WITH exported AS (
+  SELECT {_na('user_id')}, {_na('email')}, {_na('signup_date')}, {_na('company_size')}, {_na('industry')},
+         src_file, line_no, ingested_at
+  FROM accounts),
+first_in_file AS (
+  SELECT * FROM exported WHERE user_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY src_file, user_id ORDER BY line_no) = 1),
+cleaned AS (
+  SELECT user_id, lower(email) AS email, {_strict('signup_date')} AS day, coalesce(company_size, 'unknown') AS company_size,
+         coalesce(industry, 'unknown') AS industry, ingested_at, src_file
+  FROM first_in_file
+  WHERE signup_date IS NULL OR {_strict('signup_date')} IS NOT NULL),
+states AS (
+  SELECT * FROM cleaned
+  WHERE length(user_id) <= 50 AND coalesce(length(email), 0) <= 255 AND length(company_size) <= 20 AND length(industry) <= 50
+  UNION ALL
+  SELECT user_id, email, signup_date, company_size, industry, NULL, NULL FROM account_dim),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ingested_at NULLS FIRST, src_file NULLS FIRST) AS n FROM states),
+changes AS (
+  SELECT b.* FROM numbered b LEFT JOIN numbered a ON a.user_id = b.user_id AND a.n = b.n - 1
+  WHERE a.n IS NULL OR a.email IS DISTINCT FROM b.email OR a.company_size IS DISTINCT FROM b.company_size
+     OR a.industry IS DISTINCT FROM b.industry)
+SELECT c.user_id, CAST(row_number() OVER w AS INTEGER) AS version, c.email, f.day AS signup_date, c.company_size, c.industry,
+       c.ingested_at AS valid_from, lead(c.ingested_at) OVER w AS valid_to
+FROM changes c JOIN numbered f ON f.user_id = c.user_id AND f.n = 1
+WINDOW w AS (PARTITION BY c.user_id ORDER BY c.n)"""

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subledger.config import DEFAULT, RunConfig, run_folder
-from subledger.operators import churn_model, cleaning, lifecycle
+from subledger.operators import churn_model, cleaning, history, lifecycle
 from subledger.operators import usage as u
+from subledger.operators import warehouse as wh
 from subledger.plans import warehouse
 from subledger.sources import tables
 
+log = logging.getLogger(__name__)
+
 
 def landed_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaned, deduplicated usage events every usage job works on."""
@@ -126,3 +130,42 @@ def churn_risk_model(spark: SparkSession, tables_dir: str, config: RunConfig = D
     """Churn scores of the customers who pay at the end of the batch, from their plan
     history and latest 30 days of usage."""
     return churn_model.train_and_score(*churn_features(spark, tables_dir, config)).scores
+
+
+def usage_fact_load(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT,
+                    warehouse_dir: str | None = None) -> DataFrame:
+    """Load the batch into the warehouse, then its usage as the table ``fact_usage``, and
+    return that table.
+
+    Events loaded earlier are left out, so a repeated load adds nothing.  Events of unknown
+    users are counted in the log and skipped; a later load takes them once their user is
+    known."""
+    store = warehouse.open_warehouse(spark, tables_dir, config, warehouse_dir)
+    warehouse.warehouse_incremental_load(spark, tables_dir, config, store.root)
+    usage, users = usage_landing(spark, tables_dir), store.read("dim_users")
+    log.info("usage events of unknown users: %d", usage.join(users, "user_id", "left_anti").count())
+    before = store.folders("fact_usage")
+    if before:
+        usage = usage.join(store.read("fact_usage").select("event_id"), "event_id", "left_anti")
+    found = history.usage_facts(usage, users, store.read("fact_subscriptions"))
+    # clustered by day, so that queries on some days read few files
+    path = store.stage("fact_usage", found.repartitionByRange("date_key", "event_ts"))
+    added = spark.read.schema(found.schema).parquet(path)
+    if not added.isEmpty():
+        calendar = store.read("dim_dates").agg(F.min("date"), F.max("date")).first()
+        dates = store.stage("dim_dates", wh.dim_dates(spark, *wh.calendar_bounds(added, *calendar)))
+        store.publish({"fact_usage": [*before, path], "dim_dates": dates}, "usage_fact_load")
+    return store.read("fact_usage") if store.folders("fact_usage") else added
+
+
+def customer_month_table(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT,
+                         out_dir: str | None = None, view: str = "customer_months") -> DataFrame:
+    """Write each customer's plan, revenue and usage per month, up to the last full day,
+    and publish it to SQL as ``view``, which a later run points to its own result."""
+    users, facts = warehouse.after_batch(spark, tables_dir, config)
+    plans, last_day = tables.read_table(spark, tables_dir, "plan_catalog"), config.batch_as_of - timedelta(days=1)
+    months = history.customer_months(users, facts, plans, landed_usage(spark, tables_dir), last_day)
+    path = out_dir or run_folder(spark, "customer_months")
+    months.repartitionByRange("month_start", "user_id").write.mode("errorifexists").parquet(path)
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{path}`")
+    return spark.table(view)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from subledger.config import DEFAULT, RunConfig, run_folder
 from subledger.functions import date_of_key
-from subledger.operators import cleaning, lifecycle, quality
+from subledger.operators import cleaning, history, lifecycle, quality
 from subledger.operators import warehouse as wh
 from subledger.operators.keys import sequential_ids
 from subledger.schemas import ACCOUNTS, DIM_USER_COLUMNS, DIM_USERS, FACT_COLUMNS, FACTS, SUB_EVENTS, USAGE_LOG
@@ -69,7 +69,7 @@ def publish_checked(store: SnapshotStore, note: str, added_facts: DataFrame | No
     staged = {name: store.stage(name, df) if isinstance(df, DataFrame) else df for name, df in new.items()}
     cur = store.current()
     paths = {**(cur["tables"] if cur else {}), **staged}
-    read = {name: spark.read.parquet(*([path] if isinstance(path, str) else path)) for name, path in paths.items()}
+    read = {name: spark.read.parquet(*([path] if isinstance(path, str) else path)) for name, path in paths.items() if path}
     lo, hi = read["dim_dates"].agg(F.min("date"), F.max("date")).first()
     top = None
     if added_facts is not None or "fact_subscriptions" not in staged:
@@ -164,6 +164,12 @@ def assign_surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.assign_surrogate_keys(users, tables.read_table(spark, tables_dir, "account_dim"))
 
 
+def user_dimension_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each user's attributes, which the dimension overwrites."""
+    accounts = tables.landed_accounts(tables.read_table(spark, tables_dir, "accounts"), keep=("ingested_at",))
+    return history.user_versions(accounts, tables.read_table(spark, tables_dir, "account_dim"))
+
+
 def account_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attribute changes the export makes to users already in the dimension."""
     users = cleaning.clean_users(tables.read_accounts(spark, tables_dir))
@@ -311,7 +317,7 @@ def _replace_all(store: SnapshotStore, b: cleaning.CleanBatch, inputs: dict[str,
                  note: str) -> tuple[dict[str, DataFrame], DataFrame]:
     """Publish the users and facts of a batch in place of all others; also the
     counts of events without a user or plan.  The calendar stays, and only grows if
-    the new facts need it."""
+    the new facts need it.  Usage facts go, as user keys change."""
     users = b.users.where(F.col("user_id").isNotNull())
     dim = sequential_ids(users, ["src_file", "line_no", "user_id"], "user_key", 0).withColumn(
         "updated_at", F.lit(None).cast("timestamp")
@@ -321,7 +327,8 @@ def _replace_all(store: SnapshotStore, b: cleaning.CleanBatch, inputs: dict[str,
     facts = wh.new_fact_rows(resolved.events, 0)
     calendar = store.read("dim_dates").agg(F.min("date"), F.max("date")).first()
     dates = wh.dim_dates(store.spark, *wh.calendar_bounds(facts, *calendar))
-    read = publish_checked(store, note, dim_users=dim_path, dim_dates=dates, fact_subscriptions=facts, loaded_files=_file_names(inputs))
+    read = publish_checked(store, note, dim_users=dim_path, dim_dates=dates, fact_subscriptions=facts, loaded_files=_file_names(inputs),
+                           fact_usage=[])
     return read, resolved.misses
 
 
@@ -417,7 +424,7 @@ def clear_warehouse(spark: SparkSession, tables_dir: str, config: RunConfig = DE
                     warehouse_dir: str | None = None) -> DataFrame:
     """Publish empty user and fact tables together; plans and dates stay."""
     store = open_warehouse(spark, tables_dir, config, warehouse_dir)
-    publish_checked(store, "clear", dim_users=spark.createDataFrame([], DIM_USERS), fact_subscriptions=spark.createDataFrame([], FACTS))
+    publish_checked(store, "clear", dim_users=spark.createDataFrame([], DIM_USERS), fact_subscriptions=spark.createDataFrame([], FACTS), fact_usage=[])
     return wh.table_counts(*(store.read(t) for t in TABLES))
 
 
