@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from subledger.llm.common import saved
 
 
-def _state(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each node is tied to one smaller node, which is tied to larger ones only."""
+    ends = edges.select("a", F.lit(1).alias("up"), F.lit(0).alias("down"))
+    ends = ends.unionByName(edges.select(F.col("b").alias("a"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    nodes = ends.groupBy("a").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return nodes.agg(F.count_if((F.col("up") > 1) | ((F.col("up") == 1) & (F.col("down") == 1)))).first()[0] == 0
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -17,13 +21,11 @@ def components(edges: DataFrame) -> DataFrame:
 
     ``edges``: a, b (long).  Returns node, component.  Every node is tied to its
     smallest neighbour, first for larger and then for smaller neighbours, until
-    nothing changes; trees then have their smallest node as the only centre.
+    each component is a star around its smallest node.
     The graph stays distributed and is written down after each step.
     """
     edges = saved(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "edges")
-    before = None
-    while (now := _state(edges)) != before:
-        before = now
+    while not _are_stars(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = saved(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")), "edge_centres")
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))

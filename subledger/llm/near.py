@@ -144,6 +144,11 @@ def _components(nodes: DataFrame, labels: DataFrame | None) -> DataFrame:
     return found.withColumn("component", F.coalesce("component", "doc"))
 
 
+def _stars(labels: DataFrame) -> DataFrame:
+    """The fewest links that connect the components of ``labels``: a, b."""
+    return labels.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
+
+
 def _links_within(least_percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """Tie all linked documents of one small group together: a, b."""
 
@@ -228,6 +233,7 @@ def _links(placed: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame
         found = checked.where("linked").select(F.col("doc").alias("a"), F.col("leader").alias("b"))
         links = found if links is None else links.unionByName(found)
         labels = saved(components(links), "components")
+        links = _stars(labels)
         # groups in which no leader has connected all documents
         rest = _components(checked.where("more"), labels)
         split = rest.groupBy("group").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("size")).where("lo != hi")
@@ -246,6 +252,7 @@ def _links(placed: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame
         if rest.isEmpty():
             return links
         labels = saved(components(links), "components")
+        links = _stars(labels)
         placed = _undecided(rest, sets, least_percent)
 
 
