@@ -12,13 +12,13 @@ no shuffle.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FEATURES = [
@@ -34,6 +34,11 @@ class ChurnModel:
     holdout_auc: float | None
 
 
+def described_by(day: str, as_of: date) -> Column:
+    """Whether usage on ``day`` (a column) is part of the features as of ``as_of``."""
+    return (F.col(day) > F.lit(as_of - timedelta(days=FEATURE_DAYS))) & (F.col(day) <= F.lit(as_of))
+
+
 def build_features(state: DataFrame, facts: DataFrame, usage: DataFrame, cancels: DataFrame, as_of) -> DataFrame:
     """Features and label of the paying customers in ``state``, their state on ``as_of``."""
     paying = state.where((F.col("status") == "active") & (F.col("current_mrr") > 0))
@@ -41,8 +46,7 @@ def build_features(state: DataFrame, facts: DataFrame, usage: DataFrame, cancels
         F.count_if(F.col("event_type") == "upgrade").alias("upgrades"),
         F.count_if(F.col("event_type") == "downgrade").alias("downgrades"),
     )
-    start = as_of - timedelta(days=FEATURE_DAYS)
-    recent = usage.where((F.col("event_date") > F.lit(start)) & (F.col("event_date") <= F.lit(as_of)))
+    recent = usage.where(described_by("event_date", as_of))
     per_user = recent.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("usage_events"),
         F.countDistinct("event_date").alias("usage_days"),
