@@ -31,6 +31,21 @@ def test_pieces_encode_like_whole_texts(name):
     assert [x.tolist() for x in codec.encode(_rows(), 7)] == [_ids(name)(t) + [7] for t in _rows()]
 
 
+def test_plain_words_are_encoded_once_and_remembered():
+    codec = PieceEncoder(read_spec(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    list(codec.encode(["This is it.\nIt is in."], 7))
+    assert {"is", "it", "in"} <= codec.keys()
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_every_mix_of_white_space_and_marks_encodes_like_the_whole(name):
+    rng = random.Random(2)
+    parts = ["a", "It", "É", "e\u0301", "J\u030c", "ΑΣ", "7", "'s", "don't", ".", "_", "--", " ", " ", " ", "\n", "\t", "\r", "\x1c", "\u00a0", "\u3000"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(1, 9))) for _ in range(4000)]
+    codec = PieceEncoder(read_spec(os.path.join(os.environ["TOKENIZER_DIR"], name)), batch_chars=2000)
+    assert [x.tolist() for x in codec.encode(texts, 7)] == [ids + [7] for ids in map(_ids(name), texts)]
+
+
 def test_perfect_hash_is_minimal():
     keys = np.unique(np.random.default_rng(0).integers(-(2**62), 2**62, 5000))
     assert sorted(token_store.PerfectHash.build(keys).slots(keys).tolist()) == list(range(len(keys)))
