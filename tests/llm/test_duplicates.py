@@ -100,6 +100,16 @@ def test_a_large_group_of_near_copies(spark, monkeypatch, together):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
 
 
+def test_full_sets_are_made_once_and_rows_of_one_id_keep_all_links(spark, monkeypatch):
+    made, full_sets = [], near._full_sets
+    monkeypatch.setattr(near, "_full_sets", lambda *args: made.append(1) or full_sets(*args))
+    words = [f"w{i}" for i in range(100)]
+    rows = [(1, "one text of its own"), (5, "one text of its own"), (5, " ".join(words)), (7, " ".join([*words, "more"]))]
+    got = near.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(1, 1), (5, 1), (5, 1), (7, 1)]
+    assert len(made) == 1
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (7, 7)]
     got = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
