@@ -37,10 +37,18 @@ def test_plain_words_are_encoded_once_and_remembered():
     assert {"is", "it", "in"} <= codec.keys()
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_are_remembered_without_the_marks_behind_them(name):
+    codec = PieceEncoder(read_spec(os.path.join(os.environ["TOKENIZER_DIR"], name)))
+    text = "We sat, they sat. So,\nwe sat."
+    assert [x.tolist() for x in codec.encode([text], 7)] == [_ids(name)(text) + [7]]
+    assert "sat" in codec and not {"sat,", "sat."} & codec.keys()
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_every_mix_of_white_space_and_marks_encodes_like_the_whole(name):
     rng = random.Random(2)
-    parts = ["a", "It", "É", "e\u0301", "J\u030c", "ΑΣ", "7", "'s", "don't", ".", "_", "--", " ", " ", " ", "\n", "\t", "\r", "\x1c", "\u00a0", "\u3000"]
+    parts = ["a", "It", "É", "e\u0301", "J\u030c", "ΑΣ", "7", "'s", "don't", ".", ",", "_", "--", " ", " ", " ", "\n", "\t", "\r", "\x1c", "\u00a0", "\u3000"]
     texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(1, 9))) for _ in range(4000)]
     codec = PieceEncoder(read_spec(os.path.join(os.environ["TOKENIZER_DIR"], name)), batch_chars=2000)
     assert [x.tolist() for x in codec.encode(texts, 7)] == [ids + [7] for ids in map(_ids(name), texts)]
